@@ -114,6 +114,6 @@ def exact_sum(c) -> Column:
 
 
 def exact_avg(c) -> Column:
-    """Mean of second counts, added like :func:`exact_sum`."""
+    """Mean of non-null values added like :func:`exact_sum`, divided as doubles; null without values."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.avg(col.cast("decimal(38,6)")).cast("double")
+    return exact_sum(col) / F.count(col)

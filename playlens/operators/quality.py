@@ -142,9 +142,9 @@ def reconcile_totals(fact: DataFrame, sessions: DataFrame, tolerance: float = 1e
     Session watch time is summed per pair (partially aggregated), then a full
     outer join on the pair finds pairs missing on either side or disagreeing.
     """
-    per_pair = sessions.groupBy("userId", "videoId").agg(F.sum("watchTime").alias("_sessionWatch"))
+    per_pair = sessions.groupBy("userId", "videoId").agg(exact_sum("watchTime").alias("_sessionWatch"))
     fact_pairs = fact.groupBy("userId", "videoId").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("totalWatchTime").alias("_factWatch")
+        F.count(F.lit(1)).alias("_rows"), exact_sum("totalWatchTime").alias("_factWatch")
     )
     joined = fact_pairs.join(per_pair, ["userId", "videoId"], "full_outer")
     diff = F.abs(F.col("_factWatch") - F.col("_sessionWatch"))

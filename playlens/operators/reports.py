@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.operators.intervals import exact_avg, exact_sum
+
 from playlens.functions.expressions import engagement_tier, round2, tier_rank
 from playlens.functions.timeutil import utc_date, utc_trunc
 from playlens.rules import DEFAULT_RULES, FLAG_OK, FLAG_SHORT, TIER_HIGH, Rules
@@ -77,7 +79,7 @@ def summary_totals(fact: DataFrame) -> DataFrame:
         F.countDistinct("videoId").alias("totalVideos"),
         F.count(F.lit(1)).alias("totalRows"),
         F.count_if("isCompletedAtLeastOnce").alias("completedRows"),
-        F.sum("totalWatchTime").alias("_watch"),
+        exact_sum("totalWatchTime").alias("_watch"),
     )
     return agg.select(
         "totalUsers",
@@ -93,8 +95,8 @@ def tier_distribution(fact: DataFrame) -> DataFrame:
     """Rows per engagement tier with share, mean watch percentage and mean watch time; High first."""
     per_tier = fact.groupBy("engagementTier").agg(
         F.count(F.lit(1)).alias("userVideoCount"),
-        F.avg("watchPercentage").alias("avgWatchPercentage"),
-        F.avg("totalWatchTime").alias("avgWatchTime"),
+        exact_avg("watchPercentage").alias("avgWatchPercentage"),
+        exact_avg("totalWatchTime").alias("avgWatchTime"),
     )
     total = F.sum("userVideoCount").over(Window.partitionBy())
     return per_tier.select(
@@ -127,9 +129,9 @@ def top_videos_by_watch_time(fact: DataFrame, k: int = 10) -> DataFrame:
     """The k videos with the most watch time, with viewers, mean watch percentage and completions."""
     per_video = fact.groupBy("videoId").agg(
         F.max("videoTitle").alias("videoTitle"),
-        (F.sum("totalWatchTime") / 3600).alias("totalWatchHours"),
+        (exact_sum("totalWatchTime") / 3600).alias("totalWatchHours"),
         F.countDistinct("userId").alias("uniqueViewers"),
-        F.avg("watchPercentage").alias("avgWatchPercentage"),
+        exact_avg("watchPercentage").alias("avgWatchPercentage"),
         F.sum("completionCount").alias("totalCompletions"),
     )
     top = _top_k(per_video, [F.desc("totalWatchHours"), F.asc("videoId")], k)
@@ -140,7 +142,7 @@ def top_videos_by_viewers(fact: DataFrame, k: int = 10) -> DataFrame:
     """The k videos with the most distinct viewers and their mean watch percentage."""
     per_video = fact.groupBy("videoId").agg(
         F.countDistinct("userId").alias("uniqueViewers"),
-        F.avg("watchPercentage").alias("avgWatchPercentage"),
+        exact_avg("watchPercentage").alias("avgWatchPercentage"),
     )
     top = _top_k(per_video, [F.desc("uniqueViewers"), F.asc("videoId")], k)
     return top.select("rank", "videoId", "uniqueViewers", "avgWatchPercentage")
@@ -154,9 +156,9 @@ def video_performance(fact: DataFrame) -> DataFrame:
             F.max("videoTitle").alias("videoTitle"),
             F.max("videoDuration").alias("videoDuration"),
             F.countDistinct("userId").alias("uniqueViewers"),
-            F.sum("totalWatchTime").alias("totalWatchTime"),
-            F.avg("watchPercentage").alias("avgWatchPercentage"),
-            F.avg("completionPercentage").alias("avgCompletionPercentage"),
+            exact_sum("totalWatchTime").alias("totalWatchTime"),
+            exact_avg("watchPercentage").alias("avgWatchPercentage"),
+            exact_avg("completionPercentage").alias("avgCompletionPercentage"),
             F.sum("completionCount").alias("totalCompletions"),
             F.count(F.lit(1)).alias("totalUserVideoRecords"),
             F.avg("sessionCount").alias("avgSessionsPerUser"),
@@ -173,10 +175,10 @@ def content_performance(fact: DataFrame) -> DataFrame:
         .agg(
             F.max("videoTitle").alias("videoTitle"),
             F.countDistinct("userId").alias("uniqueViewers"),
-            F.avg("watchPercentage").alias("avgWatchPct"),
-            F.avg("completionPercentage").alias("avgCompletionPct"),
+            exact_avg("watchPercentage").alias("avgWatchPct"),
+            exact_avg("completionPercentage").alias("avgCompletionPct"),
             F.sum("completionCount").alias("totalCompletions"),
-            F.avg("engagementScore").alias("avgEngagement"),
+            exact_avg("engagementScore").alias("avgEngagement"),
         )
         .orderBy(F.desc("avgEngagement"), "videoId")
     )
@@ -197,7 +199,7 @@ def power_users(fact: DataFrame) -> DataFrame:
     return (
         fact.filter(F.col("engagementTier") == TIER_HIGH)
         .groupBy("userId")
-        .agg(F.count(F.lit(1)).alias("videosWatched"), F.avg("watchPercentage").alias("avgWatchPercentage"))
+        .agg(F.count(F.lit(1)).alias("videosWatched"), exact_avg("watchPercentage").alias("avgWatchPercentage"))
     )
 
 
@@ -232,8 +234,8 @@ def weekly_trend(fact: DataFrame, since) -> DataFrame:
         fact.filter(F.col("firstWatchDate") >= F.lit(since).cast("timestamp"))
         .groupBy(utc_trunc("firstWatchDate", "week").alias("week"))
         .agg(
-            F.avg("watchPercentage").alias("avgWatchPct"),
-            F.avg("engagementScore").alias("avgEngagement"),
+            exact_avg("watchPercentage").alias("avgWatchPct"),
+            exact_avg("engagementScore").alias("avgEngagement"),
             F.countDistinct("userId").alias("activeUsers"),
         )
     )
@@ -251,7 +253,7 @@ def video_session_metrics(sessions: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("sessions"),
             F.count_if(F.col("completed") == 1).alias("completedSessions"),
-            F.avg("watchTime").alias("avgWatchTimePerSession"),
+            exact_avg("watchTime").alias("avgWatchTimePerSession"),
         )
         .select(
             "videoId",
@@ -268,10 +270,10 @@ def user_summary(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return (
         fact.groupBy("userId")
         .agg(
-            F.sum("totalWatchTime").alias("totalWatchTime"),
+            exact_sum("totalWatchTime").alias("totalWatchTime"),
             F.count(F.lit(1)).alias("videosStarted"),
             F.count_if("isCompletedAtLeastOnce").alias("videosCompleted"),
-            round2(F.avg("engagementScore")).alias("avgEngagementScore"),
+            round2(exact_avg("engagementScore")).alias("avgEngagementScore"),
         )
         .withColumn("engagementTier", engagement_tier("avgEngagementScore", rules))
     )
@@ -284,7 +286,7 @@ def user_segments(fact: DataFrame) -> DataFrame:
         F.sum("totalPauses").alias("pauses"),
         F.sum("totalBackwardSkips").alias("rewinds"),
         F.sum("completionCount").alias("completions"),
-        F.avg("watchPercentage").alias("avgWatchPercentage"),
+        exact_avg("watchPercentage").alias("avgWatchPercentage"),
         F.count_if(F.col("dataQualityFlag") == FLAG_SHORT).alias("shortWatches"),
         F.bool_or(F.col("engagementTier") == TIER_HIGH).alias("_anyHigh"),
     )
@@ -349,7 +351,7 @@ def engagement_summary_stats(fact: DataFrame, top: int = 10) -> DataFrame:
             F.lit("max"), F.col("max"),
         ).alias("label", "value")
     )
-    per_video = fact.groupBy(F.col("videoId").alias("label")).agg(F.sum("totalWatchTime").alias("value"))
+    per_video = fact.groupBy(F.col("videoId").alias("label")).agg(exact_sum("totalWatchTime").alias("value"))
     top_videos = per_video.orderBy(F.desc("value"), "label").limit(top)
     return (
         totals.unionByName(tiers.select(F.lit("tier").alias("section"), "label", "value"))
