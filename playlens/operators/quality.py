@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from playlens.functions.expressions import round2
 from playlens.functions.timeutil import utc_date
-from playlens.operators.playback import SESSION_KEYS, session_order
+from playlens.operators.intervals import exact_sum
+from playlens.operators.playback import SESSION_KEYS
 from playlens.rules import DEFAULT_RULES, FLAG_GAMED, FLAG_OK, Rules
 
 
