@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.timeutil import utc_date, utc_hour
@@ -116,13 +116,14 @@ def predict_completion(sessions: DataFrame, catalog_current: DataFrame | None =
 CHURN_FEATURES = ["daysSinceLast", "activeDays", "events", "videos", "sessions", "completions", "tenureDays"]
 
 
-def churn_features(events: DataFrame, cutoff) -> DataFrame:
+def churn_features(events: DataFrame, cutoff, horizon_days=30) -> DataFrame:
     """Per viewer active before ``cutoff``: recency, frequency, breadth, completions and tenure, and the label.
 
-    ``label`` is 1 when the viewer has no event in the 30 days from ``cutoff``.
+    ``label`` is 1 when the viewer has no event in the ``horizon_days`` days
+    from ``cutoff``. ``cutoff`` and ``horizon_days`` may be literals or columns.
     """
-    cut = F.lit(cutoff).cast("timestamp") if not isinstance(cutoff, F.Column) else cutoff
-    horizon = cut + F.expr("INTERVAL 30 DAYS")
+    cut = cutoff if isinstance(cutoff, Column) else F.lit(cutoff).cast("timestamp")
+    horizon = cut + F.make_dt_interval(days=horizon_days if isinstance(horizon_days, Column) else F.lit(horizon_days))
     before = F.col("timestamp") < cut
     return (
         events.groupBy("userId")
@@ -139,32 +140,44 @@ def churn_features(events: DataFrame, cutoff) -> DataFrame:
         .filter(F.col("_last").isNotNull())
         .select(
             "userId",
-            (seconds_to_days(cut, F.col("_last"))).alias("daysSinceLast"),
+            seconds_to_days(cut, F.col("_last")).alias("daysSinceLast"),
             "activeDays",
-            "events",
-            "videos",
-            "sessions",
-            "completions",
-            (seconds_to_days(cut, F.col("_first"))).alias("tenureDays"),
+            F.log1p("events").alias("logEvents"),
+            F.log1p("videos").alias("logVideos"),
+            F.log1p("sessions").alias("logSessions"),
+            F.log1p("completions").alias("logCompletions"),
+            seconds_to_days(cut, F.col("_first")).alias("tenureDays"),
             (F.col("_future") == 0).cast("double").alias("label"),
         )
+        .withColumn("recencyShare", F.col("daysSinceLast") / F.greatest(F.col("tenureDays"), F.lit(1.0 / 24)))
     )
 
 
+CHURN_FEATURES = ["daysSinceLast", "recencyShare", "activeDays", "logEvents", "logVideos", "logSessions", "logCompletions", "tenureDays"]
+
+
 def seconds_to_days(later, earlier):
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 86_400_000_000.0
 
 
-def predict_churn(events: DataFrame, cutoff=None) -> DataFrame:
-    """Probability that each viewer active before ``cutoff`` does not return within 30 days after it.
+def predict_churn(events: DataFrame, cutoff=None, horizon_days: int = 30) -> DataFrame:
+    """Probability that each viewer active before ``cutoff`` has no event in the ``horizon_days`` after it.
 
-    The model is trained on the same features at ``cutoff - 30 days``, whose
-    labels are known by ``cutoff``; default cutoff is 30 days before the last
-    event.
+    Default cutoff: ``horizon_days`` before the last event. The model is
+    trained on the same features at an earlier cut-off ``cutoff - h`` whose
+    labels (no event in the ``h`` days after it) are known by ``cutoff``;
+    ``h`` is ``horizon_days`` when at least that much history precedes the
+    training cut-off, else half the history before ``cutoff``. Training
+    therefore uses only events before ``cutoff``.
     """
-    cut = F.lit(cutoff).cast("timestamp") if cutoff is not None else events.agg(F.max("timestamp") - F.expr("INTERVAL 30 DAYS")).scalar()
-    train = churn_features(events, cut - F.expr("INTERVAL 30 DAYS"))
-    score = churn_features(events, cut)
+    bounds = events.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
+    first = bounds.select("lo").scalar()
+    cut = F.lit(cutoff).cast("timestamp") if cutoff is not None else bounds.select(F.col("hi") - F.make_dt_interval(days=F.lit(horizon_days))).scalar()
+    history_days = seconds_to_days(cut, first)
+    train_days = F.least(F.lit(float(horizon_days)), F.greatest(history_days / 2, F.lit(1.0)))
+    train_cut = F.timestamp_micros((F.unix_micros(cut) - train_days * 86_400_000_000).cast("long"))
+    train = churn_features(events, train_cut, F.floor(train_days).cast("int"))
+    score = churn_features(events, cut, horizon_days)
     return _fit_predict(train, score, CHURN_FEATURES, "label", "probability_").select(
         "userId", F.col("probability_").alias("churnProbability")
     )
