@@ -119,6 +119,16 @@ def watch_percentage_stats(fact: DataFrame) -> DataFrame:
     )
 
 
+def viewers_per_video():
+    """Distinct viewers of a video in the fact.
+
+    The fact holds one row per (userId, videoId), so within a video the
+    non-null user ids are already distinct and a plain count equals the
+    distinct count without a distinct aggregation.
+    """
+    return F.count("userId")
+
+
 def _top_k(df: DataFrame, order, k: int) -> DataFrame:
     """First ``k`` rows in ``order`` with ``rank`` 1..k; ``order`` must be a total order."""
     return df.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -129,7 +139,7 @@ def top_videos_by_watch_time(fact: DataFrame, k: int = 10) -> DataFrame:
     per_video = fact.groupBy("videoId").agg(
         F.max("videoTitle").alias("videoTitle"),
         (exact_sum("totalWatchTime") / 3600).alias("totalWatchHours"),
-        F.countDistinct("userId").alias("uniqueViewers"),
+        viewers_per_video().alias("uniqueViewers"),
         exact_avg("watchPercentage").alias("avgWatchPercentage"),
         F.sum("completionCount").alias("totalCompletions"),
     )
@@ -140,7 +150,7 @@ def top_videos_by_watch_time(fact: DataFrame, k: int = 10) -> DataFrame:
 def top_videos_by_viewers(fact: DataFrame, k: int = 10) -> DataFrame:
     """The k videos with the most distinct viewers and their mean watch percentage."""
     per_video = fact.groupBy("videoId").agg(
-        F.countDistinct("userId").alias("uniqueViewers"),
+        viewers_per_video().alias("uniqueViewers"),
         exact_avg("watchPercentage").alias("avgWatchPercentage"),
     )
     top = _top_k(per_video, [F.desc("uniqueViewers"), F.asc("videoId")], k)
@@ -154,7 +164,7 @@ def video_performance(fact: DataFrame) -> DataFrame:
         .agg(
             F.max("videoTitle").alias("videoTitle"),
             F.max("videoDuration").alias("videoDuration"),
-            F.countDistinct("userId").alias("uniqueViewers"),
+            viewers_per_video().alias("uniqueViewers"),
             exact_sum("totalWatchTime").alias("totalWatchTime"),
             exact_avg("watchPercentage").alias("avgWatchPercentage"),
             exact_avg("completionPercentage").alias("avgCompletionPercentage"),
@@ -173,7 +183,7 @@ def content_performance(fact: DataFrame) -> DataFrame:
         .groupBy("videoId")
         .agg(
             F.max("videoTitle").alias("videoTitle"),
-            F.countDistinct("userId").alias("uniqueViewers"),
+            viewers_per_video().alias("uniqueViewers"),
             exact_avg("watchPercentage").alias("avgWatchPct"),
             exact_avg("completionPercentage").alias("avgCompletionPct"),
             F.sum("completionCount").alias("totalCompletions"),
