@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.expressions import (
@@ -11,13 +11,13 @@ from playlens.functions.expressions import (
     percentage_of,
     quality_flag,
 )
-from playlens.operators.intervals import exact_avg, exact_sum, with_pair_coverage
+from playlens.operators.intervals import COVERAGE_CHUNK_SECONDS, exact_avg, exact_sum
 from playlens.operators.playback import (
     PAIR_KEYS,
     SESSION_KEYS,
     annotate_events,
+    clustered_events,
     completed_flag,
-    valid_playback_events,
 )
 from playlens.rules import DEFAULT_RULES, PAUSE, Rules
 from playlens.schemas import ENGAGEMENT_FACT_COLUMNS
@@ -39,19 +39,26 @@ SESSION_METRIC_COLUMNS = [
 ]
 
 
-def session_aggregates(keys=SESSION_KEYS) -> list:
-    """Aggregate expressions of one viewing session over annotated events."""
+def session_aggregates(keys=SESSION_KEYS, only: Column | None = None) -> list:
+    """Aggregate expressions of one viewing session over annotated events (rows where ``only`` holds)."""
+
+    def c(name):
+        return F.col(name) if only is None else F.when(only, F.col(name))
+
+    def cond(expr):
+        return expr if only is None else (only & expr)
+
     return [
-        exact_sum("watchedSeconds").alias("watchTime"),
-        F.max("currentTime").alias("maxPosition"),
-        F.min("timestamp").alias("sessionStart"),
-        F.max("timestamp").alias("sessionEnd"),
-        F.max(completed_flag()).cast("int").alias("completed"),
-        F.count_if(F.col("eventName") == PAUSE).alias("pauseCount"),
-        F.count_if(F.col("jumpType") == "forward").alias("forwardSkipCount"),
-        F.count_if(F.col("jumpType") == "backward").alias("backwardSkipCount"),
-        F.count(F.lit(1)).alias("eventCount"),
-        (F.unix_seconds(F.max("timestamp")) - F.unix_seconds(F.min("timestamp"))).alias("sessionDurationSeconds"),
+        exact_sum(c("watchedSeconds")).alias("watchTime"),
+        F.max(c("currentTime")).alias("maxPosition"),
+        F.min(c("timestamp")).alias("sessionStart"),
+        F.max(c("timestamp")).alias("sessionEnd"),
+        F.max(F.when(cond(F.lit(True)), completed_flag())).cast("int").alias("completed"),
+        F.count_if(cond(F.col("eventName") == PAUSE)).alias("pauseCount"),
+        F.count_if(cond(F.col("jumpType") == "forward")).alias("forwardSkipCount"),
+        F.count_if(cond(F.col("jumpType") == "backward")).alias("backwardSkipCount"),
+        F.count_if(cond(F.lit(True))).alias("eventCount"),
+        (F.unix_seconds(F.max(c("timestamp"))) - F.unix_seconds(F.min(c("timestamp")))).alias("sessionDurationSeconds"),
     ]
 
 
@@ -64,36 +71,32 @@ def session_metrics(annotated: DataFrame) -> DataFrame:
     return annotated.groupBy(*SESSION_KEYS).agg(*session_aggregates()).select(*SESSION_METRIC_COLUMNS)
 
 
-def user_video_rollup(sessions: DataFrame) -> DataFrame:
-    """Roll session rows (with a ``sessionCoverage`` column) up to one row per user and video.
+def rollup_aggregates(only: Column | None = None) -> list:
+    """Aggregates rolling session rows (where ``only`` holds) up to one row per user and video."""
 
-    ``sessionCoverage`` holds each session's share of the pair's union of
-    watched intervals (see :func:`with_pair_coverage`); its sum is the pair's
-    coverage, null when no segment was accepted.
-    """
-    return (
-        sessions.groupBy(*PAIR_KEYS)
-        .agg(
-            exact_sum("watchTime").alias("totalWatchTime"),
-            exact_sum("sessionCoverage").alias("totalUniqueSecondsWatched"),
-            F.max("maxPosition").alias("maxPositionReached"),
-            F.count(F.lit(1)).alias("sessionCount"),
-            F.sum("completed").cast("long").alias("completionCount"),
-            F.sum("pauseCount").alias("totalPauses"),
-            F.sum("forwardSkipCount").alias("totalForwardSkips"),
-            F.sum("backwardSkipCount").alias("totalBackwardSkips"),
-            exact_avg("watchTime").alias("avgWatchTimePerSession"),
-            F.avg("sessionDurationSeconds").alias("avgSessionDuration"),
-            F.avg("pauseCount").alias("avgPausesPerSession"),
-            F.min("sessionStart").alias("firstWatchDate"),
-            F.max("sessionEnd").alias("lastWatchDate"),
-        )
-        .withColumns(
-            {
-                "isCompletedAtLeastOnce": F.col("completionCount") > 0,
-                "isReplay": F.col("sessionCount") > 1,
-            }
-        )
+    def c(name):
+        return F.col(name) if only is None else F.when(only, F.col(name))
+
+    return [
+        exact_sum(c("watchTime")).alias("totalWatchTime"),
+        F.max(c("maxPosition")).alias("maxPositionReached"),
+        F.count(c("sessionId")).alias("sessionCount"),
+        F.sum(c("completed")).cast("long").alias("completionCount"),
+        F.sum(c("pauseCount")).alias("totalPauses"),
+        F.sum(c("forwardSkipCount")).alias("totalForwardSkips"),
+        F.sum(c("backwardSkipCount")).alias("totalBackwardSkips"),
+        exact_avg(c("watchTime")).alias("avgWatchTimePerSession"),
+        F.avg(c("sessionDurationSeconds")).alias("avgSessionDuration"),
+        F.avg(c("pauseCount")).alias("avgPausesPerSession"),
+        F.min(c("sessionStart")).alias("firstWatchDate"),
+        F.max(c("sessionEnd")).alias("lastWatchDate"),
+    ]
+
+
+def user_video_rollup(sessions: DataFrame) -> DataFrame:
+    """Roll session rows up to one row per user and video (without coverage)."""
+    return sessions.groupBy(*PAIR_KEYS).agg(*rollup_aggregates()).withColumns(
+        {"isCompletedAtLeastOnce": F.col("completionCount") > 0, "isReplay": F.col("sessionCount") > 1}
     )
 
 
@@ -118,21 +121,76 @@ USER_VIDEO_METRIC_COLUMNS = [
 ]
 
 
-def sessions_with_coverage(annotated: DataFrame, coverage: str = "exact") -> DataFrame:
-    """Session metrics plus ``sessionCoverage``, each session's new seconds in the pair's union."""
-    covered = with_pair_coverage(annotated, coverage)
-    return covered.groupBy(*SESSION_KEYS).agg(
-        *session_aggregates(), exact_sum("newlyCovered").alias("sessionCoverage")
-    )
-
-
 def user_video_metrics(annotated: DataFrame, coverage: str = "exact") -> DataFrame:
     """One row per (userId, videoId): sums, furthest position, counts, means, first and last watch, coverage.
 
-    Coverage is the union of the pair's intervals across sessions, not the
-    sum of per-session coverage.
+    Coverage is the union of the pair's intervals across sessions (not the
+    sum of per-session coverage), measured in media chunks. The annotated
+    events are read once: each row stands for itself and for the chunk
+    pieces of its segment, and one grouping-sets aggregate yields both the
+    session rows and the distinct pieces, partially aggregated before their
+    exchange. Those few rows are then clustered by pair, the pieces measured
+    per chunk with a running maximum, and one aggregate produces the pair
+    row, so raw events are never gathered by pair.
     """
-    return user_video_rollup(sessions_with_coverage(annotated, coverage)).select(*USER_VIDEO_METRIC_COLUMNS)
+    if coverage not in ("exact", "discrete", "none"):
+        raise ValueError(f"unknown coverage mode: {coverage}")
+    chunk = COVERAGE_CHUNK_SECONDS
+    start, end = F.col("prevTime"), F.col("currentTime")
+    if coverage == "discrete":
+        start, end = F.floor(start).cast("double"), F.floor(end).cast("double")
+    has_piece = F.col("isValidSegment") & (end > start) if coverage != "none" else F.lit(False)
+    chunks = F.sequence(F.floor(start / chunk).cast("long"), (F.ceil(end / chunk) - 1).cast("long"))
+    pieces = F.transform(
+        chunks,
+        lambda k: F.struct(
+            F.lit(1).alias("role"),
+            k.alias("chunk"),
+            F.greatest(start, k * chunk).alias("ps"),
+            F.least(end, (k + 1) * chunk).alias("pe"),
+        ),
+    )
+    self_row = F.array(
+        F.struct(
+            F.lit(0).alias("role"),
+            F.lit(None).cast("long").alias("chunk"),
+            F.lit(None).cast("double").alias("ps"),
+            F.lit(None).cast("double").alias("pe"),
+        )
+    )
+    expanded = annotated.select(
+        "*", F.explode(F.when(has_piece, F.concat(self_row, pieces)).otherwise(self_row)).alias("_x")
+    ).select("*", F.col("_x.role").alias("_role"), F.col("_x.chunk").alias("_chunk"), F.col("_x.ps").alias("_ps"), F.col("_x.pe").alias("_pe"))
+    is_event = F.col("_role") == 0
+    grouped = expanded.groupingSets(
+        [SESSION_KEYS, PAIR_KEYS + ["_chunk", "_ps", "_pe"]], *SESSION_KEYS, "_chunk", "_ps", "_pe"
+    ).agg(
+        *session_aggregates(only=is_event),
+        F.count_if(is_event & F.col("isValidSegment")).alias("_segments"),
+        F.grouping_id().alias("_gid"),
+    )
+    # grouping_id over (userId, videoId, sessionId, _chunk, _ps, _pe): 7 marks session rows, 8 piece rows
+    is_session = F.col("_gid") == 7
+    is_piece = (F.col("_gid") == 8) & F.col("_chunk").isNotNull() & (F.col("_pe") > F.col("_ps"))
+    rows = grouped.filter(is_session | is_piece).repartition(*PAIR_KEYS)
+    order = Window.partitionBy(*PAIR_KEYS, "_chunk").orderBy("_ps", "_pe").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.greatest(F.lit(0.0), F.col("_pe") - F.greatest(F.col("_ps"), F.coalesce(F.max("_pe").over(order), F.col("_ps"))))
+    measured = rows.withColumn("_fresh", F.when(F.col("_gid") == 8, fresh))
+    pairs = measured.groupBy(*PAIR_KEYS).agg(
+        *rollup_aggregates(only=F.col("_gid") == 7),
+        F.sum(F.when(F.col("_gid") == 7, F.col("_segments"))).alias("_segments"),
+        exact_sum("_fresh").alias("_covered"),
+    )
+    covered = F.when(F.col("_segments") > 0, F.coalesce(F.col("_covered"), F.lit(0.0)))
+    if coverage == "none":
+        covered = F.lit(None).cast("double")
+    return pairs.withColumns(
+        {
+            "totalUniqueSecondsWatched": covered,
+            "isCompletedAtLeastOnce": F.col("completionCount") > 0,
+            "isReplay": F.col("sessionCount") > 1,
+        }
+    ).select(*USER_VIDEO_METRIC_COLUMNS)
 
 
 def video_catalog_current(catalog: DataFrame) -> DataFrame:
@@ -240,7 +298,7 @@ def engagement_fact(
     ``estimate_missing_duration`` set, durations are estimated from the
     furthest position reached.
     """
-    annotated = annotate_events(valid_playback_events(beacons), rules)
+    annotated = annotate_events(clustered_events(beacons), rules)
     uv = user_video_metrics(annotated, coverage)
     if catalog is None and estimate_missing_duration:
         enriched = estimate_duration(uv)

@@ -1,10 +1,13 @@
 """Interval coverage: the union of watched media intervals, measured without exploding seconds.
 
-Each interval, taken in start order within its group, adds
+Intervals are cut at fixed media chunks (10 minutes by default). The union
+of a group's intervals is the sum over chunks of the union inside each
+chunk, so chunks are measured independently: identical pieces (rewatches,
+repeated plays) collapse in a partial aggregate before any shuffle, and a
+group that watched many parts of a long video is spread over many tasks.
+Inside a chunk, each piece taken in start order adds
 ``max(0, end - max(start, furthest end seen before it))`` seconds; the sum is
-the length of the union. This is one sort and one running maximum per
-group, so coverage costs O(n log n) in the number of segments instead of one
-row per watched second.
+the length of the union, with one sort per chunk and no row per second.
 """
 
 from __future__ import annotations
@@ -14,48 +17,64 @@ from pyspark.sql import functions as F
 
 from playlens.operators.playback import PAIR_KEYS, SESSION_KEYS
 
+# Width of the media chunks coverage is measured in; a segment is shorter than
+# the longest accepted segment, so it spans a bounded number of chunks.
+COVERAGE_CHUNK_SECONDS = 600
 
-def _running_max_before(end: Column, keys, start: Column) -> Column:
-    w = Window.partitionBy(*keys).orderBy(start.asc_nulls_first(), end.asc_nulls_first())
-    return F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
 
+def chunk_pieces(intervals: DataFrame, keys, start: str, end: str, chunk: float = COVERAGE_CHUNK_SECONDS) -> DataFrame:
+    """Cut each interval ``[start, end)`` at chunk boundaries; one row per (keys, chunk, piece) with its count."""
+    keys = list(keys)
+    s, e = F.col(start), F.col(end)
+    first = F.floor(s / chunk)
+    last = F.ceil(e / chunk) - 1
+    exploded = intervals.filter(s.isNotNull() & e.isNotNull() & (e > s)).select(
+        *keys, s.alias("_s"), e.alias("_e"), F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias("_chunk")
+    )
+    pieces = exploded.select(
+        *keys,
+        "_chunk",
+        F.greatest(F.col("_s"), F.col("_chunk") * chunk).alias("_ps"),
+        F.least(F.col("_e"), (F.col("_chunk") + 1) * chunk).alias("_pe"),
+    ).filter(F.col("_pe") > F.col("_ps"))
+    return pieces.groupBy(*keys, "_chunk", "_ps", "_pe").agg(F.count(F.lit(1)).alias("_n"))
 
-def newly_covered(start: Column, end: Column, keys) -> Column:
-    """Seconds of ``[start, end)`` not covered by intervals earlier in start order within ``keys``.
 
-    Rows whose ``start`` or ``end`` is null take no part and yield null.
-    """
-    prev_end = _running_max_before(end, keys, start)
-    fresh = F.greatest(F.lit(0.0), end - F.greatest(start, F.coalesce(prev_end, start)))
-    return F.when(start.isNotNull() & end.isNotNull(), fresh)
+def union_length(segments: DataFrame, keys, start: str = "segmentStart", end: str = "segmentEnd", out: str = "uniqueSeconds") -> DataFrame:
+    """Length of the union of the half-open intervals of each group of ``keys``."""
+    return measure_pieces(chunk_pieces(segments, keys, start, end), keys, out)
+
 
+def measure_pieces(pieces: DataFrame, keys, out: str) -> DataFrame:
+    """Union length per group from distinct chunk pieces (``_chunk``, ``_ps``, ``_pe``): one sort per chunk."""
+    keys = list(keys)
+    order = Window.partitionBy(*keys, "_chunk").orderBy("_ps", "_pe").rowsBetween(Window.unboundedPreceding, -1)
+    prev_end = F.max("_pe").over(order)
+    fresh = F.greatest(F.lit(0.0), F.col("_pe") - F.greatest(F.col("_ps"), F.coalesce(prev_end, F.col("_ps"))))
+    return pieces.select(*keys, fresh.alias("_fresh")).groupBy(*keys).agg(exact_sum("_fresh").alias(out))
 
-def with_pair_coverage(annotated: DataFrame, coverage: str = "exact") -> DataFrame:
-    """Add ``newlyCovered`` to annotated events: each valid segment's new seconds for its pair.
+
+def pair_coverage(annotated: DataFrame, coverage: str = "exact") -> DataFrame:
+    """``totalUniqueSecondsWatched`` per (userId, videoId) with at least one valid segment.
 
     ``coverage`` is ``exact`` (union of the real intervals), ``discrete``
-    (whole seconds ``floor(start) .. floor(end) - 1``) or ``none`` (a null
-    column). Summing the column per pair gives the pair's coverage, null when
-    the pair has no valid segment. The window runs over the pair, which is
-    the partitioning of the events, so no extra shuffle is needed.
+    (whole seconds ``floor(start) .. floor(end) - 1``) or ``none`` (no rows;
+    the roll-up then holds null).
     """
-    valid = F.col("isValidSegment")
+    segments = annotated.filter("isValidSegment").select(*PAIR_KEYS, F.col("prevTime").alias("s"), F.col("currentTime").alias("e"))
     if coverage == "none":
-        return annotated.withColumn("newlyCovered", F.lit(None).cast("double"))
-    start = F.when(valid, F.col("prevTime"))
-    end = F.when(valid, F.col("currentTime"))
+        return segments.limit(0).select(*PAIR_KEYS, F.lit(None).cast("double").alias("totalUniqueSecondsWatched"))
     if coverage == "discrete":
-        start, end = F.floor(start).cast("double"), F.floor(end).cast("double")
-    elif coverage != "exact":
+        segments = segments.select(*PAIR_KEYS, F.floor("s").cast("double").alias("s"), F.floor("e").cast("double").alias("e"))
+        covered = union_length(segments, PAIR_KEYS, "s", "e", "totalUniqueSecondsWatched")
+        # a pair whose segments all lie inside single seconds still has a row, with 0
+        present = segments.select(*PAIR_KEYS).distinct()
+        return present.join(covered, PAIR_KEYS, "left").select(
+            *PAIR_KEYS, F.coalesce("totalUniqueSecondsWatched", F.lit(0.0)).alias("totalUniqueSecondsWatched")
+        )
+    if coverage != "exact":
         raise ValueError(f"unknown coverage mode: {coverage}")
-    return annotated.withColumn("newlyCovered", newly_covered(start, end, PAIR_KEYS))
-
-
-def union_length(segments: DataFrame, keys, start: str = "segmentStart", end: str = "segmentEnd") -> DataFrame:
-    """Length of the union of the half-open intervals of each group of ``keys``."""
-    keys = list(keys)
-    fresh = newly_covered(F.col(start), F.col(end), keys)
-    return segments.select(*keys, fresh.alias("_fresh")).groupBy(*keys).agg(exact_sum("_fresh").alias("uniqueSeconds"))
+    return union_length(segments, PAIR_KEYS, "s", "e", "totalUniqueSecondsWatched")
 
 
 def unique_seconds_per_session(segments: DataFrame) -> DataFrame:
@@ -68,15 +87,18 @@ def unique_seconds_discrete(segments: DataFrame) -> DataFrame:
 
     A segment covers the whole seconds ``n`` with
     ``floor(segmentStart) <= n <= floor(segmentEnd) - 1``; one inside a single
-    second covers none. Computed as the union of floored intervals.
+    second covers none, and a pair whose segments all do so has 0.
     """
     floored = segments.select(
         *PAIR_KEYS,
         F.floor("segmentStart").cast("double").alias("s"),
         F.floor("segmentEnd").cast("double").alias("e"),
     )
-    return union_length(floored, PAIR_KEYS, "s", "e").select(
-        *PAIR_KEYS, F.col("uniqueSeconds").cast("long").alias("uniqueWholeSeconds")
+    covered = union_length(floored, PAIR_KEYS, "s", "e")
+    return (
+        floored.select(*PAIR_KEYS).distinct()
+        .join(covered, PAIR_KEYS, "left")
+        .select(*PAIR_KEYS, F.coalesce("uniqueSeconds", F.lit(0.0)).cast("long").alias("uniqueWholeSeconds"))
     )
 
 

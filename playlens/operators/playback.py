@@ -47,32 +47,81 @@ def valid_event_condition(names=PLAYBACK_EVENTS) -> Column:
     )
 
 
-def cluster_by_pair(df: DataFrame) -> DataFrame:
-    """Hash-partition by ``(userId, videoId)``, the one shuffle of the engagement pipeline.
+# Width of the wall-clock buckets a session's events are split into for ordering.
+SESSION_BUCKET_SECONDS = 3600
+BUCKET = "_bucket"
 
-    Every later step (deduplication, session and pair windows, session and
-    pair aggregates) groups by a superset of these keys, so Spark reuses this
-    partitioning instead of shuffling again. Hashing on the pair rather than
-    the video spreads a popular video over all its viewers.
+
+def with_time_bucket(df: DataFrame, seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
+    """Add the index of the fixed wall-clock bucket holding each event's timestamp."""
+    return df.withColumn(BUCKET, F.floor(F.unix_micros("timestamp") / (int(seconds) * 1_000_000)))
+
+
+def clustered_events(beacons: DataFrame, names=PLAYBACK_EVENTS, seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
+    """Valid, deduplicated events with their time bucket, hash-partitioned by (user, video, session, bucket).
+
+    This is the one shuffle of the raw events. Deduplication and the ordering
+    window both group by supersets of these keys and run inside the
+    partitions it produces. Including the time bucket in the key splits a
+    long or very busy session over many tasks, so no session, however large,
+    is processed by a single task; a popular video is likewise spread over
+    its viewers.
     """
-    return df.repartition(*PAIR_KEYS)
+    events = with_time_bucket(beacons.select(*EVENT_COLUMNS).filter(valid_event_condition(names)), seconds)
+    return events.repartition(*SESSION_KEYS, BUCKET).dropDuplicates(EVENT_COLUMNS + [BUCKET])
 
 
 def valid_playback_events(beacons: DataFrame, names=PLAYBACK_EVENTS) -> DataFrame:
     """Keep well-formed playback events and collapse exact repeats of the six event columns.
 
     Extra columns such as ``receivedAt`` are dropped first, so a repeat that
-    arrives later is still a repeat. The output is clustered by
-    ``(userId, videoId)`` for the operators downstream.
+    arrives later is still a repeat.
     """
-    events = beacons.select(*EVENT_COLUMNS).filter(valid_event_condition(names))
-    return cluster_by_pair(events).dropDuplicates(EVENT_COLUMNS)
+    return clustered_events(beacons, names).select(*EVENT_COLUMNS)
 
 
-def session_order(tie_order=EVENT_TIE_ORDER) -> Window:
+def event_order(tie_order=EVENT_TIE_ORDER) -> list[Column]:
     """Event order within a session: time, then closing before opening events, then position."""
-    return Window.partitionBy(*SESSION_KEYS).orderBy(
-        "timestamp", rank_of(tie_order, "eventName"), "currentTime"
+    return [F.col("timestamp"), rank_of(tie_order, "eventName"), F.col("currentTime")]
+
+
+def session_order(tie_order=EVENT_TIE_ORDER) -> Window:
+    """The ordering window over a whole session (for small or already reduced inputs)."""
+    return Window.partitionBy(*SESSION_KEYS).orderBy(*event_order(tie_order))
+
+
+def _with_predecessor(events: DataFrame, tie_order, carried: dict[str, Column]) -> DataFrame:
+    """Add ``_prev_<name>`` = value of each ``carried`` expression at the previous event of the session.
+
+    The previous event is found within the event's time bucket by ``lag``; the
+    first event of a bucket takes the last event of the nearest earlier
+    non-empty bucket of its session, from a table with one row per
+    (session, bucket). The result is exact and no task handles more than one
+    bucket of a session.
+    """
+    if BUCKET not in events.columns:
+        events = with_time_bucket(events)
+    keys = SESSION_KEYS + [BUCKET]
+    order = event_order(tie_order)
+    in_bucket = Window.partitionBy(*keys).orderBy(*order)
+    names = list(carried)
+    staged = events.select(
+        "*",
+        *[expr.alias(f"_cur_{n}") for n, expr in carried.items()],
+    ).select(
+        "*",
+        F.row_number().over(in_bucket).alias("_pos"),
+        *[F.lag(f"_cur_{n}").over(in_bucket).alias(f"_lag_{n}") for n in names],
+    )
+    last = staged.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(f"_cur_{n}").alias(n) for n in names]), F.struct(*order)).alias("_last")
+    )
+    carry = last.select(*keys, F.lag("_last").over(Window.partitionBy(*SESSION_KEYS).orderBy(BUCKET)).alias("_carry"))
+    joined = staged.join(carry, keys, "left")
+    first_in_bucket = F.col("_pos") == 1
+    return joined.select(
+        *events.columns,
+        *[F.when(first_in_bucket, F.col(f"_carry.{n}")).otherwise(F.col(f"_lag_{n}")).alias(f"_prev_{n}") for n in names],
     )
 
 
@@ -85,15 +134,17 @@ def annotate_events(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     and by no more than the wall-clock time (times the playback rate) plus the
     clock tolerance; a rejected pair counts 0 and is never clamped.
     """
-    w = session_order()
-    prev_event = F.lag("eventName").over(w)
-    prev_time = F.lag("currentTime").over(w)
-    prev_ts = F.lag("timestamp").over(w)
-    annotated = events.select(
+    with_prev = _with_predecessor(
+        events,
+        EVENT_TIE_ORDER,
+        {"eventName": F.col("eventName"), "currentTime": F.col("currentTime"), "timestamp": F.col("timestamp")},
+    )
+    annotated = with_prev.select(
         *EVENT_COLUMNS,
-        prev_event.alias("prevEvent"),
-        prev_time.alias("prevTime"),
-        prev_ts.alias("prevTimestamp"),
+        *([BUCKET] if BUCKET in with_prev.columns else []),
+        F.col("_prev_eventName").alias("prevEvent"),
+        F.col("_prev_currentTime").alias("prevTime"),
+        F.col("_prev_timestamp").alias("prevTimestamp"),
     )
     return _classify_pairs(annotated, F.col("prevEvent").isin(*START_EVENTS), F.col("eventName").isin(*STOP_EVENTS), rules)
 
@@ -156,37 +207,34 @@ def watch_segments(annotated: DataFrame) -> DataFrame:
 
 
 def unclosed_segments(annotated: DataFrame) -> DataFrame:
-    """Starts (play or resume) that are the last event of their session: watch time lost to a close or crash."""
-    w = session_order()
-    return (
-        annotated.withColumn("_next", F.lead("eventName").over(w))
-        .filter(F.col("_next").isNull() & F.col("eventName").isin(*START_EVENTS))
-        .select("userId", "videoId", "sessionId", "timestamp", "eventName", "currentTime")
+    """Starts (play or resume) that are the last event of their session: watch time lost to a close or crash.
+
+    A session's last event is found with a partially aggregated ``max_by``
+    over the event order, so no session is gathered in one place.
+    """
+    last = annotated.groupBy(*SESSION_KEYS).agg(
+        F.max_by(F.struct("timestamp", "eventName", "currentTime"), F.struct(*event_order())).alias("_last")
+    )
+    return last.filter(F.col("_last.eventName").isin(*START_EVENTS)).select(
+        "userId", "videoId", "sessionId", "_last.timestamp", "_last.eventName", "_last.currentTime"
     )
 
 
 def session_trace(annotated: DataFrame) -> DataFrame:
     """Ordered events of each session holding a pause behind the previous position.
 
-    The trace is built with a window ordered like the session, then collected
-    per session; only qualifying sessions are kept, and a session's trace is
-    as long as its events.
+    Qualifying sessions are found first with a partial aggregate; only their
+    events are then gathered, sorted by the event order, into the trace,
+    which is as long as the session by definition.
     """
-    w = session_order()
-    ordered = annotated.select(
+    backwards = (F.col("eventName") == PAUSE) & (F.col("currentTime") < F.col("prevTime"))
+    qualifying = annotated.groupBy(*SESSION_KEYS).agg(F.bool_or(backwards).alias("_q")).filter("_q").drop("_q")
+    events = annotated.join(qualifying, SESSION_KEYS, "left_semi").select(
         *SESSION_KEYS,
-        F.row_number().over(w).alias("_seq"),
-        F.struct("timestamp", "eventName", "currentTime").alias("_ev"),
-        ((F.col("eventName") == PAUSE) & (F.col("currentTime") < F.col("prevTime"))).alias("_back"),
+        F.struct(F.struct(*event_order()).alias("k"), F.struct("timestamp", "eventName", "currentTime").alias("e")).alias("_ev"),
     )
-    return (
-        ordered.groupBy(*SESSION_KEYS)
-        .agg(
-            F.bool_or("_back").alias("_qualifies"),
-            F.sort_array(F.collect_list(F.struct("_seq", "_ev"))).alias("_trace"),
-        )
-        .filter("_qualifies")
-        .select(*SESSION_KEYS, F.transform("_trace", lambda x: x["_ev"]).alias("trace"))
+    return events.groupBy(*SESSION_KEYS).agg(F.sort_array(F.collect_list("_ev")).alias("_t")).select(
+        *SESSION_KEYS, F.transform("_t", lambda x: x["e"]).alias("trace")
     )
 
 
@@ -195,29 +243,45 @@ def annotate_with_heartbeats(beacons: DataFrame, rules: Rules = DEFAULT_RULES) -
 
     A heartbeat is 'playing' when the latest earlier non-heartbeat event of
     its session is a play or resume; only playing heartbeats open or close
-    segments. The usual segment limits still apply.
+    segments. The usual segment limits still apply. The latest control
+    event is carried across time buckets like the predecessor.
     """
-    events = valid_playback_events(beacons, names=PLAYBACK_EVENTS + (HEARTBEAT,))
-    w = session_order(HEARTBEAT_TIE_ORDER)
-    last_control = F.last(F.when(F.col("eventName") != HEARTBEAT, F.col("eventName")), ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    is_hb = F.col("eventName") == HEARTBEAT
-    playing_hb = is_hb & F.coalesce(last_control.isin(*START_EVENTS), F.lit(False))
-    annotated = events.select(
-        *EVENT_COLUMNS,
-        playing_hb.alias("_playingHeartbeat"),
-    ).select(
+    events = clustered_events(beacons, names=PLAYBACK_EVENTS + (HEARTBEAT,))
+    keys = SESSION_KEYS + [BUCKET]
+    order = event_order(HEARTBEAT_TIE_ORDER)
+    control = F.when(F.col("eventName") != HEARTBEAT, F.col("eventName"))
+    running = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    staged = events.withColumn("_ctl_in_bucket", F.last(control, ignorenulls=True).over(running))
+    last_ctl = staged.groupBy(*keys).agg(
+        F.max_by(control, F.when(control.isNotNull(), F.struct(*order))).alias("_bucket_ctl")
+    )
+    carried_ctl = last_ctl.select(
+        *keys,
+        F.last("_bucket_ctl", ignorenulls=True)
+        .over(Window.partitionBy(*SESSION_KEYS).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_ctl_before"),
+    )
+    with_ctl = staged.join(carried_ctl, keys, "left").withColumn(
+        "_playing",
+        (F.col("eventName") == HEARTBEAT)
+        & F.coalesce(F.coalesce(F.col("_ctl_in_bucket"), F.col("_ctl_before")).isin(*START_EVENTS), F.lit(False)),
+    ).select(*EVENT_COLUMNS, BUCKET, "_playing")
+    with_prev = _with_predecessor(
+        with_ctl,
+        HEARTBEAT_TIE_ORDER,
+        {"eventName": F.col("eventName"), "currentTime": F.col("currentTime"), "timestamp": F.col("timestamp"), "playing": F.col("_playing")},
+    )
+    annotated = with_prev.select(
         *EVENT_COLUMNS,
-        "_playingHeartbeat",
-        F.lag("eventName").over(w).alias("prevEvent"),
-        F.lag("currentTime").over(w).alias("prevTime"),
-        F.lag("timestamp").over(w).alias("prevTimestamp"),
-        F.lag("_playingHeartbeat").over(w).alias("_prevPlaying"),
+        "_playing",
+        F.col("_prev_eventName").alias("prevEvent"),
+        F.col("_prev_currentTime").alias("prevTime"),
+        F.col("_prev_timestamp").alias("prevTimestamp"),
+        F.col("_prev_playing").alias("_prevPlaying"),
     )
     opens = F.col("prevEvent").isin(*START_EVENTS) | F.coalesce(F.col("_prevPlaying"), F.lit(False))
-    closes = F.col("eventName").isin(*STOP_EVENTS) | F.col("_playingHeartbeat")
-    return _classify_pairs(annotated, opens, closes, rules).drop("_playingHeartbeat", "_prevPlaying")
+    closes = F.col("eventName").isin(*STOP_EVENTS) | F.col("_playing")
+    return _classify_pairs(annotated, opens, closes, rules).drop("_playing", "_prevPlaying")
 
 
 def completed_flag() -> Column:

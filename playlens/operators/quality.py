@@ -248,5 +248,4 @@ __all__ = [
     "session_sanity",
     "monitoring_alerts",
     "rapid_fire_sessions",
-    "session_order",
 ]

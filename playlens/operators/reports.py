@@ -333,38 +333,52 @@ def video_transitions(sessions: DataFrame) -> DataFrame:
 
 
 def engagement_summary_stats(fact: DataFrame, top: int = 10) -> DataFrame:
-    """The end-of-run summary as one long (section, label, value) table.
+    """The end-of-run summary as one long (section, label, value) table, from one pass over the fact.
 
-    Totals, tier and flag counts, watch-percentage statistics and the top
-    videos by watch time are computed as separate small aggregates and
-    stacked; each is tiny after partial aggregation.
+    A single grouping-sets aggregate computes the totals and watch-percentage
+    statistics (whole fact), the rows per tier, per flag and the watch time
+    per video; each aggregate row is then unfolded into its labelled rows.
+    The top videos are ranked among the per-video rows only, one row per
+    video.
     """
-    totals = summary_totals(fact).select(
-        F.stack(
-            F.lit(4),
-            F.lit("users"), F.col("totalUsers").cast("double"),
-            F.lit("videos"), F.col("totalVideos").cast("double"),
-            F.lit("rows"), F.col("totalRows").cast("double"),
-            F.lit("completion_rate"), F.col("completionRate").cast("double"),
-        ).alias("label", "value")
-    ).select(F.lit("totals").alias("section"), "label", "value")
-    tiers = fact.groupBy(F.col("engagementTier").alias("label")).agg(F.count(F.lit(1)).cast("double").alias("value"))
-    flags = fact.groupBy(F.col("dataQualityFlag").alias("label")).agg(F.count(F.lit(1)).cast("double").alias("value"))
-    stats = watch_percentage_stats(fact).select(
-        F.stack(
-            F.lit(5),
-            F.lit("count"), F.col("count").cast("double"),
-            F.lit("mean"), F.col("mean"),
-            F.lit("stddev"), F.col("stddev"),
-            F.lit("min"), F.col("min"),
-            F.lit("max"), F.col("max"),
-        ).alias("label", "value")
+    w = F.col("watchPercentage")
+    g = fact.groupingSets(
+        [[], ["engagementTier"], ["dataQualityFlag"], ["videoId"]], "engagementTier", "dataQualityFlag", "videoId"
+    ).agg(
+        F.countDistinct("userId").alias("users"),
+        F.countDistinct("videoId").alias("videos"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("isCompletedAtLeastOnce").alias("completed"),
+        F.count(w).alias("n"),
+        F.avg(w).alias("mean"),
+        F.stddev_samp(w).alias("sd"),
+        F.min(w).alias("lo"),
+        F.max(w).alias("hi"),
+        exact_sum("totalWatchTime").alias("watch"),
+        F.grouping_id().alias("gid"),
     )
-    per_video = fact.groupBy(F.col("videoId").alias("label")).agg(exact_sum("totalWatchTime").alias("value"))
-    top_videos = per_video.orderBy(F.desc("value"), "label").limit(top)
-    return (
-        totals.unionByName(tiers.select(F.lit("tier").alias("section"), "label", "value"))
-        .unionByName(flags.select(F.lit("flag").alias("section"), "label", "value"))
-        .unionByName(stats.select(F.lit("watch_percentage").alias("section"), "label", "value"))
-        .unionByName(top_videos.select(F.lit("top_video").alias("section"), "label", "value"))
+    # grouping_id over (engagementTier, dataQualityFlag, videoId): 7 whole fact, 3 tier, 5 flag, 6 video
+    rank = F.row_number().over(Window.partitionBy("gid").orderBy(F.desc("watch"), F.asc("videoId")))
+    ranked = g.withColumn("_rank", rank)
+
+    def row(section, label, value):
+        return F.struct(F.lit(section).alias("section"), F.lit(label).alias("label") if isinstance(label, str) else label.alias("label"), value.cast("double").alias("value"))
+
+    totals = F.array(
+        row("totals", "users", F.col("users")),
+        row("totals", "videos", F.col("videos")),
+        row("totals", "rows", F.col("rows")),
+        row("totals", "completion_rate", round2(F.try_divide(F.col("completed"), F.col("rows")) * 100)),
+        row("watch_percentage", "count", F.col("n")),
+        row("watch_percentage", "mean", F.col("mean")),
+        row("watch_percentage", "stddev", F.col("sd")),
+        row("watch_percentage", "min", F.col("lo")),
+        row("watch_percentage", "max", F.col("hi")),
+    )
+    unfolded = (
+        F.when(F.col("gid") == 7, totals)
+        .when(F.col("gid") == 3, F.array(row("tier", F.col("engagementTier"), F.col("rows"))))
+        .when(F.col("gid") == 5, F.array(row("flag", F.col("dataQualityFlag"), F.col("rows"))))
+        .when((F.col("gid") == 6) & (F.col("_rank") <= top), F.array(row("top_video", F.col("videoId"), F.col("watch"))))
     )
+    return ranked.select(F.explode(unfolded).alias("r")).select("r.section", "r.label", "r.value")

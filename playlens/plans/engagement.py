@@ -38,7 +38,8 @@ def video_catalog_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annotated_events(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Valid events with predecessor, deltas, segment validity, watched seconds and skip type."""
-    return playback.annotate_events(valid_playback_events(spark, data_dir), rules).select(*playback.ANNOTATED_COLUMNS)
+    events = playback.clustered_events(read_table(spark, data_dir, "playback_events", playback.EVENT_COLUMNS))
+    return playback.annotate_events(events, rules).select(*playback.ANNOTATED_COLUMNS)
 
 
 def watch_segments(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -144,7 +145,7 @@ def heartbeat_engagement(spark: SparkSession, data_dir: str, rules: Rules = DEFA
     beacons = read_table(spark, data_dir, "playback_events", playback.EVENT_COLUMNS)
     with_hb = playback.annotate_with_heartbeats(beacons, rules)
     recovered = with_hb.groupBy(*playback.PAIR_KEYS).agg(intervals.exact_sum("watchedSeconds").alias("heartbeatWatchTime"))
-    baseline = eng.user_video_metrics(playback.annotate_events(playback.valid_playback_events(beacons), rules), "none")
+    baseline = eng.user_video_metrics(playback.annotate_events(playback.clustered_events(beacons), rules), "none")
     baseline = baseline.select(*playback.PAIR_KEYS, F.col("totalWatchTime").alias("baselineWatchTime"))
     return (
         recovered.join(baseline, playback.PAIR_KEYS, "left")

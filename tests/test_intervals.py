@@ -134,3 +134,23 @@ def test_segments_are_half_open_and_positive(spark, small_dir):
 
     seg = watch_segments(annotated_events(spark, small_dir))
     assert seg.filter(F.col("segmentEnd") <= F.col("segmentStart")).count() == 0
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 7, 600, 86400 * 400])
+def test_bucketed_ordering_equals_whole_session_window(spark, small_dir, bucket_seconds):
+    from playlens.operators.playback import EVENT_COLUMNS, clustered_events, session_order
+    from playlens.plans.engagement import read_beacons
+
+    beacons = read_beacons(spark, small_dir)
+    got = annotate_events(clustered_events(beacons, seconds=bucket_seconds)).select(
+        *EVENT_COLUMNS, "prevEvent", "prevTime", "prevTimestamp"
+    )
+    w = session_order()
+    want = valid_playback_events(beacons).select(
+        *EVENT_COLUMNS,
+        F.lag("eventName").over(w).alias("prevEvent"),
+        F.lag("currentTime").over(w).alias("prevTime"),
+        F.lag("timestamp").over(w).alias("prevTimestamp"),
+    )
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
