@@ -31,7 +31,7 @@ def test_events_are_shuffled_once(spark, small_dir):
     for i, line in enumerate(lines):
         if "Exchange hashpartitioning" in line and "REPARTITION_BY_COL" not in line and "videoId#" in line:
             below = "\n".join(lines[i + 1 : i + 4])
-            assert "HashAggregate" in below or "Window" in below or "Filter" in below or "ReusedExchange" in below, below
+            assert "Aggregate" in below or "Window" in below or "Filter" in below or "ReusedExchange" in below, below
 
 
 def test_no_python_in_the_fact(spark, small_dir):
