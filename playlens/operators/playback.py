@@ -60,15 +60,16 @@ def with_time_bucket(df: DataFrame, seconds: int = SESSION_BUCKET_SECONDS) -> Da
 def clustered_events(beacons: DataFrame, names=PLAYBACK_EVENTS, seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
     """Valid, deduplicated events with their time bucket, hash-partitioned by (user, video, session, bucket).
 
-    This is the one shuffle of the raw events. Deduplication and the ordering
-    window both group by supersets of these keys and run inside the
-    partitions it produces. Including the time bucket in the key splits a
-    long or very busy session over many tasks, so no session, however large,
-    is processed by a single task; a popular video is likewise spread over
-    its viewers.
+    Exact repeats are collapsed first, by a partially aggregated
+    ``dropDuplicates``, so even a single event delivered millions of times
+    shrinks to one row per task before it moves. The distinct events are then
+    partitioned by session and wall-clock bucket: including the bucket in the
+    key splits a long or very busy session over many tasks, so no session is
+    processed by a single task, and a popular video is spread over its
+    viewers. The ordering window runs inside these partitions.
     """
     events = with_time_bucket(beacons.select(*EVENT_COLUMNS).filter(valid_event_condition(names)), seconds)
-    return events.repartition(*SESSION_KEYS, BUCKET).dropDuplicates(EVENT_COLUMNS + [BUCKET])
+    return events.dropDuplicates(EVENT_COLUMNS + [BUCKET]).repartition(*SESSION_KEYS, BUCKET)
 
 
 def valid_playback_events(beacons: DataFrame, names=PLAYBACK_EVENTS) -> DataFrame:

@@ -1,9 +1,8 @@
 """Intranet portal analytics: validation of the click, view and download feed and reports over clean events.
 
 ``clean_portal_events`` produces the validated event set every other portal
-report reads. It hashes the feed once on ``event_id``; deduplication and the
-conflict check both group by a superset of that key, so they need no further
-exchange.
+report reads. Repeated deliveries are collapsed before any shuffle; the
+conflict check then groups the distinct versions by ``event_id``.
 """
 
 from __future__ import annotations
@@ -41,9 +40,14 @@ def rejection_reason() -> Column:
 
 def _deduplicated_valid(raw: DataFrame) -> DataFrame:
     """Valid rows, repeated deliveries collapsed to the earliest ``received_at``, with the number of
-    distinct valid events sharing each ``event_id`` in ``_versions``."""
+    distinct valid events sharing each ``event_id`` in ``_versions``.
+
+    Repeated deliveries are collapsed by a partially aggregated group-by over
+    all columns, so a row delivered many times shrinks before it is shuffled;
+    only the distinct versions are then gathered by ``event_id``.
+    """
     body = [c for c in PORTAL_COLUMNS if c != "received_at"]
-    valid = raw.filter(rejection_reason().isNull()).repartition("event_id")
+    valid = raw.filter(rejection_reason().isNull())
     events = valid.groupBy(*body).agg(F.min("received_at").alias("received_at"))
     return events.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("event_id")))
 

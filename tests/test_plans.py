@@ -17,19 +17,20 @@ def test_events_are_shuffled_once(spark, small_dir):
         plan = _plan(engagement.user_video_engagement(spark, small_dir))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # raw events: scanned once, repartitioned once on the session and its time bucket
+    # raw events: scanned once, repeats collapsed before they move, then repartitioned once
+    # on the session and its time bucket
     assert len(re.findall(r"FileScan parquet \[timestamp", plan)) == 1, plan
     raw = [
         line
         for line in plan.splitlines()
-        if "Exchange hashpartitioning" in line and "ReusedExchange" not in line and "sessionId" in line and "_bucket" in line
+        if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line and "sessionId" in line and "_bucket" in line
     ]
     assert len(raw) == 1, plan
     assert all(k in raw[0] for k in ("userId", "videoId", "sessionId", "_bucket"))
     # every other exchange of the playback side moves partially aggregated rows
     lines = plan.splitlines()
     for i, line in enumerate(lines):
-        if "Exchange hashpartitioning" in line and "REPARTITION_BY_COL" not in line and "videoId#" in line:
+        if "Exchange hashpartitioning" in line and "REPARTITION_BY_COL" not in line and "ReusedExchange" not in line:
             below = "\n".join(lines[i + 1 : i + 4])
             assert "Aggregate" in below or "Window" in below or "Filter" in below or "ReusedExchange" in below, below
 
