@@ -102,26 +102,43 @@ def unique_seconds_discrete(segments: DataFrame) -> DataFrame:
     )
 
 
-def merge_intervals(segments: DataFrame, keys=PAIR_KEYS) -> DataFrame:
+def merge_intervals(segments: DataFrame, keys=PAIR_KEYS, chunk: float = COVERAGE_CHUNK_SECONDS) -> DataFrame:
     """Collapse each group's intervals into maximal disjoint ones; touching intervals merge.
 
-    An interval opens a new merged interval when it starts after the furthest
-    end seen so far; a running count of such openings numbers the merged
-    intervals, which are then aggregated.
+    Intervals are first merged inside each media chunk (identical pieces
+    collapse before the shuffle, and chunks are independent), then the far
+    fewer merged pieces are stitched across chunk boundaries per group.
+    ``segmentCount`` counts each segment once, in the chunk where it starts;
+    repeats of the same interval from different events each count.
     """
     keys = list(keys)
     s, e = F.col("segmentStart"), F.col("segmentEnd")
-    order = Window.partitionBy(*keys).orderBy(s, e)
-    prev_end = F.max(e).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(prev_end.isNull() | (s > prev_end), 1).otherwise(0)
-    grouped = segments.select(*keys, s, e, opens.alias("_opens")).withColumn(
-        "_group", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    first = F.floor(s / chunk).cast("long")
+    exploded = segments.filter(e > s).select(
+        *keys, s.alias("_s"), e.alias("_e"), first.alias("_first"),
+        F.explode(F.sequence(first, (F.ceil(e / chunk) - 1).cast("long"))).alias("_chunk"),
     )
-    return grouped.groupBy(*keys, "_group").agg(
-        F.min("segmentStart").alias("mergedStart"),
-        F.max("segmentEnd").alias("mergedEnd"),
-        F.count(F.lit(1)).alias("segmentCount"),
-    ).drop("_group")
+    pieces = exploded.select(
+        *keys,
+        "_chunk",
+        F.greatest(F.col("_s"), F.col("_chunk") * chunk).alias("_ps"),
+        F.least(F.col("_e"), (F.col("_chunk") + 1) * chunk).alias("_pe"),
+        (F.col("_chunk") == F.col("_first")).cast("long").alias("_starts"),
+    ).groupBy(*keys, "_chunk", "_ps", "_pe").agg(F.sum("_starts").alias("_starts"))
+    local = _merge_runs(pieces, keys + ["_chunk"], "_ps", "_pe", "_starts")
+    stitched = _merge_runs(local, keys, "mergedStart", "mergedEnd", "segmentCount")
+    return stitched.select(*keys, "mergedStart", "mergedEnd", F.col("segmentCount").cast("long").alias("segmentCount"))
+
+
+def _merge_runs(df: DataFrame, keys, start: str, end: str, count: str) -> DataFrame:
+    """Merge overlapping or touching intervals per ``keys`` with a running maximum, adding ``count``."""
+    order = Window.partitionBy(*keys).orderBy(start, end)
+    prev_end = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(prev_end.isNull() | (F.col(start) > prev_end), 1).otherwise(0)
+    grouped = df.withColumn("_opens", opens).withColumn("_run", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return grouped.groupBy(*[k for k in keys if k != "_chunk"], *(["_chunk"] if "_chunk" in keys else []), "_run").agg(
+        F.min(start).alias("mergedStart"), F.max(end).alias("mergedEnd"), F.sum(count).alias("segmentCount")
+    ).drop("_run", "_chunk")
 
 
 def exact_sum(c) -> Column:
