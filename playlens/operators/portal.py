@@ -364,12 +364,45 @@ def search_vs_navigation(events: DataFrame) -> DataFrame:
     return per_type.select("arrivalType", "events", (F.col("events") * 100.0 / total).alias("share"))
 
 
-def sessionize(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Split each portal session into visits separated by more than ``gap_seconds`` of inactivity."""
-    w = Window.partitionBy("session_id").orderBy("timestamp", "event_id")
-    gap = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(w))
-    starts = events.select("session_id", "timestamp", "event_id", "resource_id", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0).alias("_new"))
-    numbered = starts.withColumn("visitSeq", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+# Width of the wall-clock buckets a portal session is split into for ordering.
+VISIT_BUCKET_SECONDS = 3600
+
+
+def sessionize(events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = VISIT_BUCKET_SECONDS) -> DataFrame:
+    """Split each portal session into visits separated by more than ``gap_seconds`` of inactivity.
+
+    Events are ordered inside (session, hour) buckets. The first event of a
+    bucket compares with the last timestamp of the nearest earlier non-empty
+    bucket, and visit numbers continue from the visits started in earlier
+    buckets; both come from a small table with one row per (session, bucket),
+    so no session is ordered in a single task.
+    """
+    bucket = F.floor(F.unix_micros("timestamp") / (int(bucket_seconds) * 1_000_000))
+    keyed = events.select("session_id", "timestamp", "event_id", "resource_id", bucket.alias("_b"))
+    in_bucket = Window.partitionBy("session_id", "_b").orderBy("timestamp", "event_id")
+    staged = keyed.select("*", F.lag("timestamp").over(in_bucket).alias("_lag"), F.row_number().over(in_bucket).alias("_pos"))
+    per_bucket = staged.groupBy("session_id", "_b").agg(F.max("timestamp").alias("_last"), F.min("timestamp").alias("_firstTs"))
+    # visits opened in earlier buckets give the offset of a bucket's visit numbers
+    by_bucket = Window.partitionBy("session_id").orderBy("_b")
+    carry = per_bucket.select("session_id", "_b", "_firstTs", F.lag("_last").over(by_bucket).alias("_prevLast"))
+    gap_micros = int(gap_seconds) * 1_000_000
+
+    def starts_visit(prev):
+        return prev.isNull() | ((F.unix_micros("timestamp") - F.unix_micros(prev)) > gap_micros)
+
+    joined = staged.join(carry.drop("_firstTs"), ["session_id", "_b"], "left")
+    prev = F.when(F.col("_pos") == 1, F.col("_prevLast")).otherwise(F.col("_lag"))
+    flagged = joined.withColumn("_new", starts_visit(prev).cast("int"))
+    opened = flagged.groupBy("session_id", "_b").agg(F.sum("_new").alias("_opened"))
+    offsets = opened.select(
+        "session_id",
+        "_b",
+        F.coalesce(F.sum("_opened").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
+    numbered = flagged.join(offsets, ["session_id", "_b"], "left").withColumn(
+        "visitSeq",
+        (F.col("_offset") + F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))).cast("int"),
+    )
     return numbered.groupBy("session_id", "visitSeq").agg(
         F.min("timestamp").alias("visitStart"),
         F.max("timestamp").alias("visitEnd"),

@@ -233,8 +233,10 @@ def clean_portal_batch(batch: DataFrame, batch_id: int, output: str, delay_secon
     """Keep, per event id, the first valid non-late row ever received; later rows with that id are dropped."""
     spark = batch.sparkSession
     valid = batch.filter(_not_late("timestamp", "received_at", delay_seconds) & portal.rejection_reason().isNull())
-    first = Window.partitionBy("event_id").orderBy("received_at")
-    rows = valid.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1).drop("_rn")
+    # earliest arrival per event id, partially aggregated so repeated copies collapse before they move
+    rows = valid.groupBy("event_id").agg(
+        F.min_by(F.struct(*portal.PORTAL_COLUMNS), F.col("received_at")).alias("_first")
+    ).select("_first.*")
     earlier = _read_batches(spark, output, batch_id)
     if earlier is not None:
         rows = rows.join(earlier.select("event_id"), "event_id", "left_anti")

@@ -115,3 +115,20 @@ def test_export_round_trip(spark, scratch_dir, fmt):
     jobs.write_export(df, target, fmt)
     back = jobs.read_export(spark, target, fmt).select(*[f.name for f in PORTAL_EVENT.fields])
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 60, 1800])
+def test_sessionize_is_independent_of_bucket_width(spark, small_dir, bucket_seconds):
+    clean = jobs.portal_event_ingest(spark, small_dir)
+    whole = portal.sessionize(clean, bucket_seconds=10**9)
+    split = portal.sessionize(clean, bucket_seconds=bucket_seconds)
+    assert whole.count() == split.count()
+    assert whole.exceptAll(split).count() == 0
+
+
+def test_sessionize_splits_on_gaps_over_the_limit(spark):
+    # made-up session: gaps of 10 min, exactly 30 min, then 31 min
+    times = [T0, T0 + dt.timedelta(minutes=10), T0 + dt.timedelta(minutes=40), T0 + dt.timedelta(minutes=71)]
+    rows = [_event(f"g{i}", timestamp=t) for i, t in enumerate(times)]
+    visits = sorted((r.visitSeq, r.events) for r in portal.sessionize(spark.createDataFrame(rows, PORTAL_EVENT), bucket_seconds=600).collect())
+    assert visits == [(1, 3), (2, 1)]
