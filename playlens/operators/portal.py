@@ -515,3 +515,10 @@ def lifecycle_tier(as_of, live_days: int = 365, retention_days: int = 730) -> Co
         .when(F.col("timestamp") >= t - F.expr(f"INTERVAL {int(retention_days)} DAYS"), "archived")
         .otherwise("expired")
     )
+
+
+def quarantine_reasons(raw: DataFrame) -> DataFrame:
+    """Rejected portal rows per reason, with the distinct event ids they carry."""
+    return quarantined_portal_events(raw).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("event_id").alias("eventIds")
+    )

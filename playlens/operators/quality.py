@@ -249,3 +249,39 @@ __all__ = [
     "monitoring_alerts",
     "rapid_fire_sessions",
 ]
+
+
+def playback_rejection_reason() -> Column:
+    """Why a raw player beacon is not a valid playback event, or null when it is valid."""
+    from playlens.operators.playback import is_finite_position
+    from playlens.rules import PLAYBACK_EVENTS
+
+    return (
+        F.when(F.col("timestamp").isNull(), "missing_timestamp")
+        .when(F.col("userId").isNull(), "missing_userId")
+        .when(F.col("sessionId").isNull(), "missing_sessionId")
+        .when(F.col("videoId").isNull(), "missing_videoId")
+        .when(F.col("currentTime").isNull(), "missing_currentTime")
+        .when(~is_finite_position(F.col("currentTime")), "invalid_currentTime")
+        .when(~F.coalesce(F.col("eventName").isin(*PLAYBACK_EVENTS), F.lit(False)), "unknown_eventName")
+    )
+
+
+def playback_rejections(beacons: DataFrame) -> DataFrame:
+    """Accounting of raw beacons: accepted events, exact repeats, and rejected rows per reason.
+
+    ``rows`` over all outcomes adds up to the raw row count. Repeats are
+    counted with a partially aggregated group-by over the six event columns,
+    so many copies of one event shrink before they move.
+    """
+    from playlens.operators.playback import EVENT_COLUMNS
+
+    tagged = beacons.select(*EVENT_COLUMNS, playback_rejection_reason().alias("_reason"))
+    rejected = tagged.filter(F.col("_reason").isNotNull()).groupBy(F.col("_reason").alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
+    copies = tagged.filter(F.col("_reason").isNull()).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    accepted = copies.agg(F.count(F.lit(1)).alias("accepted"), F.sum(F.col("_n") - 1).alias("exact_repeat")).select(
+        F.stack(F.lit(2), F.lit("accepted"), F.col("accepted"), F.lit("exact_repeat"), F.coalesce(F.col("exact_repeat"), F.lit(0))).alias("outcome", "rows")
+    )
+    total = F.sum("rows").over(Window.partitionBy())
+    both = accepted.unionByName(rejected.select("outcome", F.col("rows").cast("long")))
+    return both.select("outcome", F.col("rows").cast("long").alias("rows"), (F.col("rows") * 100.0 / total).alias("share"))

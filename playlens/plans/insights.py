@@ -62,3 +62,8 @@ def predict_completion(spark: SparkSession, data_dir: str, cutoff=None) -> DataF
 
 def predict_churn(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     return models.predict_churn(valid_playback_events(spark, data_dir), cutoff)
+
+
+def engagement_by_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    beacons = read_table(spark, data_dir, "playback_events")
+    return insights.engagement_by_speed(session_metrics(spark, data_dir), beacons)

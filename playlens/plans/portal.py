@@ -42,6 +42,11 @@ def store_portal_events(spark: SparkSession, data_dir: str, target: str, quarant
     return spark.read.schema(PORTAL_EVENT).parquet(target).select(*portal.PORTAL_COLUMNS)
 
 
+def portal_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected portal rows per reason, for the feed's owners."""
+    return portal.quarantine_reasons(read_portal_events(spark, data_dir))
+
+
 def portal_event_search(
     spark: SparkSession,
     data_dir: str,

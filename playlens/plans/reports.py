@@ -165,3 +165,7 @@ def rapid_fire_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     from playlens.plans.engagement import annotated_events
 
     return quality.rapid_fire_sessions(annotated_events(spark, data_dir))
+
+
+def playback_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.playback_rejections(read_table(spark, data_dir, "playback_events"))
