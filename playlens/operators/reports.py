@@ -341,14 +341,22 @@ def engagement_summary_stats(fact: DataFrame, top: int = 10) -> DataFrame:
     The top videos are ranked among the per-video rows only, one row per
     video.
     """
+    cols = ["userId", "videoId", "engagementTier", "dataQualityFlag", "isCompletedAtLeastOnce", "watchPercentage", "totalWatchTime"]
+    real = fact.select(*cols, F.lit(True).alias("_real"))
+    # one marker row that no aggregate counts, so the whole-fact totals exist even for an empty fact
+    marker = fact.sparkSession.range(1).select(
+        *[F.lit(None).cast(real.schema[c].dataType).alias(c) for c in cols], F.lit(False).alias("_real")
+    )
+    rows_in = real.unionByName(marker)
+    is_real = F.col("_real")
     w = F.col("watchPercentage")
-    g = fact.groupingSets(
+    g = rows_in.groupingSets(
         [[], ["engagementTier"], ["dataQualityFlag"], ["videoId"]], "engagementTier", "dataQualityFlag", "videoId"
     ).agg(
-        F.countDistinct("userId").alias("users"),
-        F.countDistinct("videoId").alias("videos"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if("isCompletedAtLeastOnce").alias("completed"),
+        F.countDistinct(F.when(is_real, F.col("userId"))).alias("users"),
+        F.countDistinct(F.when(is_real, F.col("videoId"))).alias("videos"),
+        F.count_if(is_real).alias("rows"),
+        F.count_if(is_real & F.col("isCompletedAtLeastOnce")).alias("completed"),
         F.count(w).alias("n"),
         F.avg(w).alias("mean"),
         F.stddev_samp(w).alias("sd"),
@@ -356,7 +364,7 @@ def engagement_summary_stats(fact: DataFrame, top: int = 10) -> DataFrame:
         F.max(w).alias("hi"),
         exact_sum("totalWatchTime").alias("watch"),
         F.grouping_id().alias("gid"),
-    )
+    ).filter((F.col("gid") == 7) | (F.col("rows") > 0))
     # grouping_id over (engagementTier, dataQualityFlag, videoId): 7 whole fact, 3 tier, 5 flag, 6 video
     rank = F.row_number().over(Window.partitionBy("gid").orderBy(F.desc("watch"), F.asc("videoId")))
     ranked = g.withColumn("_rank", rank)
