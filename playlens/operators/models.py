@@ -31,8 +31,8 @@ def session_history_features(sessions: DataFrame, catalog_current: DataFrame | N
     """Per session, features known before it started.
 
     Viewer history: sessions of the same viewer that ended before this one
-    started (count, completions, watch time), from a running sum over the
-    viewer's session starts and ends in time order. Video history: completion
+    started (count, completions, watch time), from running sums over the
+    viewer's session starts and ends in time order, split by UTC day. Video history: completion
     figures of the video on earlier UTC days, from a small per-day table, so
     a popular video is never gathered into one window.
     """
@@ -44,14 +44,36 @@ def session_history_features(sessions: DataFrame, catalog_current: DataFrame | N
         "userId", "videoId", "sessionId", F.col("sessionEnd").alias("_t"), F.lit(0).alias("_kind"),
         F.lit(1).alias("_ended"), F.col("completed").alias("_done"), F.col("watchTime").alias("_watch"),
     )
-    # at equal times a start sorts before an end, so only sessions ended strictly earlier count
-    w = Window.partitionBy("userId").orderBy(F.col("_t"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, 0)
-    timeline = starts.unionByName(ends).select(
-        "userId", "videoId", "sessionId", "_kind",
-        F.sum("_ended").over(w).alias("userPriorSessions"),
-        F.sum("_done").over(w).alias("userPriorCompletions"),
-        F.sum("_watch").over(w).alias("userPriorWatch"),
-    ).filter(F.col("_kind") == 1).drop("_kind")
+    # at equal times a start sorts before an end, so only sessions ended strictly earlier count;
+    # running sums run within UTC days and earlier days' totals are carried in from a (viewer, day) table,
+    # so a very active viewer's history is never ordered in one task
+    events = starts.unionByName(ends).withColumn("_d", utc_date("_t"))
+    in_day = Window.partitionBy("userId", "_d").orderBy(F.col("_t"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, 0)
+    per_day = events.groupBy("userId", "_d").agg(F.sum("_ended").alias("_e"), F.sum("_done").alias("_c"), F.sum("_watch").alias("_w"))
+    before = Window.partitionBy("userId").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(
+        "userId",
+        "_d",
+        F.coalesce(F.sum("_e").over(before), F.lit(0)).alias("_oe"),
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_oc"),
+        F.coalesce(F.sum("_w").over(before), F.lit(0.0)).alias("_ow"),
+    )
+    timeline = (
+        events.select(
+            "userId", "videoId", "sessionId", "_kind", "_d",
+            F.sum("_ended").over(in_day).alias("_re"),
+            F.sum("_done").over(in_day).alias("_rc"),
+            F.sum("_watch").over(in_day).alias("_rw"),
+        )
+        .filter(F.col("_kind") == 1)
+        .join(offsets, ["userId", "_d"], "left")
+        .select(
+            "userId", "videoId", "sessionId",
+            (F.col("_oe") + F.col("_re")).alias("userPriorSessions"),
+            (F.col("_oc") + F.col("_rc")).alias("userPriorCompletions"),
+            (F.col("_ow") + F.col("_rw")).alias("userPriorWatch"),
+        )
+    )
     daily = sessions.groupBy("videoId", utc_date("sessionStart").alias("_day")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("completed").alias("_c")
     )

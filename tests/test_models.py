@@ -71,3 +71,22 @@ def test_approx_resource_visitors_within_bound(spark, mid_dir):
     }
     assert approx.keys() == exact.keys()
     assert all(_within(approx[k], exact[k]) for k in exact)
+
+
+def test_viewer_history_equals_whole_timeline_sums(spark, data_root):
+    from pyspark.sql import Window
+
+    from playlens.operators.models import session_history_features
+
+    sessions = engagement.session_metrics(spark, os.path.join(data_root, "sf0.001"))
+    got = session_history_features(sessions).select("userId", "videoId", "sessionId", "userPriorSessions", "userPriorCompletions")
+    starts = sessions.select("userId", "videoId", "sessionId", F.col("sessionStart").alias("t"), F.lit(1).alias("k"), F.lit(0).alias("e"), F.lit(0).alias("c"))
+    ends = sessions.select("userId", "videoId", "sessionId", F.col("sessionEnd").alias("t"), F.lit(0).alias("k"), F.lit(1).alias("e"), F.col("completed").alias("c"))
+    w = Window.partitionBy("userId").orderBy("t", F.desc("k")).rowsBetween(Window.unboundedPreceding, 0)
+    want = (
+        starts.unionByName(ends)
+        .select("userId", "videoId", "sessionId", "k", F.sum("e").over(w).alias("userPriorSessions"), F.sum("c").over(w).alias("userPriorCompletions"))
+        .filter("k = 1")
+        .drop("k")
+    )
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
