@@ -203,3 +203,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates: five-word shingles, Jaccard similarity of 0.8 or more."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def drop_near_duplicates(docs: DataFrame, **limits) -> DataFrame:
+    """``docs`` with one row left of each group that ``near_duplicates`` finds; all columns are kept.
+
+    Rows are told apart by a hash of doc_id and text, which also picks the one
+    that stays, so ids need not be unique. Documents without words stay.
+    """
+    marked = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("mark"))
+    groups = near_duplicates(marked.select(F.col("mark").alias("doc_id"), "doc.text"), **limits)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("mark"))
+    return marked.join(kept, "mark", "left_semi").groupBy("mark").agg(F.first("doc").alias("doc")).select("doc.*")

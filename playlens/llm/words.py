@@ -22,6 +22,11 @@ _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xC2B2AE3D27D4EB4F
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SEPARATORS)] = False
+
+#: Bytes of letters: ASCII ones, and all of multi-byte characters.
+LETTERS = np.zeros(256, bool)
+LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
 _VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_VALUES = _VALUES.copy()
 _LOWER_VALUES[65:91] = _VALUES[97:123]
@@ -63,9 +68,9 @@ class Words:
     document ``d`` are ``first[d]:first[d + 1]``.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False, inside: np.ndarray = _IS_WORD):
         self.data, self.offsets = data, offsets
-        inside = _IS_WORD[data]
+        inside = inside[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
         gap = ~inside
@@ -93,9 +98,12 @@ class Words:
         return mix(_range_sums(self.hashes, self.first[:-1], self.first[1:], _WORD_BASE))
 
 
-def split_column(texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, Words]]:
+def split_column(
+    texts: pa.Array, lower: bool = False, inside: np.ndarray = _IS_WORD, slice_bytes: int = SLICE_BYTES
+) -> Iterator[tuple[int, Words]]:
     """Split a string column into ``(first row, Words)`` slices of whole documents; a null counts as empty.
 
+    ``inside`` flags the bytes that words are made of: all but white space, unless given.
     A slice ends at the first document that takes it past ``slice_bytes``, which keeps the
     working arrays small however many rows a batch has.
     """
@@ -112,5 +120,5 @@ def split_column(texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_
         stop = int(np.searchsorted(offsets, offsets[row] + slice_bytes, side="right"))
         stop = min(max(stop - 1, row + 1), row + SLICE_ROWS, len(texts))
         low, high = int(offsets[row]), int(offsets[stop])
-        yield row, Words(data[low:high], offsets[row : stop + 1] - low, lower)
+        yield row, Words(data[low:high], offsets[row : stop + 1] - low, lower, inside)
         row = stop
