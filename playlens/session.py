@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings every playlens job relies on. Time is UTC everywhere; adaptive
@@ -41,26 +39,14 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and snapshots.
+    """The shared folder for checkpoints, stores and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir); raises
-    when neither is set, because a machine-local folder would not survive the
-    loss of an executor on a cluster.
+    ``spark.checkpoint.dir`` names it. Where that is unset, a folder inside the
+    SQL warehouse serves and is set as the context's checkpoint folder: the
+    driver and all executors share the warehouse, unlike a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder")
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` when none is configured."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
