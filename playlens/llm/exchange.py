@@ -37,16 +37,16 @@ def _unpack(packed: bytes, width: int) -> np.ndarray:
 
 def with_corpus_levels(
     docs: DataFrame,
-    fingerprints: Callable[[pa.Table], np.ndarray],
-    finish: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+    read: Callable[[pa.Table], list[tuple]],
+    finish: Callable[[pa.Table, list[tuple], np.ndarray, np.ndarray], pa.Table],
     schema: str,
     width: int = FINGERPRINT_BYTES,
 ) -> DataFrame:
     """Run ``finish`` on every block of ``docs`` (doc_id, text), with its fingerprints' frequencies.
 
-    ``fingerprints`` lists those of a block's rows, repeats included, below
-    ``2**(8 * width)``. ``finish`` gets the rows, the sorted distinct
-    fingerprints, and for each its level: 0 when it occurs once in the whole
+    ``read`` splits a block's rows into parts, tuples that start with their
+    fingerprints, repeats included, below ``2**(8 * width)``. ``finish`` gets the
+    rows, their parts, the sorted distinct fingerprints, and for each its level: 0 when it occurs once in the whole
     corpus, else the whole part of the binary logarithm of its count, where a
     block counts twice at most.
     """
@@ -60,7 +60,7 @@ def with_corpus_levels(
     )
 
     def send(rows: pa.Table) -> pa.Table:
-        own, counts = np.unique(fingerprints(rows), return_counts=True)
+        own, counts = np.unique(np.concatenate([part[0] for part in read(rows)]), return_counts=True)
         cuts = np.searchsorted(own >> shift, np.arange((1 << bits) + 1, dtype=np.uint64))
         full = np.flatnonzero(np.diff(cuts))
         return pa.table(
@@ -91,10 +91,11 @@ def with_corpus_levels(
         )
 
     def close(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        own = np.unique(fingerprints(rows))
+        parts = read(rows)
+        own = np.unique(np.concatenate([part[0] for part in parts]))
         order = np.argsort(replies["bucket"].to_numpy())
         told = replies["levels"].to_pylist()
-        return finish(rows, own, np.frombuffer(b"".join(told[i] for i in order), np.uint8))
+        return finish(rows, parts, own, np.frombuffer(b"".join(told[i] for i in order), np.uint8))
 
     sent = blocked.groupBy("block").applyInArrow(send, "block int, bucket int, prints binary, repeated binary")
     replies = sent.groupBy("bucket").applyInArrow(count, "block int, bucket int, levels binary")

@@ -39,7 +39,7 @@ _DROPPED_BITS = np.uint64(64 - 8 * _COLUMN_BYTES)
 
 
 def _incidence(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(document, column)`` of every distinct n-gram, in that order; a shorter text has one, its whole sequence."""
+    """``(column, document)`` of every distinct n-gram, ordered by document, then column; a shorter text has one, its whole sequence."""
     prints, at = words.windows(size)
     doc = np.searchsorted(words.first, at, side="right") - 1
     counts = np.diff(words.first)
@@ -48,21 +48,20 @@ def _incidence(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     keys = np.concatenate([prints, words.sequences()[short]]) >> _DROPPED_BITS
     keys |= doc << np.uint64(8 * _COLUMN_BYTES)
     keys = np.unique(keys)
-    return (keys >> np.uint64(8 * _COLUMN_BYTES)).astype(np.int64), keys & np.uint64((1 << 8 * _COLUMN_BYTES) - 1)
+    return keys & np.uint64((1 << 8 * _COLUMN_BYTES) - 1), (keys >> np.uint64(8 * _COLUMN_BYTES)).astype(np.int64)
 
 
 def _shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """A row for each document: its set's size and fingerprint, its rare shared columns, and its set if it has any."""
 
-    def fingerprints(rows: pa.Table) -> np.ndarray:
-        return np.concatenate([_incidence(words, size)[1] for _, words in split_column(rows["text"], lower=True)])
+    def read(rows: pa.Table) -> list[tuple]:
+        return [(*_incidence(words, size), len(words.first)) for _, words in split_column(rows["text"], lower=True)]
 
-    def finish(rows: pa.Table, own: np.ndarray, levels: np.ndarray) -> pa.Table:
+    def finish(rows: pa.Table, parts: list[tuple], own: np.ndarray, levels: np.ndarray) -> pa.Table:
         sizes, classes, rare, sets, seen = [], [], [], [], set()
-        for _, words in split_column(rows["text"], lower=True):
-            doc, column = _incidence(words, size)
+        for column, doc, bounds in parts:
             level = levels[np.searchsorted(own, column)]
-            cuts = np.searchsorted(doc, np.arange(len(words.first)))
+            cuts = np.searchsorted(doc, np.arange(bounds))
             sums = np.append(np.uint64(0), np.cumsum(mix(column + np.uint64(1))))[cuts]
             unique = np.append(0, np.cumsum(level == 0))[cuts]
             count, alone = np.diff(cuts), np.diff(unique)
@@ -92,7 +91,7 @@ def _shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         )
 
     schema = "doc_id long, n_shingles long, class long, rare array<long>, columns binary"
-    return with_corpus_levels(docs, fingerprints, finish, schema, _COLUMN_BYTES)
+    return with_corpus_levels(docs, read, finish, schema, _COLUMN_BYTES)
 
 
 def overlap_counts(sets: list[np.ndarray]) -> np.ndarray:

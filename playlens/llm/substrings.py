@@ -57,14 +57,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     fingerprints.
     """
 
-    def fingerprints(rows: pa.Table) -> np.ndarray:
-        return np.concatenate([words.windows(min_words)[0] for _, words in split_column(rows["text"])])
+    def read(rows: pa.Table) -> list[tuple]:
+        return [(*words.windows(min_words), words) for _, words in split_column(rows["text"])]
 
-    def finish(rows: pa.Table, own: np.ndarray, levels: np.ndarray) -> pa.Table:
+    def finish(rows: pa.Table, parts: list[tuple], own: np.ndarray, levels: np.ndarray) -> pa.Table:
         repeated = own[levels > 0]
         texts, counts, removed, starts, ends, cuts = [], [], [], [], [], [np.zeros(1, np.int64)]
-        for _, words in split_column(rows["text"]):
-            prints, at = words.windows(min_words)
+        for prints, at, words in parts:
             if len(repeated):
                 at = at[repeated[np.minimum(np.searchsorted(repeated, prints), len(repeated) - 1)] == prints]
             else:
@@ -98,7 +97,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         )
 
     schema = "doc_id long, kept_text string, n_words long, n_removed long, factors array<struct<start:int,end:int>>"
-    return with_corpus_levels(docs, fingerprints, finish, schema)
+    return with_corpus_levels(docs, read, finish, schema)
 
 
 def repeated_passage_digest(spark: SparkSession, data_dir: str) -> DataFrame:
