@@ -12,8 +12,6 @@ works on any shared filesystem the cluster can reach.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -50,6 +48,7 @@ class Commit:
     seq: int
     snapshot: str
     received_up_to: datetime | None
+    note: str = ""
 
 
 class FactStore:
@@ -69,7 +68,7 @@ class FactStore:
             rows = (
                 self.spark.read.schema(COMMIT_SCHEMA)
                 .parquet(self.commits_path)
-                .select("seq", "snapshot", F.unix_micros("receivedUpTo").alias("receivedUpTo"))
+                .select("seq", "snapshot", F.unix_micros("receivedUpTo").alias("receivedUpTo"), "note")
                 .orderBy("seq")
                 .collect()
             )
@@ -77,7 +76,7 @@ class FactStore:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        return [Commit(r.seq, r.snapshot, _from_micros(r.receivedUpTo)) for r in rows]
+        return [Commit(r.seq, r.snapshot, _from_micros(r.receivedUpTo), r.note) for r in rows]
 
     def latest(self) -> Commit | None:
         log = self.commits()
@@ -113,7 +112,7 @@ class FactStore:
             [(seq, snapshot, _ts(received_up_to), _ts(processed_at), note)], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
-        return Commit(seq, snapshot, _ts(received_up_to))
+        return Commit(seq, snapshot, _ts(received_up_to), note)
 
 
 def _from_micros(micros):
@@ -227,12 +226,16 @@ def incremental_refresh(
     """Fold one arrival batch into the stored fact and commit the new snapshot.
 
     A batch that ends at or before the store's committed arrival bound is
-    already applied and is skipped, so replaying a batch changes nothing.
+    already applied and is skipped, so replaying a batch changes nothing. One
+    that starts after that bound also takes in what arrived in between, and the
+    first one everything before it, so a missed run loses no viewer.
     """
     store = FactStore(spark, store_root)
     latest = store.latest()
     if latest is not None and latest.received_up_to is not None and _ts(received_to) <= latest.received_up_to:
         return latest
+    applied = EPOCH if latest is None or latest.received_up_to is None else latest.received_up_to
+    received_from = min(_ts(received_from), applied)
     fact = refreshed_fact(spark, data_dir, store.read(latest), received_from, received_to, processed_at, rules)
     snapshot = store.write_snapshot(fact)
     return store.commit(snapshot, received_up_to=received_to, processed_at=processed_at, note=f"refresh from {received_from}")
@@ -274,20 +277,9 @@ def backfill(
 
 
 def scratch_store(spark: SparkSession, name: str) -> str:
-    """A fresh store folder under the session's checkpoint folder.
-
-    In local mode without a configured checkpoint folder a temporary folder
-    is used; on a cluster the shared ``spark.checkpoint.dir`` must be set.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder")
-        root = tempfile.mkdtemp(prefix="playlens-store-")
-    else:
-        root = checkpoint_root(spark)
+    """A fresh store folder under the shared checkpoint folder."""
     folder = f"{name}-{uuid.uuid4().hex}"
-    return os.path.join(root, folder) if "://" not in root else f"{root}/{folder}"
+    return f"{checkpoint_root(spark)}/{folder}"
 
 
 REFRESH_COLUMNS = [

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlens.operators.engagement import video_catalog_current
 from playlens.plans.engagement import read_catalog
 from playlens.plans.refresh import FactStore, scratch_store
-from playlens.schemas import PLAYBACK_BEACON, PORTAL_EVENT
+from playlens.schemas import PLAYBACK_BEACON, PLAYBACK_EVENT, PORTAL_EVENT
 from playlens.streaming import feeds
 
 
@@ -31,19 +31,14 @@ def stream_clean_playback(spark: SparkSession, data_dir: str, delay_seconds: int
 
 
 def stream_session_metrics(
-    spark: SparkSession, data_dir: str, gap_seconds: int = 6 * 3600, delay_seconds: int = 600, work_root: str | None = None
+    spark: SparkSession, data_dir: str, gap_seconds: int = 6 * 3600, delay_seconds: int = 600, work_root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Burst metrics emitted by the session stream, with the bursts still open at the end of input closed."""
+    """Metrics of every viewing burst, as the session stream leaves them."""
     root = _work(spark, work_root, "stream-sessions")
-    stream = feeds.stream_table(spark, data_dir, "playback_events", PLAYBACK_BEACON)
-    feeds.start_session_metrics(stream, f"{root}/bursts", f"{root}/checkpoint", gap_seconds, delay_seconds).awaitTermination()
-    emitted = feeds._read_batches(spark, f"{root}/bursts", 1 << 62)
-    clean = stream_clean_playback(spark, data_dir, delay_seconds, f"{root}/clean")
-    closing = feeds.burst_metrics(feeds.bursts_of(clean, gap_seconds))
-    if emitted is None:
-        return closing
-    emitted = emitted.drop("batch")
-    return emitted.unionByName(closing.join(emitted, ["userId", "videoId", "sessionId", "burstStart"], "left_anti"))
+    stream = feeds.stream_table(spark, data_dir, "playback_events", PLAYBACK_BEACON, max_files_per_trigger)
+    feeds.start_session_metrics(stream, f"{root}/sessions", f"{root}/checkpoint", gap_seconds, delay_seconds).awaitTermination()
+    found = feeds.read_session_metrics(spark, f"{root}/sessions")
+    return feeds.burst_metrics(spark.createDataFrame([], PLAYBACK_EVENT), gap_seconds) if found is None else found
 
 
 def stream_engagement(spark: SparkSession, data_dir: str, delay_seconds: int = 600, work_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -84,14 +79,9 @@ def stream_live_activity(
     delay_seconds: int = 600,
     work_root: str | None = None,
 ) -> DataFrame:
-    """Live dashboard rows of every window, with windows still open at the end of input closed."""
+    """Dashboard rows of every window, as the live stream leaves them."""
     root = _work(spark, work_root, "stream-live")
     stream = feeds.stream_table(spark, data_dir, "portal_events", PORTAL_EVENT)
-    feeds.start_live_activity(stream, f"{root}/windows", f"{root}/checkpoint", size_seconds, slide_seconds, delay_seconds).awaitTermination()
-    emitted = feeds._read_batches(spark, f"{root}/windows", 1 << 62)
-    clean = stream_portal_clean(spark, data_dir, delay_seconds, f"{root}/clean")
-    closing = feeds.live_windows(feeds.window_counts(clean, size_seconds, slide_seconds))
-    if emitted is None:
-        return closing
-    emitted = emitted.drop("batch")
-    return emitted.unionByName(closing.join(emitted, ["windowStart"], "left_anti"))
+    feeds.start_live_activity(stream, f"{root}/live", f"{root}/checkpoint", size_seconds, slide_seconds, delay_seconds).awaitTermination()
+    found = feeds.read_live_activity(spark, f"{root}/live")
+    return feeds.live_windows(feeds.in_windows(spark.createDataFrame([], PORTAL_EVENT), size_seconds)) if found is None else found

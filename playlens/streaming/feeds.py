@@ -7,6 +7,10 @@ the UTC days from ``(earliest arrival in the micro-batch) - delay`` on; each
 micro-batch therefore compares its rows with those days only, and older
 output never has to be read again. The per-batch output folders double as
 the deduplication state.
+
+Sessions and dashboard windows are recomputed from the stored clean events
+whenever a micro-batch adds to them. No watermark follows the clients' clocks,
+so a clock that runs ahead cannot make the stream drop what others send.
 """
 
 from __future__ import annotations
@@ -20,8 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from playlens.functions.timeutil import utc_date
 from playlens.operators import engagement as eng
 from playlens.operators import portal
-from playlens.operators.playback import EVENT_COLUMNS, PAIR_KEYS, annotate_events, valid_event_condition
+from playlens.operators.playback import EVENT_COLUMNS, PAIR_KEYS, SESSION_KEYS, annotate_events, session_order, valid_event_condition
 from playlens.rules import DEFAULT_RULES, Rules
+from playlens.schemas import PLAYBACK_EVENT
 from playlens.sources.tables import table_path
 
 
@@ -84,7 +89,7 @@ def clean_playback_batch(batch: DataFrame, batch_id: int, output: str, delay_sec
         seen = earlier.filter(F.col("day") >= horizon).select(*EVENT_COLUMNS)
         rows = rows.join(seen, EVENT_COLUMNS, "left_anti")
     rows.withColumn("day", utc_date("timestamp")).write.mode("overwrite").partitionBy("day").parquet(f"{output}/batch={batch_id}")
-    return spark.read.parquet(f"{output}/batch={batch_id}").select(*EVENT_COLUMNS)
+    return spark.read.schema(PLAYBACK_EVENT).parquet(f"{output}/batch={batch_id}")
 
 
 def start_clean_playback(stream: DataFrame, output: str, checkpoint: str, delay_seconds: int = 600, trigger: dict | None = None) -> StreamingQuery:
@@ -98,26 +103,23 @@ def start_clean_playback(stream: DataFrame, output: str, checkpoint: str, delay_
 
 def read_clean_playback(spark: SparkSession, output: str) -> DataFrame:
     """Everything the playback cleaning stream has kept so far."""
-    return spark.read.option("basePath", output).parquet(output).select(*EVENT_COLUMNS)
+    return spark.read.schema(PLAYBACK_EVENT).option("basePath", output).parquet(output).select(*EVENT_COLUMNS)
 
 
-def burst_metrics(bursts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Session metrics of closed bursts (rows of key columns, ``burstStart`` and an ``events`` array).
+def burst_metrics(clean: DataFrame, gap_seconds: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Session metrics of each burst: a new one starts after more than ``gap_seconds`` without events.
 
     Each burst is treated as a session of its own and measured with the same
     annotation and aggregation as the batch job.
     """
-    events = bursts.select(
-        "userId", "videoId", F.col("sessionId").alias("_sid"), "burstStart", F.explode("events").alias("e")
-    ).select(
-        "userId",
-        "videoId",
-        "_sid",
-        "burstStart",
-        F.concat_ws("|", F.col("_sid"), F.unix_micros("burstStart").cast("string")).alias("sessionId"),
-        "e.timestamp",
-        "e.eventName",
-        "e.currentTime",
+    order = session_order()
+    gap = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(order))
+    begins = F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), F.col("timestamp"))
+    events = (
+        clean.withColumn("_begins", begins)
+        .withColumn("burstStart", F.last("_begins", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumnRenamed("sessionId", "_sid")
+        .withColumn("sessionId", F.concat_ws("|", F.col("_sid"), F.unix_micros("burstStart").cast("string")))
     )
     keys = events.select("userId", "videoId", "sessionId", "_sid", "burstStart").distinct()
     metrics = eng.session_metrics(annotate_events(events.select(*EVENT_COLUMNS), rules))
@@ -147,27 +149,35 @@ def start_session_metrics(
     rules: Rules = DEFAULT_RULES,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Emit each viewing burst's metrics once the stream has passed its last event by more than the gap.
+    """Keep every viewing burst's metrics current, an open burst's included.
 
-    Rows are cleaned as they arrive (lateness, validity, repeats within the
-    watermark), grouped into ``session_window`` bursts per viewing session,
-    and each burst is emitted once in append mode when the watermark closes
-    it; the burst is then measured with the batch operators.
+    Each micro-batch stores its clean events, then measures the sessions that it
+    touched anew from their whole history. ``read_session_metrics`` takes each
+    session from the last micro-batch that measured it.
     """
-    clean = (
-        stream.filter(_not_late("timestamp", "receivedAt", delay_seconds) & valid_event_condition())
-        .select(*EVENT_COLUMNS)
-        .withWatermark("timestamp", f"{int(delay_seconds)} seconds")
-        .dropDuplicates(EVENT_COLUMNS)
-    )
-    bursts = clean.groupBy("userId", "videoId", "sessionId", F.session_window("timestamp", f"{int(gap_seconds)} seconds").alias("w")).agg(
-        F.collect_list(F.struct("timestamp", "eventName", "currentTime")).alias("events"), F.min("timestamp").alias("burstStart")
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        burst_metrics(batch, rules).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        touched = clean_playback_batch(batch, batch_id, f"{output}/events", delay_seconds).select(*SESSION_KEYS).distinct()
+        if touched.isEmpty():
+            return
+        history = read_clean_playback(batch.sparkSession, f"{output}/events").join(touched, SESSION_KEYS, "left_semi")
+        burst_metrics(history, gap_seconds, rules).write.mode("overwrite").parquet(f"{output}/bursts/batch={batch_id}")
+
+    return _start(stream, handle, checkpoint, trigger)
+
 
-    return _start(bursts, handle, checkpoint, trigger)
+def _newest(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame | None:
+    """Rows of the last micro-batch that wrote each key, or None before anything was written."""
+    rows = _read_batches(spark, folder, 1 << 62)
+    if rows is None:
+        return None
+    last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return rows.join(last, [*keys, "batch"], "left_semi").drop("batch")
+
+
+def read_session_metrics(spark: SparkSession, output: str) -> DataFrame | None:
+    """What the session stream knows so far; None before the first event."""
+    return _newest(spark, f"{output}/bursts", SESSION_KEYS)
 
 
 def start_engagement(
@@ -186,7 +196,7 @@ def start_engagement(
     recomputes the pairs it touched from their whole history and commits a
     new fact snapshot tagged with the batch id. A replayed batch rewrites the
     same events and finds its commit already present, so it changes nothing.
-    ``processedAt`` is the latest arrival time of the micro-batch.
+    ``processedAt`` is the latest arrival time seen so far.
     """
     from playlens.plans.refresh import FactStore, _from_micros
 
@@ -194,19 +204,17 @@ def start_engagement(
         spark = batch.sparkSession
         new_rows = clean_playback_batch(batch, batch_id, events_output, delay_seconds)
         store = FactStore(spark, store_root)
-        latest = store.latest()
-        stamp_micros = batch.agg(F.unix_micros(F.max("receivedAt"))).first()[0]
-        if stamp_micros is None:
-            return
-        stamp = _from_micros(stamp_micros)
-        if latest is not None and latest.received_up_to is not None and latest.received_up_to >= stamp:
+        latest, note = store.latest(), f"stream batch {batch_id}"
+        arrived = _from_micros(batch.agg(F.unix_micros(F.max("receivedAt"))).first()[0])
+        if arrived is None or any(c.note == note for c in store.commits()):
             return
+        stamp = max(arrived, latest.received_up_to) if latest is not None and latest.received_up_to else arrived
         touched = new_rows.select(*PAIR_KEYS).distinct()
         history = read_clean_playback(spark, events_output).join(touched, PAIR_KEYS, "left_semi")
         recomputed = eng.engagement_fact(history, catalog, stamp, rules)
         stored = store.read(latest)
         fact = recomputed if stored is None else stored.join(touched, PAIR_KEYS, "left_anti").unionByName(recomputed)
-        store.commit(store.write_snapshot(fact), received_up_to=stamp, processed_at=stamp, note=f"stream batch {batch_id}")
+        store.commit(store.write_snapshot(fact), received_up_to=stamp, processed_at=stamp, note=note)
 
     return _start(stream, handle, checkpoint, trigger)
 
@@ -229,8 +237,11 @@ PORTAL_STREAM_COLUMNS = [
 ]
 
 
-def clean_portal_batch(batch: DataFrame, batch_id: int, output: str, delay_seconds: int) -> None:
-    """Keep, per event id, the first valid non-late row ever received; later rows with that id are dropped."""
+def clean_portal_batch(batch: DataFrame, batch_id: int, output: str, delay_seconds: int) -> DataFrame:
+    """Keep, per event id, the first valid non-late row ever received; later rows with that id are dropped.
+
+    Writes the new rows to ``output/batch=<id>`` and returns them.
+    """
     spark = batch.sparkSession
     valid = batch.filter(_not_late("timestamp", "received_at", delay_seconds) & portal.rejection_reason().isNull())
     # earliest arrival per event id, partially aggregated so repeated copies collapse before they move
@@ -240,7 +251,9 @@ def clean_portal_batch(batch: DataFrame, batch_id: int, output: str, delay_secon
     earlier = _read_batches(spark, output, batch_id)
     if earlier is not None:
         rows = rows.join(earlier.select("event_id"), "event_id", "left_anti")
-    rows.select(*portal.PORTAL_COLUMNS).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+    rows = rows.select(*portal.PORTAL_COLUMNS)
+    rows.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+    return spark.read.schema(rows.schema).parquet(f"{output}/batch={batch_id}")
 
 
 def start_clean_portal(stream: DataFrame, output: str, checkpoint: str, delay_seconds: int = 600, trigger: dict | None = None) -> StreamingQuery:
@@ -267,60 +280,49 @@ def start_live_activity(
 ) -> StreamingQuery:
     """Events, active users and the busiest resource per time window of the live portal feed.
 
-    Rows are validated and deduplicated within the watermark, counted per
-    (window, resource) with the window's visitor sets, and each window is
-    emitted once when the watermark passes its end, after which its state is
-    dropped. The per-resource rows of an emitted window are combined into
-    the dashboard row. Use a processing-time trigger of 5 to 30 seconds for a
-    live dashboard.
+    Each micro-batch stores its clean events and counts the windows that it
+    touched anew, so a window shows as soon as its first event has arrived.
+    ``read_live_activity`` takes each window from the last micro-batch that
+    counted it. Use a processing-time trigger of 5 to 30 seconds for a live
+    dashboard.
     """
-    slide = slide_seconds or size_seconds
-    clean = (
-        stream.filter(_not_late("timestamp", "received_at", delay_seconds) & portal.rejection_reason().isNull())
-        .withWatermark("timestamp", f"{int(delay_seconds)} seconds")
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    per_resource = window_counts(clean, size_seconds, slide)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        live_windows(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        new_rows = clean_portal_batch(batch, batch_id, f"{output}/events", delay_seconds)
+        touched = in_windows(new_rows, size_seconds, slide_seconds).select("windowStart").distinct()
+        first, last = touched.agg(F.min("windowStart"), F.max("windowStart")).first()
+        if first is None:
+            return
+        near = (F.col("timestamp") >= F.lit(first)) & (F.col("timestamp") < F.lit(last) + F.expr(f"INTERVAL {int(size_seconds)} SECONDS"))
+        history = in_windows(read_clean_portal(batch.sparkSession, f"{output}/events").where(near), size_seconds, slide_seconds)
+        live_windows(history.join(touched, "windowStart", "left_semi")).write.mode("overwrite").parquet(f"{output}/windows/batch={batch_id}")
+
+    return _start(stream, handle, checkpoint, trigger)
+
 
-    return _start(per_resource, handle, checkpoint, trigger)
+def read_live_activity(spark: SparkSession, output: str) -> DataFrame | None:
+    """The dashboard's rows so far; None before the first event."""
+    return _newest(spark, f"{output}/windows", ["windowStart"])
 
 
-def window_counts(events: DataFrame, size_seconds: int, slide_seconds: int | None = None) -> DataFrame:
-    """Events and visitor sets per (window, resource); windows are aligned to 00:00 UTC."""
-    slide = slide_seconds or size_seconds
-    return events.groupBy(
-        F.window("timestamp", f"{int(size_seconds)} seconds", f"{int(slide)} seconds").alias("w"), "resource_id"
-    ).agg(F.count(F.lit(1)).alias("n"), F.collect_set("visitor_id").alias("visitors"))
+def in_windows(events: DataFrame, size_seconds: int, slide_seconds: int | None = None) -> DataFrame:
+    """Each event in every window that it belongs to; windows are aligned to 00:00 UTC."""
+    window = F.window("timestamp", f"{int(size_seconds)} seconds", f"{int(slide_seconds or size_seconds)} seconds")
+    return events.select(window.alias("w"), "resource_id", "visitor_id").select(
+        F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"), "resource_id", "visitor_id"
+    )
 
 
-def live_windows(per_resource: DataFrame) -> DataFrame:
-    """Combine (window, resource) rows into one dashboard row per window."""
-    return per_resource.groupBy("w").agg(
+def live_windows(placed: DataFrame) -> DataFrame:
+    """One dashboard row per window; visitors are counted from distinct rows, never gathered."""
+    window = ["windowStart", "windowEnd"]
+    resources = placed.groupBy(*window, "resource_id").agg(F.count("*").alias("n"))
+    visitors = placed.where("visitor_id is not null").select(*window, "visitor_id").distinct()
+    busiest = resources.groupBy(*window).agg(
         F.sum("n").alias("events"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("visitors")))).cast("long").alias("activeUsers"),
         F.min_by("resource_id", F.struct((-F.col("n")).alias("n"), F.col("resource_id"))).alias("topResource"),
         F.max("n").alias("topResourceEvents"),
-    ).select(
-        F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"), "events", "activeUsers", "topResource", "topResourceEvents"
     )
-
-
-
-def bursts_of(events: DataFrame, gap_seconds: int) -> DataFrame:
-    """Bursts of clean events in batch: a new burst starts after more than ``gap_seconds`` without events.
-
-    Used to close the bursts still open when a bounded input ends; the
-    result has the shape the streaming aggregation emits.
-    """
-    from playlens.operators.playback import session_order
-
-    w = session_order()
-    gap = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(w))
-    starts = events.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
-    numbered = starts.withColumn("_burst", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("userId", "videoId", "sessionId", "_burst").agg(
-        F.collect_list(F.struct("timestamp", "eventName", "currentTime")).alias("events"), F.min("timestamp").alias("burstStart")
-    ).drop("_burst")
+    return busiest.join(visitors.groupBy(*window).agg(F.count("*").alias("activeUsers")), window, "left").select(
+        *window, "events", F.coalesce("activeUsers", F.lit(0)).cast("long").alias("activeUsers"), "topResource", "topResourceEvents"
+    )

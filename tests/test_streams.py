@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -97,3 +98,44 @@ def test_live_activity_counts_every_clean_event(spark, small_dir, scratch_dir):
     clean = streams.stream_portal_clean(spark, small_dir, delay_seconds=FAR, work_root=os.path.join(scratch_dir, "c"))
     assert windows.agg(F.sum("events")).first()[0] == clean.count()
     assert windows.count() == windows.select("windowStart").distinct().count()
+
+
+def _beacons(spark, rows):
+    """Made-up beacons: (second of the event, viewer, name, position, second of arrival)."""
+
+    def at(second):
+        return dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
+
+    return spark.createDataFrame([(at(t), u, f"s-{u}", "v", n, float(p), None, at(r)) for t, u, n, p, r in rows], PLAYBACK_BEACON)
+
+
+def _run_each(spark, batches, scratch_dir, start):
+    """Land and process one micro-batch after another, with a restart before each."""
+    feed = os.path.join(scratch_dir, "feed")
+    for rows in batches:
+        rows.coalesce(1).write.mode("append").parquet(feed)
+        start(feeds.stream_folder(spark, feed, rows.schema, 1), os.path.join(scratch_dir, "ck")).awaitTermination()
+
+
+def _odd_batches(spark):
+    first = [(0, "ana", "video_play", 0, 90), (80, "ana", "video_pause", 80, 90)]
+    fast = [(172_800, "fast", "video_play", 0, 95), (10, "bo", "video_play", 5, 95), (50, "bo", "video_pause", 45, 95)]
+    same_arrival = [(20, "cy", "video_play", 0, 95), (45, "cy", "video_pause", 25, 95)]
+    later = [(500, "dee", "video_play", 0, 560), (550, "dee", "video_pause", 50, 560)]
+    return [_beacons(spark, rows) for rows in (first, first, fast, same_arrival, later)]
+
+
+def test_sessions_survive_repeats_and_a_fast_clock(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    _run_each(spark, _odd_batches(spark), scratch_dir, lambda feed, ck: feeds.start_session_metrics(feed, out, ck))
+    got = {r["userId"]: r["watchTime"] for r in feeds.read_session_metrics(spark, out).collect()}
+    assert got == {"ana": 80, "bo": 40, "cy": 25, "dee": 50, "fast": 0}
+
+
+def test_engagement_keeps_viewers_of_equal_arrival(spark, scratch_dir):
+    from playlens.plans.refresh import FactStore
+
+    store, events = os.path.join(scratch_dir, "fact"), os.path.join(scratch_dir, "events")
+    _run_each(spark, _odd_batches(spark), scratch_dir, lambda feed, ck: feeds.start_engagement(feed, events, store, None, ck))
+    got = {r["userId"]: r["totalWatchTime"] for r in FactStore(spark, store).read().collect()}
+    assert got == {"ana": 80, "bo": 40, "cy": 25, "dee": 50, "fast": 0}
