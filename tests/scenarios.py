@@ -1,8 +1,8 @@
-"""Playback scenarios with hand-computed expected engagement rows.
+"""Viewing stories made up for the tests, with engagement rows worked out by hand.
 
-Each case is written as ``name(position)@seconds`` in arrival order, ``//``
-starting a new browser session. Every case is its own viewer except the
-three-video journey, which shares one viewer and session.
+Each story is written as ``name(position)@seconds`` in arrival order, ``//``
+starting a new browser session. Every story is its own viewer except the visit
+to two videos, which shares one viewer and session.
 """
 
 from __future__ import annotations
@@ -10,47 +10,34 @@ from __future__ import annotations
 import re
 from datetime import datetime, timedelta, timezone
 
-BASE = datetime(2024, 1, 15, 10, 0, 0, tzinfo=timezone.utc)
-LATE_BASE = datetime(2024, 1, 15, 23, 58, 0, tzinfo=timezone.utc)
-DURATIONS = {"video_001": 300.0, "video_002": 600.0, "video_003": 180.0}
+BASE = datetime(2025, 6, 3, 7, 30, 0, tzinfo=timezone.utc)
+LATE_BASE = datetime(2025, 6, 3, 23, 57, 0, tzinfo=timezone.utc)
+DURATIONS = {"clip": 90.0, "intro": 240.0, "lecture": 900.0}
 NAMES = {"play": "video_play", "pause": "video_pause", "resume": "video_resume", "ended": "video_ended"}
 
-# case: (video number, events, expected values)
+# story: (video, events, expected values)
 # expected: watch, unique, maxPos, sessions, completions, pauses, forward, backward, watch%, score, tier, flag
 CASES = {
-    "full_view": (1, "play(0)@0 ended(300)@300", (300, 300, 300, 1, 1, 0, 0, 0, 100, 60, "Medium", "ok")),
-    "pause_resume": (1, "play(0)@0 pause(60)@60 resume(60)@300 ended(300)@540", (300, 300, 300, 1, 1, 1, 0, 0, 100, 60, "Medium", "ok")),
-    "unclosed_start": (1, "play(0)@0 pause(45)@45 resume(45)@50", (45, 45, 45, 1, 0, 1, 0, 0, 15, 5.75, "Minimal", "ok")),
-    "forward_skip": (2, "play(0)@0 pause(30)@30 resume(300)@32 ended(360)@92", (90, 90, 360, 1, 1, 1, 1, 0, 15, 54.5, "Medium", "gamed")),
-    "rewind": (1, "play(0)@0 pause(30)@30 resume(30)@35 pause(120)@125 resume(110)@130 pause(120)@140", (130, 120, 120, 1, 0, 3, 0, 1, 43.33, 5.17, "Minimal", "ok")),
-    "replay": (3, "play(0)@0 pause(60)@60 // play(0)@54000 ended(180)@54180", (240, 180, 180, 2, 1, 1, 0, 0, 133.33, 64, "Medium", "excess")),
-    "journey_v1": (1, "play(0)@0 ended(300)@300", (300, 300, 300, 1, 1, 0, 0, 0, 100, 60, "Medium", "ok")),
-    "journey_v2": (2, "play(0)@310 ended(300)@610", (300, 300, 300, 1, 1, 0, 0, 0, 50, 60, "Medium", "gamed")),
-    "journey_v3": (3, "play(0)@620 ended(180)@800", (180, 180, 180, 1, 1, 0, 0, 0, 100, 58, "Medium", "ok")),
-    "early_exit": (1, "play(0)@0 pause(8)@8", (8, 8, 8, 1, 0, 1, 0, 0, 2.67, 5.13, "Minimal", "ok")),
-    "last_segment_too_fast": (2, "play(0)@0 pause(60)@60 resume(60)@65 pause(180)@185 resume(300)@190 pause(360)@250 resume(200)@255 ended(600)@345", (240, 240, 600, 1, 1, 3, 2, 1, 40, 53, "Medium", "gamed")),
-    "plausibly_timed": (2, "play(0)@0 pause(60)@60 resume(60)@65 pause(180)@185 resume(300)@190 pause(360)@250 resume(200)@255 ended(600)@715", (640, 580, 600, 1, 1, 3, 1, 1, 106.67, 61.67, "Medium", "ok")),
-    "skip_to_end": (1, "play(0)@0 pause(5)@5 resume(295)@6 ended(300)@11", (10, 10, 300, 1, 1, 1, 1, 0, 3.33, 53.17, "Medium", "gamed")),
-    "duplicate": (1, "play(0)@0 pause(30)@30 pause(30)@30 resume(30)@35 ended(120)@125", (120, 120, 120, 1, 1, 1, 0, 0, 40, 57, "Medium", "gamed")),
-    "out_of_order": (1, "pause(30)@30 play(0)@0 ended(120)@125 resume(30)@35", (120, 120, 120, 1, 1, 1, 0, 0, 40, 57, "Medium", "gamed")),
-    "null_keys": (1, "play(0)@0 pause(30)@30[null userId] resume(30)@35[null videoId] ended(120)@125", (120, 120, 120, 1, 1, 0, 0, 0, 40, 57, "Medium", "gamed")),
-    "negative_position": (1, "play(0)@0 pause(-10)@30 resume(0)@35 ended(60)@95", (60, 60, 60, 1, 1, 0, 0, 0, 20, 56, "Medium", "gamed")),
-    "huge_jump": (1, "play(0)@0 pause(9999)@5", (0, None, 9999, 1, 0, 1, 1, 0, 0, 3, "Minimal", "short")),
-    "sub_second": (1, "play(0)@0 pause(0.1)@0.1 resume(0.1)@0.2 pause(0.2)@0.3 resume(0.2)@0.4 ended(60)@60", (60, 60, 60, 1, 1, 2, 0, 0, 20, 56, "Medium", "gamed")),
-    "five_hour_pause": (1, "play(0)@0 pause(30)@30 resume(30)@18030 ended(90)@18090", (90, 90, 90, 1, 1, 1, 0, 0, 30, 56.5, "Medium", "gamed")),
-    "two_sessions_a_day": (1, "play(0)@0 pause(60)@60 // play(0)@21600 ended(120)@21720", (180, 120, 120, 2, 1, 1, 0, 0, 60, 63, "Medium", "gamed")),
-    "crosses_midnight": (1, "play(0)@0 ended(240)@240", (240, 240, 240, 1, 1, 0, 0, 0, 80, 59, "Medium", "ok")),
-    "past_duration": (1, "play(0)@0 pause(350)@60", (0, None, 350, 1, 0, 1, 1, 0, 0, 3, "Minimal", "short")),
-    "empty_segment": (1, "play(50)@0 pause(50)@5 resume(50)@10 ended(110)@70", (60, 60, 110, 1, 1, 1, 0, 0, 20, 56, "Medium", "gamed")),
-    "starts_with_resume": (1, "resume(50)@0 pause(110)@60", (60, 60, 110, 1, 0, 1, 0, 0, 20, 6, "Minimal", "ok")),
-    "starts_with_pause": (1, "pause(30)@0 resume(30)@5 ended(90)@65", (60, 60, 90, 1, 1, 1, 0, 0, 20, 56, "Medium", "gamed")),
-    "lone_play": (1, "play(0)@0", (0, None, 0, 1, 0, 0, 0, 0, 0, 5, "Minimal", "short")),
-    "repeated_plays": (1, "play(0)@0 play(5)@5 play(10)@10 ended(70)@70", (60, 60, 70, 1, 1, 0, 0, 0, 20, 56, "Medium", "gamed")),
-    "nested_intervals": (1, "play(0)@0 pause(100)@100 resume(10)@101 pause(20)@111 resume(30)@112 pause(40)@122", (120, 100, 100, 1, 0, 3, 1, 1, 40, 3, "Minimal", "ok")),
-    "high_tier": (2, "play(0)@0 ended(300)@300 // play(300)@1000 ended(600)@1300", (600, 600, 600, 2, 2, 0, 0, 0, 100, 120, "High", "ok")),
-    "low_tier": (2, "play(0)@0 pause(360)@360", (360, 360, 360, 1, 0, 1, 0, 0, 60, 11, "Low", "ok")),
-    "equal_timestamps": (1, "play(0)@0 resume(30)@30 pause(30)@30 pause(60)@60", (60, 60, 60, 1, 0, 2, 0, 0, 20, 6, "Minimal", "ok")),
-    "clock_tolerance": (1, "play(0)@0 pause(15)@10 resume(15)@20 pause(31)@30", (15, 15, 31, 1, 0, 2, 1, 0, 5, 3.25, "Minimal", "ok")),
+    "opened_only": ("clip", "play(7)@0", (0, None, 7, 1, 0, 0, 0, 0, 0, 5, "Minimal", "short")),
+    "beyond_the_end": ("clip", "play(0)@0 pause(130)@40", (0, None, 130, 1, 0, 1, 1, 0, 0, 3, "Minimal", "short")),
+    "three_evenings": ("clip", "play(0)@0 ended(90)@90 // play(0)@86400 ended(90)@86490 // play(0)@172800 ended(90)@172890", (270, 90, 90, 3, 3, 0, 0, 0, 300, 169.5, "High", "excess")),
+    "ends_where_it_pauses": ("clip", "play(0)@0 ended(44)@44 pause(44)@44", (44, 44, 44, 1, 1, 1, 0, 0, 48.89, 55.73, "Medium", "gamed")),
+    "pause_comes_first": ("clip", "pause(10)@0 resume(10)@4 ended(90)@84", (80, 80, 90, 1, 1, 1, 0, 0, 88.89, 56.33, "Medium", "ok")),
+    "shuffled_with_a_repeat": ("clip", "ended(90)@95 pause(35)@35 play(0)@0 resume(35)@40 pause(35)@35", (90, 90, 90, 1, 1, 1, 0, 0, 100, 56.5, "Medium", "ok")),
+    "visit_intro": ("intro", "play(0)@0 ended(240)@240", (240, 240, 240, 1, 1, 0, 0, 0, 100, 59, "Medium", "ok")),
+    "visit_clip": ("clip", "play(0)@250 ended(90)@340", (90, 90, 90, 1, 1, 0, 0, 0, 100, 56.5, "Medium", "ok")),
+    "jumps_to_the_credits": ("intro", "play(0)@0 pause(12)@12 resume(228)@15 ended(240)@27", (24, 24, 240, 1, 1, 1, 1, 0, 10, 53.4, "Medium", "gamed")),
+    "seeks_while_playing": ("intro", "play(0)@0 pause(120)@30 resume(120)@40 ended(240)@160", (120, 120, 240, 1, 1, 1, 1, 0, 50, 55, "Medium", "gamed")),
+    "lost_session_id": ("intro", "play(0)@0 pause(50)@50[null sessionId] ended(210)@210", (210, 210, 210, 1, 1, 0, 0, 0, 87.5, 58.5, "Medium", "ok")),
+    "position_below_zero": ("intro", "play(0)@0 pause(-3)@20 ended(192)@192", (192, 192, 192, 1, 1, 0, 0, 0, 80, 58.2, "Medium", "ok")),
+    "starts_three_times": ("intro", "play(0)@0 play(4)@4 resume(8)@8 pause(98)@98", (90, 90, 98, 1, 0, 1, 0, 0, 37.5, 6.5, "Minimal", "ok")),
+    "clock_runs_slow": ("intro", "play(0)@0 pause(24)@20 resume(24)@30 pause(60)@54", (24, 24, 60, 1, 0, 2, 1, 0, 10, 3.4, "Minimal", "ok")),
+    "tenths_of_seconds": ("intro", "play(1.5)@0 pause(13.5)@12.2 resume(13.5)@14 pause(25.5)@26.1", (24, 24, 25.5, 1, 0, 2, 0, 0, 10, 5.4, "Minimal", "ok")),
+    "past_midnight": ("lecture", "play(0)@0 pause(432)@432", (432, 432, 432, 1, 0, 1, 0, 0, 48, 12.2, "Low", "ok")),
+    "listens_again": ("lecture", "play(0)@0 pause(99)@99 resume(36)@105 pause(171)@240", (234, 171, 171, 1, 0, 2, 0, 1, 26, 6.9, "Minimal", "ok")),
+    "picks_passages": ("lecture", "play(0)@0 pause(63)@63 resume(9)@66 pause(27)@84 resume(45)@88 pause(81)@124", (117, 81, 81, 1, 0, 3, 1, 1, 13, 2.95, "Minimal", "ok")),
+    "sleeps_on_it": ("lecture", "play(0)@0 pause(450)@450 resume(450)@36450 ended(900)@36900", (900, 900, 900, 1, 1, 1, 0, 0, 100, 70, "Medium", "ok")),
+    "one_half_a_day": ("lecture", "play(0)@0 ended(450)@450 // play(450)@90000 ended(900)@90450", (900, 900, 900, 2, 2, 0, 0, 0, 100, 125, "High", "ok")),
 }
 
 FLAGS = {
@@ -64,20 +51,19 @@ _EVENT = re.compile(r"(\w+)\(([-\d.]+)\)@([\d.]+)(?:\[null (\w+)\])?")
 
 
 def scenario_rows():
-    """Event rows of every case: (timestamp, userId, sessionId, videoId, eventName, currentTime)."""
+    """Event rows of every story: (timestamp, userId, sessionId, videoId, eventName, currentTime)."""
     rows = []
     for case, (video, spec, _) in CASES.items():
-        base = LATE_BASE if case == "crosses_midnight" else BASE
-        user = "user_journey" if case.startswith("journey") else f"user_{case}"
-        video_id = f"video_{video:03d}"
+        base = LATE_BASE if case == "past_midnight" else BASE
+        user = "viewer_visit" if case.startswith("visit") else f"viewer_{case}"
         for n, part in enumerate(spec.split("//")):
-            session = "session_journey" if case.startswith("journey") else f"s_{case}_{n}"
+            session = "session_visit" if case.startswith("visit") else f"s_{case}_{n}"
             for name, pos, at, null_col in _EVENT.findall(part):
                 row = {
                     "timestamp": base + timedelta(seconds=float(at)),
                     "userId": user,
                     "sessionId": session,
-                    "videoId": video_id,
+                    "videoId": video,
                     "eventName": NAMES[name],
                     "currentTime": float(pos),
                 }
@@ -91,6 +77,6 @@ def expected_rows():
     """Expected engagement values per (userId, videoId)."""
     out = {}
     for case, (video, _, exp) in CASES.items():
-        user = "user_journey" if case.startswith("journey") else f"user_{case}"
-        out[(user, f"video_{video:03d}")] = exp
+        user = "viewer_visit" if case.startswith("visit") else f"viewer_{case}"
+        out[(user, video)] = exp
     return out

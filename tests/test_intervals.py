@@ -13,14 +13,12 @@ from playlens.operators.playback import annotate_events, valid_playback_events,
 from playlens.schemas import PLAYBACK_EVENT
 
 UNION_CASES = [
-    ([(0, 30), (20, 50)], 50),
-    ([(0, 30), (20, 50), (60, 90)], 80),
-    ([(0, 30), (30, 120), (110, 120)], 120),
-    ([(0, 30), (20, 50), (40, 80)], 80),
-    ([(0, 30), (50, 80)], 60),
-    ([(0, 100), (20, 50)], 100),
-    ([(0, 30), (0, 30)], 30),
-    ([(0, 100), (10, 20), (30, 40)], 100),
+    ([(5, 17)], 12),
+    ([(12, 21), (3, 9), (8, 14)], 18),
+    ([(40, 55), (0, 10), (10, 25)], 40),
+    ([(2, 90), (15, 16), (60, 89)], 88),
+    ([(7, 19), (7, 19), (7, 19)], 12),
+    ([(0.5, 4.25), (4, 6.5), (700, 1300)], 606),
 ]
 
 
@@ -58,13 +56,11 @@ def test_discrete_seconds(spark):
 BASE = dt.datetime(2024, 1, 15, 10, 0, tzinfo=dt.timezone.utc)
 
 CLOSING_CASES = [
-    ("play(0) pause(30)", 30, 30),
-    ("play(0) pause(30) resume(30)", 30, 30),
-    ("play(0) pause(30) resume(20)", 30, 30),
-    ("play(0) pause(30) resume(20) pause(50)", 60, 50),
-    ("play(0)", 0, 0),
-    ("play(0) pause(30) resume(30) pause(80)", 80, 80),
-    ("play(0) pause(10) resume(50) pause(60) resume(100) pause(110)", 30, 110),
+    ("play(12)", 0, 12),
+    ("play(0) pause(75)", 75, 75),
+    ("play(0) pause(75) resume(64)", 75, 75),
+    ("play(20) pause(90) resume(55) pause(130)", 145, 130),
+    ("play(0) pause(25) resume(140) pause(155) resume(400) ended(420)", 60, 420),
 ]
 NAMES = {"play": "video_play", "pause": "video_pause", "resume": "video_resume", "ended": "video_ended"}
 
