@@ -57,6 +57,11 @@ def utc_window_start(ts, seconds: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / step) * step)
 
 
+def days_before(ts, days: float) -> Column:
+    """The instant ``days`` times 24 hours before ``ts``; day intervals would follow clock changes of the session's zone."""
+    return F.timestamp_micros(F.unix_micros(_col(ts)) - int(days * SECONDS_PER_DAY * 1_000_000))
+
+
 def utc_hour(ts) -> Column:
     """Hour of day 0..23 in UTC."""
     return (F.floor(F.unix_micros(_col(ts)) / 3_600_000_000) % 24).cast("int")

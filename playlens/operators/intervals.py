@@ -54,29 +54,6 @@ def measure_pieces(pieces: DataFrame, keys, out: str) -> DataFrame:
     return pieces.select(*keys, fresh.alias("_fresh")).groupBy(*keys).agg(exact_sum("_fresh").alias(out))
 
 
-def pair_coverage(annotated: DataFrame, coverage: str = "exact") -> DataFrame:
-    """``totalUniqueSecondsWatched`` per (userId, videoId) with at least one valid segment.
-
-    ``coverage`` is ``exact`` (union of the real intervals), ``discrete``
-    (whole seconds ``floor(start) .. floor(end) - 1``) or ``none`` (no rows;
-    the roll-up then holds null).
-    """
-    segments = annotated.filter("isValidSegment").select(*PAIR_KEYS, F.col("prevTime").alias("s"), F.col("currentTime").alias("e"))
-    if coverage == "none":
-        return segments.limit(0).select(*PAIR_KEYS, F.lit(None).cast("double").alias("totalUniqueSecondsWatched"))
-    if coverage == "discrete":
-        segments = segments.select(*PAIR_KEYS, F.floor("s").cast("double").alias("s"), F.floor("e").cast("double").alias("e"))
-        covered = union_length(segments, PAIR_KEYS, "s", "e", "totalUniqueSecondsWatched")
-        # a pair whose segments all lie inside single seconds still has a row, with 0
-        present = segments.select(*PAIR_KEYS).distinct()
-        return present.join(covered, PAIR_KEYS, "left").select(
-            *PAIR_KEYS, F.coalesce("totalUniqueSecondsWatched", F.lit(0.0)).alias("totalUniqueSecondsWatched")
-        )
-    if coverage != "exact":
-        raise ValueError(f"unknown coverage mode: {coverage}")
-    return union_length(segments, PAIR_KEYS, "s", "e", "totalUniqueSecondsWatched")
-
-
 def unique_seconds_per_session(segments: DataFrame) -> DataFrame:
     """Distinct media seconds each session covered, rewatched stretches counted once."""
     return union_length(segments, SESSION_KEYS)

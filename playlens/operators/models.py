@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.functions.timeutil import utc_date, utc_hour
+from playlens.functions.timeutil import days_before, utc_date, utc_hour
 
 
 def _fit_predict(train: DataFrame, score: DataFrame, features: list[str], label: str, out: str) -> DataFrame:
@@ -74,9 +74,8 @@ def session_history_features(sessions: DataFrame, catalog_current: DataFrame | N
             (F.col("_ow") + F.col("_rw")).alias("userPriorWatch"),
         )
     )
-    daily = sessions.groupBy("videoId", utc_date("sessionStart").alias("_day")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("completed").alias("_c")
-    )
+    # a session counts on the day it ended: one that crosses midnight was not over the evening before
+    daily = events.groupBy("videoId", "_d").agg(F.sum("_ended").alias("_n"), F.sum("_done").alias("_c")).withColumnRenamed("_d", "_day")
     dw = Window.partitionBy("videoId").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     video_hist = daily.select(
         "videoId", "_day",
@@ -127,7 +126,7 @@ def predict_completion(sessions: DataFrame, catalog_current: DataFrame | None =
     feats = session_history_features(sessions, catalog_current)
     features = COMPLETION_FEATURES + (["videoDurationFeature", "isLivestreamFeature"] if catalog_current is not None else [])
     feats = feats.fillna(0, subset=[c for c in features])
-    cut = F.lit(cutoff).cast("timestamp") if cutoff is not None else sessions.agg(F.max("sessionStart") - F.expr("INTERVAL 14 DAYS")).scalar()
+    cut = F.lit(cutoff).cast("timestamp") if cutoff is not None else sessions.agg(days_before(F.max("sessionStart"), 14)).scalar()
     train = feats.filter(F.col("sessionStart") < cut)
     score = feats.filter(F.col("sessionStart") >= cut)
     return _fit_predict(train, score, features, "completed", "probability_").select(
@@ -135,17 +134,14 @@ def predict_completion(sessions: DataFrame, catalog_current: DataFrame | None =
     )
 
 
-CHURN_FEATURES = ["daysSinceLast", "activeDays", "events", "videos", "sessions", "completions", "tenureDays"]
-
-
-def churn_features(events: DataFrame, cutoff, horizon_days=30) -> DataFrame:
+def churn_features(events: DataFrame, cutoff, horizon_days: int = 30) -> DataFrame:
     """Per viewer active before ``cutoff``: recency, frequency, breadth, completions and tenure, and the label.
 
     ``label`` is 1 when the viewer has no event in the ``horizon_days`` days
-    from ``cutoff``. ``cutoff`` and ``horizon_days`` may be literals or columns.
+    from ``cutoff``, a literal or a column.
     """
     cut = cutoff if isinstance(cutoff, Column) else F.lit(cutoff).cast("timestamp")
-    horizon = cut + F.make_dt_interval(days=horizon_days if isinstance(horizon_days, Column) else F.lit(horizon_days))
+    horizon = days_before(cut, -horizon_days)
     before = F.col("timestamp") < cut
     return (
         events.groupBy("userId")
@@ -182,23 +178,20 @@ def seconds_to_days(later, earlier):
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 86_400_000_000.0
 
 
-def predict_churn(events: DataFrame, cutoff=None, horizon_days: int = 30) -> DataFrame:
+def predict_churn(events: DataFrame, cutoff=None, horizon_days: int = 30, training_days: int = 14) -> DataFrame:
     """Probability that each viewer active before ``cutoff`` has no event in the ``horizon_days`` after it.
 
-    Default cutoff: ``horizon_days`` before the last event. The model is
-    trained on the same features at an earlier cut-off ``cutoff - h`` whose
-    labels (no event in the ``h`` days after it) are known by ``cutoff``;
-    ``h`` is ``horizon_days`` when at least that much history precedes the
-    training cut-off, else half the history before ``cutoff``. Training
-    therefore uses only events before ``cutoff``.
+    Default cutoff: ``horizon_days`` before the last event. The model is trained
+    on the same features ``training_days`` before ``cutoff``, where the label (no
+    event in those days) is already known, so it sees only events before
+    ``cutoff``. It learns the order of viewers by risk; with a shorter training
+    horizon than the predicted one, probabilities come out somewhat high.
     """
-    bounds = events.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
-    first = bounds.select("lo").scalar()
-    cut = F.lit(cutoff).cast("timestamp") if cutoff is not None else bounds.select(F.col("hi") - F.make_dt_interval(days=F.lit(horizon_days))).scalar()
-    history_days = seconds_to_days(cut, first)
-    train_days = F.least(F.lit(float(horizon_days)), F.greatest(history_days / 2, F.lit(1.0)))
-    train_cut = F.timestamp_micros((F.unix_micros(cut) - train_days * 86_400_000_000).cast("long"))
-    train = churn_features(events, train_cut, F.floor(train_days).cast("int"))
+    if cutoff is None:
+        cut = events.agg(days_before(F.max("timestamp"), horizon_days)).scalar()
+    else:
+        cut = F.lit(cutoff).cast("timestamp")
+    train = churn_features(events, days_before(cut, training_days), training_days)
     score = churn_features(events, cut, horizon_days)
     return _fit_predict(train, score, CHURN_FEATURES, "label", "probability_").select(
         "userId", F.col("probability_").alias("churnProbability")

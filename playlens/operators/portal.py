@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.functions.timeutil import date_start, seconds_between, utc_date, utc_hour, utc_iso_weekday, utc_trunc, utc_window_start
+from playlens.functions.timeutil import date_start, days_before, seconds_between, utc_date, utc_hour, utc_iso_weekday, utc_trunc, utc_window_start
 from playlens.schemas import PORTAL_EVENT
 
 PORTAL_COLUMNS = [f.name for f in PORTAL_EVENT.fields]
@@ -38,18 +38,17 @@ def rejection_reason() -> Column:
     return expr
 
 
-def _deduplicated_valid(raw: DataFrame) -> DataFrame:
-    """Valid rows, repeated deliveries collapsed to the earliest ``received_at``, with the number of
-    distinct valid events sharing each ``event_id`` in ``_versions``.
+def _by_event_id(raw: DataFrame) -> DataFrame:
+    """Per ``event_id`` of valid rows: one event, and how many different ones carry that id in ``_versions``.
 
-    Repeated deliveries are collapsed by a partially aggregated group-by over
-    all columns, so a row delivered many times shrinks before it is shuffled;
-    only the distinct versions are then gathered by ``event_id``.
+    Repeated deliveries first collapse to the earliest ``received_at``. Both
+    group-bys aggregate before they shuffle, so neither a row delivered many
+    times nor a client that sends one constant id fills a task.
     """
     body = [c for c in PORTAL_COLUMNS if c != "received_at"]
     valid = raw.filter(rejection_reason().isNull())
     events = valid.groupBy(*body).agg(F.min("received_at").alias("received_at"))
-    return events.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("event_id")))
+    return events.groupBy("event_id").agg(F.count(F.lit(1)).alias("_versions"), F.first(F.struct(*PORTAL_COLUMNS)).alias("_event"))
 
 
 def clean_portal_events(raw: DataFrame) -> DataFrame:
@@ -58,16 +57,17 @@ def clean_portal_events(raw: DataFrame) -> DataFrame:
     An ``event_id`` carried by two or more different valid events is a
     conflict, and all of them are rejected.
     """
-    return _deduplicated_valid(raw).filter(F.col("_versions") == 1).select(*PORTAL_COLUMNS)
+    return _by_event_id(raw).filter(F.col("_versions") == 1).select("_event.*")
 
 
 def quarantined_portal_events(raw: DataFrame) -> DataFrame:
-    """Rejected rows with their reason: a failed field or enum rule, or an event id conflict."""
-    invalid = raw.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
+    """Rejected rows as delivered, repeats included, with their reason: a failed field or enum rule, or an event id conflict."""
+    judged = raw.withColumn("reason", rejection_reason())
+    invalid = judged.filter(F.col("reason").isNotNull())
+    ambiguous = _by_event_id(raw).filter(F.col("_versions") > 1).select("event_id")
     conflicts = (
-        _deduplicated_valid(raw)
-        .filter(F.col("_versions") > 1)
-        .drop("_versions")
+        judged.filter(F.col("reason").isNull())
+        .join(ambiguous, "event_id", "left_semi")
         .withColumn("reason", F.lit("conflicting_event_id"))
     )
     return invalid.select(*PORTAL_COLUMNS, "reason").unionByName(conflicts.select(*PORTAL_COLUMNS, "reason"))
@@ -318,11 +318,11 @@ def resource_top_bottom(events: DataFrame, catalog: DataFrame, k: int = 10) -> D
 def content_lifecycle(events: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
     """Label each resource new, stable or declining at ``as_of`` from its first appearance and recent use."""
     t = F.lit(as_of).cast("timestamp")
-    d28 = F.expr("INTERVAL 28 DAYS")
+    t28, t56 = days_before(t, 28), days_before(t, 56)
     per_res = events.groupBy("resource_id").agg(
         F.min("timestamp").alias("_firstEvent"),
-        F.count_if((F.col("timestamp") >= t - d28) & (F.col("timestamp") < t)).alias("recentEvents"),
-        F.count_if((F.col("timestamp") >= t - d28 - d28) & (F.col("timestamp") < t - d28)).alias("previousEvents"),
+        F.count_if((F.col("timestamp") >= t28) & (F.col("timestamp") < t)).alias("recentEvents"),
+        F.count_if((F.col("timestamp") >= t56) & (F.col("timestamp") < t28)).alias("previousEvents"),
     )
     created = catalog.filter(F.col("resource_id").isNotNull()).groupBy("resource_id").agg(F.min("created_at").alias("_created"))
     joined = created.join(per_res, "resource_id", "full_outer")
@@ -334,7 +334,7 @@ def content_lifecycle(events: DataFrame, catalog: DataFrame, as_of) -> DataFrame
         F.coalesce("previousEvents", F.lit(0)).alias("previousEvents"),
     )
     stage = (
-        F.when(F.col("firstSeen") >= t - d28, "new")
+        F.when(F.col("firstSeen") >= t28, "new")
         .when(F.col("recentEvents") < 0.8 * F.col("previousEvents"), "declining")
         .otherwise("stable")
     )
@@ -413,8 +413,8 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int =
 
 _PREVIOUS = {
     "hour": lambda c: c - F.expr("INTERVAL 1 HOUR"),
-    "day": lambda c: c - F.expr("INTERVAL 1 DAY"),
-    "week": lambda c: c - F.expr("INTERVAL 7 DAYS"),
+    "day": lambda c: days_before(c, 1),
+    "week": lambda c: days_before(c, 7),
     "month": lambda c: date_start(F.add_months(utc_date(c), -1)),
 }
 
@@ -511,8 +511,8 @@ def lifecycle_tier(as_of, live_days: int = 365, retention_days: int = 730) -> Co
     """'live', 'archived' or 'expired' for an event time under the retention policy."""
     t = F.lit(as_of).cast("timestamp")
     return (
-        F.when(F.col("timestamp") >= t - F.expr(f"INTERVAL {int(live_days)} DAYS"), "live")
-        .when(F.col("timestamp") >= t - F.expr(f"INTERVAL {int(retention_days)} DAYS"), "archived")
+        F.when(F.col("timestamp") >= days_before(t, live_days), "live")
+        .when(F.col("timestamp") >= days_before(t, retention_days), "archived")
         .otherwise("expired")
     )
 

@@ -103,12 +103,6 @@ def validate_invariants(fact: DataFrame) -> DataFrame:
     return _labelled_counts(fact, invariant_checks(), "rule", "violations")
 
 
-def violating_rows(fact: DataFrame, rule: str) -> DataFrame:
-    """The fact rows breaking one named invariant, for investigation."""
-    cond = dict(invariant_checks())[rule]
-    return fact.filter(F.coalesce(cond, F.lit(False)))
-
-
 def quality_gate(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row deciding whether the fact may be published: ok share above target, no hard invariant broken."""
     agg = fact.agg(
@@ -242,7 +236,6 @@ __all__ = [
     "data_freshness",
     "issue_counts",
     "validate_invariants",
-    "violating_rows",
     "quality_gate",
     "reconcile_totals",
     "session_sanity",
@@ -284,4 +277,4 @@ def playback_rejections(beacons: DataFrame) -> DataFrame:
     )
     total = F.sum("rows").over(Window.partitionBy())
     both = accepted.unionByName(rejected.select("outcome", F.col("rows").cast("long")))
-    return both.select("outcome", F.col("rows").cast("long").alias("rows"), (F.col("rows") * 100.0 / total).alias("share"))
+    return both.select("outcome", F.col("rows").cast("long").alias("rows"), F.try_divide(F.col("rows") * 100.0, total).alias("share"))

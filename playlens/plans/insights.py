@@ -10,11 +10,11 @@ from playlens.plans.defaults import most_frequent
 from playlens.plans.engagement import (
     annotated_events,
     session_metrics,
-    user_video_engagement,
     valid_playback_events,
     video_catalog_current,
     watch_segments,
 )
+from playlens.plans.refresh import read_fact
 from playlens.sources import read_table
 
 
@@ -34,26 +34,26 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.cohort_retention(valid_playback_events(spark, data_dir))
 
 
-def ab_test(spark: SparkSession, data_dir: str, experiment_id: str | None = None, control: str = "control") -> DataFrame:
+def ab_test(spark: SparkSession, data_dir: str, experiment_id: str | None = None, control: str = "control", store: str | None = None) -> DataFrame:
     """Variant comparison for one experiment; by default the experiment with the most assigned viewers."""
     assignments = read_table(spark, data_dir, "experiment_assignments")
     if experiment_id is None:
         chosen = assignments.join(most_frequent(assignments, "experimentId", "userId"), "experimentId", "left_semi")
     else:
         chosen = assignments.filter(F.col("experimentId") == F.lit(experiment_id))
-    return insights.ab_test(user_video_engagement(spark, data_dir), chosen, control)
+    return insights.ab_test(read_fact(spark, data_dir, store), chosen, control)
 
 
 def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.metric_anomalies(session_metrics(spark, data_dir))
 
 
-def tag_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.tag_videos(reports.content_performance(user_video_engagement(spark, data_dir)))
+def tag_videos(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return insights.tag_videos(reports.content_performance(read_fact(spark, data_dir, store)))
 
 
-def livestream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.livestream_metrics(user_video_engagement(spark, data_dir), video_catalog_current(spark, data_dir))
+def livestream_metrics(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return insights.livestream_metrics(read_fact(spark, data_dir, store), video_catalog_current(spark, data_dir))
 
 
 def predict_completion(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:

@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.functions.timeutil import utc_date
-from playlens.operators import portal, privacy
+from playlens.operators import portal, privacy, searches
 from playlens.operators.playback import valid_event_condition
 from playlens.plans.defaults import DEFAULT_AS_OF
+from playlens.plans.refresh import scratch_store
 from playlens.schemas import PORTAL_EVENT
 from playlens.sources import read_table
 
-# Salt used by the pseudonymisation job when the caller gives none.
-DEFAULT_SALT = "playlens-default-salt"
-
 
 def read_portal_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "portal_events")
@@ -156,7 +154,8 @@ def portal_error_rates(spark: SparkSession, data_dir: str, interval_seconds: int
     return portal.error_rates(portal_event_ingest(spark, data_dir), interval_seconds, threshold)
 
 
-def pseudonymize_portal_events(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
+def pseudonymize_portal_events(spark: SparkSession, data_dir: str, salt: str) -> DataFrame:
+    """Events with hashed session and visitor ids. ``salt`` must stay secret: whoever knows it can find ids by trying them."""
     return privacy.pseudonymize_ids(portal_event_ingest(spark, data_dir), salt)
 
 
@@ -264,9 +263,14 @@ def bulk_export_selection(spark: SparkSession, data_dir: str, start=None, end=No
     return events
 
 
-def bulk_export(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    """The rows an export of ``[start, end)`` contains (all dates when both are None)."""
-    return bulk_export_selection(spark, data_dir, start, end).select(*EXPORT_COLUMNS)
+def bulk_export(spark: SparkSession, data_dir: str, start=None, end=None, fmt: str = "json", target: str | None = None) -> DataFrame:
+    """Write the events of ``[start, end)`` (all when both are None) to the folder ``target`` and return them as read back.
+
+    Without a ``target``, a new folder under the checkpoint folder is used.
+    """
+    target = target or scratch_store(spark, "portal-export")
+    write_export(bulk_export_selection(spark, data_dir, start, end), target, fmt)
+    return read_export(spark, target, fmt).select(*EXPORT_COLUMNS)
 
 
 def write_export(events: DataFrame, target: str, fmt: str = "json") -> None:
@@ -286,6 +290,8 @@ def write_export(events: DataFrame, target: str, fmt: str = "json") -> None:
             .option("quoteAll", "true")
             .option("nullValue", "\\N")
             .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .csv(target)
         )
     elif fmt == "xml":
@@ -307,8 +313,20 @@ def read_export(spark: SparkSession, source: str, fmt: str = "json", schema=PORT
             .option("multiLine", "true")
             .option("nullValue", "\\N")
             .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .csv(source)
         )
     if fmt == "xml":
-        return reader.option("rowTag", "event").option("nullValue", "\\N").xml(source)
+        return reader.option("rowTag", "event").option("nullValue", "\\N").option("ignoreSurroundingSpaces", "false").xml(source)
     raise ValueError(f"unknown format: {fmt}")
+
+
+def portal_search_terms(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """What people search for most, and how often each term finds nothing."""
+    return searches.search_terms(read_table(spark, data_dir, "portal_searches"), n)
+
+
+def portal_privacy_audit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Privacy rules over the stored events and searches, with the rows that break them."""
+    return searches.privacy_audit(portal_event_ingest(spark, data_dir), read_table(spark, data_dir, "portal_searches"), as_of)

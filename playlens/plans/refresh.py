@@ -6,7 +6,8 @@ The fact lives in a *store*: a folder of immutable snapshots
 record per finished snapshot. A snapshot becomes visible only when its
 commit record is written, after the snapshot's files are complete, so a
 stopped job never leaves a partial snapshot visible and a refresh never
-overwrites the snapshot it reads. Both are written by Spark, so the store
+overwrites the snapshot it reads. Each record holds the quality gate's verdict:
+refreshes go on from the latest snapshot, reports read the latest that passed. Both are written by Spark, so the store
 works on any shared filesystem the cluster can reach.
 """
 
@@ -25,7 +26,7 @@ from playlens.operators import engagement as eng
 from playlens.operators import quality
 from playlens.operators.playback import PAIR_KEYS, valid_event_condition
 from playlens.plans.defaults import DEFAULT_PROCESSED_AT
-from playlens.plans.engagement import bi_view_clean_rows, read_beacons, read_catalog
+from playlens.plans.engagement import bi_view_clean_rows, read_beacons, read_catalog, user_video_engagement
 from playlens.rules import DEFAULT_RULES, Rules
 from playlens.schemas import ENGAGEMENT_FACT_COLUMNS
 from playlens.session import checkpoint_root
@@ -39,6 +40,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("receivedUpTo", T.TimestampType()),
         T.StructField("processedAt", T.TimestampType()),
         T.StructField("note", T.StringType()),
+        T.StructField("passed", T.BooleanType()),
     ]
 )
 
@@ -49,6 +51,7 @@ class Commit:
     snapshot: str
     received_up_to: datetime | None
     note: str = ""
+    passed: bool = False
 
 
 class FactStore:
@@ -68,7 +71,7 @@ class FactStore:
             rows = (
                 self.spark.read.schema(COMMIT_SCHEMA)
                 .parquet(self.commits_path)
-                .select("seq", "snapshot", F.unix_micros("receivedUpTo").alias("receivedUpTo"), "note")
+                .select("seq", "snapshot", F.unix_micros("receivedUpTo").alias("receivedUpTo"), "note", "passed")
                 .orderBy("seq")
                 .collect()
             )
@@ -76,12 +79,16 @@ class FactStore:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        return [Commit(r.seq, r.snapshot, _from_micros(r.receivedUpTo), r.note) for r in rows]
+        return [Commit(r.seq, r.snapshot, _from_micros(r.receivedUpTo), r.note, bool(r.passed)) for r in rows]
 
     def latest(self) -> Commit | None:
         log = self.commits()
         return log[-1] if log else None
 
+    def published(self) -> Commit | None:
+        """The latest snapshot that passed the quality gate."""
+        return next((c for c in reversed(self.commits()) if c.passed), None)
+
     def read(self, commit: Commit | None = None) -> DataFrame | None:
         """The fact of ``commit`` (default: the latest), or None for an empty store."""
         commit = commit or self.latest()
@@ -97,22 +104,34 @@ class FactStore:
         (
             fact.select(*ENGAGEMENT_FACT_COLUMNS)
             .withColumn("firstWatchDay", utc_date("firstWatchDate"))
-            .sortWithinPartitions("firstWatchDay")
+            .hint("rebalance", F.col("firstWatchDay"))
             .write.mode("overwrite")
             .partitionBy("firstWatchDay")
             .parquet(path)
         )
         return path
 
-    def commit(self, snapshot: str, received_up_to=None, processed_at=None, note: str = "") -> Commit:
-        """Make ``snapshot`` the current fact by appending its commit record."""
+    def commit(self, snapshot: str, received_up_to=None, processed_at=None, note: str = "", rules: Rules = DEFAULT_RULES) -> Commit:
+        """Make ``snapshot`` the current fact by appending its commit record, with the quality gate's verdict on it."""
+        passed = quality.quality_gate(self.spark.read.parquet(snapshot), rules).first()["passed"]
         latest = self.latest()
         seq = 0 if latest is None else latest.seq + 1
         record = self.spark.createDataFrame(
-            [(seq, snapshot, _ts(received_up_to), _ts(processed_at), note)], COMMIT_SCHEMA
+            [(seq, snapshot, _ts(received_up_to), _ts(processed_at), note, passed)], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
-        return Commit(seq, snapshot, _ts(received_up_to), note)
+        return Commit(seq, snapshot, _ts(received_up_to), note, passed)
+
+
+def read_fact(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The fact that reports read: the published one in the folder ``store``, or one built from the tables in ``data_dir``."""
+    if store is None:
+        return user_video_engagement(spark, data_dir)
+    facts = FactStore(spark, store)
+    published = facts.published()
+    if published is None:
+        raise ValueError(f"no published fact in {store}")
+    return facts.read(published)
 
 
 def _from_micros(micros):
@@ -139,7 +158,7 @@ def write_fact(fact: DataFrame, target: str, mode: str = "overwrite") -> None:
         raise ValueError("mode must be 'overwrite' or 'append'")
     (
         fact.withColumn("firstWatchDay", utc_date("firstWatchDate"))
-        .sortWithinPartitions("firstWatchDay")
+        .hint("rebalance", F.col("firstWatchDay"))
         .write.mode(mode)
         .partitionBy("firstWatchDay")
         .parquet(target)
@@ -175,7 +194,7 @@ def run_engagement_job(
     gate = quality.quality_gate(written, rules).first().asDict()
     if not gate["passed"]:
         return gate, None
-    store.commit(snapshot, processed_at=processed_at, note="full build")
+    store.commit(snapshot, processed_at=processed_at, note="full build", rules=rules)
     if publish:
         publish_views(written)
     return gate, snapshot
@@ -238,7 +257,7 @@ def incremental_refresh(
     received_from = min(_ts(received_from), applied)
     fact = refreshed_fact(spark, data_dir, store.read(latest), received_from, received_to, processed_at, rules)
     snapshot = store.write_snapshot(fact)
-    return store.commit(snapshot, received_up_to=received_to, processed_at=processed_at, note=f"refresh from {received_from}")
+    return store.commit(snapshot, received_up_to=received_to, processed_at=processed_at, note=f"refresh from {received_from}", rules=rules)
 
 
 def month_ranges(begin, end) -> list[tuple[datetime, datetime]]:

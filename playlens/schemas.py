@@ -110,6 +110,18 @@ PORTAL_RESOURCES = T.StructType(
     ]
 )
 
+PORTAL_SEARCHES = T.StructType(
+    [
+        T.StructField("search_id", T.StringType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("session_id", T.StringType()),
+        T.StructField("visitor_id", T.StringType()),
+        T.StructField("search_query", T.StringType()),
+        T.StructField("result_count", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
 # Column order of the stored engagement fact (one row per user and video).
 ENGAGEMENT_FACT_COLUMNS = (
     "userId",
@@ -148,4 +160,5 @@ TABLE_SCHEMAS = {
     "experiment_assignments": EXPERIMENT_ASSIGNMENTS,
     "portal_events": PORTAL_EVENT,
     "portal_resources": PORTAL_RESOURCES,
+    "portal_searches": PORTAL_SEARCHES,
 }

@@ -58,6 +58,11 @@ def read_table(
     return conform_schema(raw, schema, mapping)
 
 
+def read_catalog_table(spark: SparkSession, database: str, table: str, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Read ``table`` from the catalog database ``database`` with its declared schema."""
+    return conform_schema(spark.table(f"{database}.{table}"), TABLE_SCHEMAS[table], mapping)
+
+
 def scan_time_range(
     df: DataFrame, start=None, end=None, column: str = "timestamp"
 ) -> DataFrame:

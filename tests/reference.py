@@ -16,7 +16,7 @@ TABLES = [
     "viewer_sessions",
     "experiment_assignments",
     "portal_events",
-    "portal_resources",
+    "portal_resources", "portal_searches",
 ]
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from playlens.operators.models import churn_features
+from playlens.operators.models import churn_features, session_history_features
 from playlens.plans import engagement, insights, portal
 
 
@@ -90,3 +90,16 @@ def test_viewer_history_equals_whole_timeline_sums(spark, data_root):
         .drop("k")
     )
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_video_history_leaves_out_sessions_not_yet_over(spark):
+    # made-up sessions: the first crosses midnight and ends after the second has started
+    rows = [
+        ("a", "v", "s1", "2026-03-01 23:00:00", "2026-03-02 09:00:00", 1, 60.0),
+        ("b", "v", "s2", "2026-03-02 08:00:00", "2026-03-02 08:10:00", 0, 60.0),
+        ("c", "v", "s3", "2026-03-03 08:00:00", "2026-03-03 08:10:00", 0, 60.0),
+    ]
+    names = ["userId", "videoId", "sessionId", "sessionStart", "sessionEnd", "completed", "watchTime"]
+    sessions = spark.createDataFrame(rows, names).withColumns({c: F.col(c).cast("timestamp") for c in ("sessionStart", "sessionEnd")})
+    seen = {r.sessionId: (r.videoPriorSessions, r.videoPriorCompletions) for r in session_history_features(sessions).collect()}
+    assert seen == {"s1": (0, 0), "s2": (0, 0), "s3": (2, 1)}

@@ -109,6 +109,7 @@ def test_export_round_trip(spark, scratch_dir, fmt):
         _event("x1", search_query='say "hi", then\nleave', resource_name="Zürich – 東京"),
         _event("x2", search_query=None, resource_name="", timestamp=T0 + dt.timedelta(microseconds=123456)),
         _event("x3", file_size=12345678901, event_type="download"),
+        _event("x4", search_query="  outer blanks\t", resource_name=" ", error_message="a\r\nb <c> & \\d"),
     ]
     df = spark.createDataFrame(rows, PORTAL_EVENT)
     target = os.path.join(scratch_dir, f"export_{fmt}")
@@ -132,3 +133,30 @@ def test_sessionize_splits_on_gaps_over_the_limit(spark):
     rows = [_event(f"g{i}", timestamp=t) for i, t in enumerate(times)]
     visits = sorted((r.visitSeq, r.events) for r in portal.sessionize(spark.createDataFrame(rows, PORTAL_EVENT), bucket_seconds=600).collect())
     assert visits == [(1, 3), (2, 1)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("fmt", ["json", "csv", "xml"])
+def test_exported_tables_come_back_equal(spark, data_root, scratch_dir, scale, fmt):
+    data_dir = os.path.join(data_root, scale)
+    target = os.path.join(scratch_dir, fmt)
+    jobs.bulk_export(spark, data_dir, fmt=fmt, target=target)
+    events = jobs.portal_event_ingest(spark, data_dir)
+    back = jobs.read_export(spark, target, fmt).select(*events.columns)
+    assert back.count() == events.count() > 0
+    assert back.exceptAll(events).count() == 0
+
+
+def test_retention_days_ignore_clock_changes(spark):
+    # made-up events around a limit of 28 days that spans a change to summer time in New York
+    as_of = dt.datetime(2026, 3, 20, 12, tzinfo=dt.timezone.utc)
+    limit = as_of - dt.timedelta(days=28)
+    rows = [_event("in", timestamp=limit), _event("out", timestamp=limit - dt.timedelta(seconds=1))]
+    events = spark.createDataFrame(rows, PORTAL_EVENT)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        tiers = {r.event_id: r.tier for r in events.select("event_id", portal.lifecycle_tier(as_of, 28).alias("tier")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tiers == {"in": "live", "out": "archived"}
