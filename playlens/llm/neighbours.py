@@ -80,10 +80,18 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIVOTS
         return data.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     order = np.array([r["cell"] for r in summary])
     radius = np.array([r["radius"] for r in summary]) * (1 + 1e-9) + 1e-6
-    groups = max(1, -(-queries.count() // QUERIES_PER_GROUP))
+    asking = np.zeros(len(centres), np.int64)
+    for r in queries.mapInPandas(assign, cells.schema).groupBy("cell").count().collect():
+        asking[r["cell"]] = r["count"]
+    before = np.cumsum(asking) - asking
 
     def visits(batches):
-        """Each query with the cells that may hold one of its k best."""
+        """Each query with the cells that may hold one of its k best.
+
+        Queries line up by pivot, in hashed order within one, and every
+        QUERIES_PER_GROUP places make a group. So near ones stay together, and a
+        pivot with many is split.
+        """
         for rows in batches:
             q = _matrix(rows["embedding"], width)
             scores = _scores(q, known).astype(np.float64)
@@ -92,10 +100,10 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIVOTS
             best = q @ centres[order].T + np.linalg.norm(q, axis=1)[:, None] * radius
             near = _nearest(q, centres)
             row, at = np.nonzero(best * (1 + 1e-12 * np.sign(best)) + 1 >= floor[:, None])
-            group = near * groups // len(centres) if groups <= len(centres) else near + len(centres) * (rows["vec_id"].to_numpy() % -(-groups // len(centres)))
+            group = (before[near] + rows["hash"].to_numpy() % np.maximum(asking[near], 1)) // QUERIES_PER_GROUP
             yield pd.DataFrame({"query_id": rows["vec_id"].to_numpy()[row], "query": rows["embedding"].to_numpy()[row], "group": group[row], "cell": order[at]})
 
-    asked = queries.mapInPandas(visits, "query_id long, query array<double>, group int, cell int")
+    asked = queries.withColumn("hash", F.xxhash64("vec_id")).mapInPandas(visits, "query_id long, query array<double>, group int, cell int")
     slices = {int(r["cell"]): -(-r["n"] // ROWS_PER_SLICE) for r in summary}
     parts = F.create_map(*[F.lit(x) for pair in slices.items() for x in pair])
     asked = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), parts[F.col("cell")] - 1)))

@@ -241,6 +241,21 @@ def test_top_k_matches_brute_force(spark):
     assert neighbours.top_k(data.where("vec_id < 4"), data.where("vec_id = 0")).count() == 3
 
 
+def test_queries_of_one_pivot_are_split(spark, monkeypatch):
+    scores = neighbours._scores
+
+    def bounded(a, b):
+        assert len(b) <= 16 or len(a) <= 100, f"{len(a)} queries in one task"
+        return scores(a, b)
+
+    monkeypatch.setattr(neighbours, "SAMPLE", 16)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_GROUP", 50)
+    monkeypatch.setattr(neighbours, "_scores", bounded)
+    copies = spark.range(0, 100_000, 100).select(F.col("id").alias("vec_id"), F.expr("array(1D, 2D)").alias("embedding"))
+    got = neighbours.top_k(copies, copies, k=2).groupBy("query_id").agg(F.sort_array(F.collect_list("vec_id")).alias("best")).collect()
+    assert {r["query_id"]: r["best"] for r in got} == {i: [j for j in (0, 100, 200) if j != i][:2] for i in range(0, 100_000, 100)}
+
+
 def test_snapshots_collapse(spark):
     first = [("user", "hi"), ("bot", "hello"), ("user", None), ("bot", "bye")]
     logged = {1: first[:1], 2: first[:2], 3: first, 4: first, 5: [("user", "hi"), ("bot", "other")], 6: [("user", "hi"), ("bot", None)]}
