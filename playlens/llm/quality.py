@@ -20,7 +20,6 @@ WINDOW_WORDS = 8
 FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 BUCKETS = 4096
-TRUSTED_DOCUMENTS = 20_000
 THRESHOLD = -0.3
 
 
@@ -77,10 +76,10 @@ def likelihood_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Log ratio of each bucket's share in ``trusted`` (doc_id) to its share in all of ``docs``.
 
     Both counts start at 1, so an n-gram without trusted examples counts
-    against a text, and no ratio is infinite. ``trusted`` must be small enough to
-    broadcast. The result has one number for each bucket, whatever the corpus.
+    against a text, and no ratio is infinite. The result has one number for each
+    bucket, whatever the corpus.
     """
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted.select("doc_id").distinct().withColumn("good", F.lit(1))), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(trusted.select("doc_id").distinct().withColumn("good", F.lit(1)), "doc_id", "left")
     counts = (
         marked.select("good", F.explode(_ngrams(F.col("text"))).alias("bucket"))
         .groupBy("bucket")
@@ -140,9 +139,9 @@ def quality_verdicts(docs: DataFrame, weights: list[float], threshold: float = T
     )
 
 
-def trusted_documents(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Documents labelled as good: at most ``most``, chosen by a hash of their id, so the set can be broadcast."""
-    return labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """All documents labelled as good."""
+    return labels.where("quality = 1").select("doc_id").distinct()
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

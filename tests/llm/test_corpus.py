@@ -154,6 +154,11 @@ def test_quality_prefers_trusted_style(spark):
     assert {r["doc_id"] for r in kept} == set(range(30))
 
 
+def test_every_good_label_counts(spark):
+    labels = spark.range(30_000).selectExpr("id AS doc_id", "int(id < 25000) AS quality")
+    assert quality.trusted_documents(labels).count() == 25_000
+
+
 def test_targets_fill_up_and_reshare(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 0)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
