@@ -1,10 +1,12 @@
 """Quality rules: fixed limits on repetition and length, then a likelihood ratio against trusted text.
 
 The ratio compares two multinomials over hashed n-grams: one of documents
-labelled as good, one of the whole corpus. A word enters an n-gram by its shape
-(``Xx,`` for ``Then,``), so the score speaks of how a text is written and not of
-its topic or language. Dividing by the number of n-grams makes short and long
-texts comparable, and every document is judged by the same threshold.
+labelled as good, one of the whole corpus. It is taken twice: over
+pairs of word shapes (``Xx,`` for ``Then,``), which speak of how a text is
+written, and over single words and pairs of words, which speak of what it says.
+A text is as good as the worse of the two. Dividing by the number of n-grams
+makes short and long texts comparable, and every document is judged by the same
+threshold.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from playlens.llm.columns import SPACE, bind
 WINDOW_WORDS = 8
 FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-BUCKETS = 4096
+BUCKETS = 8192
+WORD_PRIOR = 10
 THRESHOLD = -0.3
 
 
@@ -66,51 +69,72 @@ def _repeated_lines(text: Column) -> Column:
     return bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
-def _ngrams(text: Column) -> Column:
-    """Hash buckets of a text's pairs of neighbouring word shapes."""
+def _buckets(hashes: Column, part: int) -> Column:
+    """Hashes as buckets of one half of the table: 0 for shapes, 1 for words."""
+    half = BUCKETS // 2
+    return F.transform(hashes, lambda h: (F.pmod(h, F.lit(half)) + part * half).cast("int"))
+
+
+def _shape_ngrams(text: Column) -> Column:
+    """Buckets of a text's pairs of neighbouring word shapes."""
     shapes = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, r"\p{Ll}+", "x"), r"\p{Lu}+", "X"), r"\p{N}+", "0")
-    return F.transform(_run_hashes(_words(shapes), 2), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+    return _buckets(_run_hashes(_words(shapes), 2), 0)
+
+
+def _word_ngrams(text: Column) -> Column:
+    """Buckets of a text's words and pairs of neighbouring words."""
+    return bind(_words(text), lambda w: _buckets(F.concat(F.transform(w, lambda x: F.xxhash64(x)), _run_hashes(w, 2)), 1))
 
 
 def likelihood_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """Log ratio of each bucket's share in ``trusted`` (doc_id) to its share in all of ``docs``.
+    """Log ratio of each bucket's share in ``trusted`` (doc_id) to its share in all of ``docs``, shapes and words apart.
 
-    Both counts start at 1, so an n-gram without trusted examples counts
-    against a text, and no ratio is infinite. The result has one number for each
-    bucket, whatever the corpus.
+    Both counts of shapes start at 1, so one without trusted examples counts
+    against a text, and no ratio is infinite. Words are far more varied, and a rare
+    one may be missing from good text by chance: each starts with WORD_PRIOR
+    sightings in the usual proportion. The result has one number for each bucket,
+    whatever the corpus.
     """
     marked = docs.select("doc_id", "text").join(trusted.select("doc_id").distinct().withColumn("good", F.lit(1)), "doc_id", "left")
     counts = (
-        marked.select("good", F.explode(_ngrams(F.col("text"))).alias("bucket"))
+        marked.select("good", F.explode(F.concat(_shape_ngrams(F.col("text")), _word_ngrams(F.col("text")))).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("n"), F.count("good").alias("good"))
         .collect()
     )
-    everything, good = [1] * BUCKETS, [1] * BUCKETS
+    half = BUCKETS // 2
+    everything, good = [0] * BUCKETS, [0] * BUCKETS
     for row in counts:
         everything[row["bucket"]] += row["n"]
         good[row["bucket"]] += row["good"]
-    base = math.log(sum(everything)) - math.log(sum(good))
-    return [math.log(g) - math.log(n) + base for g, n in zip(good, everything)]
+    base = math.log(sum(everything[:half]) + half) - math.log(sum(good[:half]) + half)
+    shapes = [math.log(g + 1) - math.log(n + 1) + base for g, n in zip(good[:half], everything[:half])]
+    usual = (sum(good[half:]) + 1) / (sum(everything[half:]) + 1)
+    words = [math.log(g / usual + WORD_PRIOR) - math.log(n + WORD_PRIOR) for g, n in zip(good[half:], everything[half:])]
+    return shapes + words
 
 
 def quality_verdicts(docs: DataFrame, weights: list[float], threshold: float = THRESHOLD) -> DataFrame:
     """Figures and verdict for each row of ``docs`` (doc_id, text); other columns are ignored.
 
     ``base_failed`` marks texts of under 20 words, and those with over 30% of
-    their words in a repeated run of 8. ``score`` is the mean log ratio of a
-    text's n-grams (0 without any); a document is kept if it passed and scores
+    their words in a repeated run of 8. ``score`` is the lower of the mean log ratios
+    of a text's shapes and of its words (0 without any); a document is kept if it passed and scores
     ``threshold`` or more. A null text counts as empty and fails. Rows are judged
     one by one, so repeated rows get equal results.
     """
     table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
-    score = bind(
-        _ngrams(text),
-        lambda grams: F.coalesce(
-            F.try_divide(F.aggregate(grams, F.lit(0.0), lambda total, g: total + F.get(table, g)), F.size(grams)), F.lit(0.0)
-        ),
-    )
+
+    def mean(ngrams: Column) -> Column:
+        return bind(
+            ngrams,
+            lambda grams: F.coalesce(
+                F.try_divide(F.aggregate(grams, F.lit(0.0), lambda total, g: total + F.get(table, g)), F.size(grams)), F.lit(0.0)
+            ),
+        )
+
+    score = F.least(mean(_shape_ngrams(text)), mean(_word_ngrams(text)))
     by_words = bind(
         _words(text),
         lambda w: F.struct(

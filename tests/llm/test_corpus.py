@@ -154,6 +154,16 @@ def test_quality_prefers_trusted_style(spark):
     assert {r["doc_id"] for r in kept} == set(range(30))
 
 
+def test_quality_tells_vocabularies_apart(spark):
+    def texts(first, words, seed):
+        rng = np.random.default_rng(seed)
+        return [(first + i, " ".join(rng.choice(words, 1000)).capitalize() + ".") for i in range(40)]
+
+    docs = spark.createDataFrame(texts(0, _words(80, 1), 2) + texts(100, [w + "q" for w in _words(80, 3)], 4), "doc_id long, text string")
+    kept = quality.quality_verdicts(docs, quality.likelihood_weights(docs, docs.where("doc_id < 30"))).where("kept").collect()
+    assert {r["doc_id"] for r in kept} == set(range(40))
+
+
 def test_every_good_label_counts(spark):
     labels = spark.range(30_000).selectExpr("id AS doc_id", "int(id < 25000) AS quality")
     assert quality.trusted_documents(labels).count() == 25_000
