@@ -300,6 +300,17 @@ def test_toxicity_learns_from_labels(spark):
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
 
 
+def test_only_near_copies_with_one_label_count_once():
+    rng = np.random.default_rng(5)
+    shared = rng.integers(0, 1 << 22, 100)
+    apart = [np.concatenate([shared, rng.integers(0, 1 << 22, 200)]) for _ in range(30)]
+    edited = apart[0].copy()
+    edited[150] += 1
+    texts = [*apart, edited, apart[1], apart[2], shared[:0], shared[:0], shared[:1]]
+    toxic = np.array([False] * 31 + [False, True] + [False] * 3)
+    assert np.flatnonzero(~toxicity._one_of_each(texts, toxic)).tolist() == [30, 31, 34]
+
+
 def test_digest_of_kept_words(spark, tmp_path):
     spark.createDataFrame([(1, "a  b\tc"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r["doc_id"]: r["kept_sha256"] for r in substrings.repeated_passage_digest(spark, str(tmp_path)).collect()}
