@@ -300,6 +300,14 @@ def test_toxicity_learns_from_labels(spark):
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
 
 
+def test_toxic_words_of_a_small_language_are_learnt():
+    """12 of 1,500 toxic texts hold a word of their own, and no clean text does."""
+    rng = np.random.default_rng(6)
+    texts = [np.append(rng.integers(100, 1000, 20), 7 if i < 12 else 8 if i < 1500 else 9) for i in range(3000)]
+    model = toxicity.fit_network(texts, np.arange(3000) < 1500)
+    assert {7, 8, 9} <= set(model.buckets.tolist())
+
+
 def test_only_near_copies_with_one_label_count_once():
     rng = np.random.default_rng(5)
     shared = rng.integers(0, 1 << 22, 100)
