@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.llm.exchange import with_corpus_levels
-from playlens.llm.words import Words, split_column
+from playlens.llm.words import join_words, split_column
 
 MIN_WORDS = 35
 
@@ -29,21 +29,6 @@ def parse_factors(repeats: np.ndarray, min_words: int) -> tuple[np.ndarray, np.n
     return repeats[np.concatenate([[0], breaks + 1])], repeats[np.append(breaks, len(repeats) - 1)] + min_words
 
 
-def _join_words(words: Words, kept: np.ndarray) -> pa.Array:
-    """Each document's kept words, joined by one space."""
-    begins, lengths = words.starts[kept], (words.ends - words.starts)[kept]
-    doc = np.searchsorted(words.first, np.flatnonzero(kept), side="right") - 1
-    space = np.zeros(len(doc), np.int64)
-    space[:-1] = doc[1:] == doc[:-1]
-    after = np.cumsum(lengths + space)
-    before = after - lengths - space
-    source = np.arange(after[-1] if len(after) else 0) - np.repeat(before - begins, lengths + space)
-    out = np.append(words.data, np.uint8(32))[source]
-    out[(before + lengths)[space > 0]] = 32
-    offsets = np.append(0, after)[np.searchsorted(doc, np.arange(len(words.first)))]
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out)).cast(pa.string())
-
-
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Documents without the words that lie in a repeated run of ``min_words`` words.
 
@@ -77,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
             np.add.at(cover, end, -1)
             kept = np.cumsum(cover[:-1]) == 0
             total = np.append(0, np.cumsum(~kept))[words.first]
-            texts.append(_join_words(words, kept))
+            texts.append(join_words(words, kept))
             counts.append(np.diff(words.first))
             removed.append(np.diff(total))
             starts.append(begin - words.first[doc[of]])
