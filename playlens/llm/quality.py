@@ -23,6 +23,7 @@ FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 BUCKETS = 8192
 WORD_PRIOR = 10
+MOST_TRUSTED = 100_000
 THRESHOLD = -0.3
 
 
@@ -86,7 +87,7 @@ def _word_ngrams(text: Column) -> Column:
     return bind(_words(text), lambda w: _buckets(F.concat(F.transform(w, lambda x: F.xxhash64(x)), _run_hashes(w, 2)), 1))
 
 
-def likelihood_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
+def likelihood_weights(docs: DataFrame, trusted: DataFrame, most_trusted: int = MOST_TRUSTED) -> list[float]:
     """Log ratio of each bucket's share in ``trusted`` (doc_id) to its share in all of ``docs``, shapes and words apart.
 
     Both counts of shapes start at 1, so one without trusted examples counts
@@ -94,8 +95,13 @@ def likelihood_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     one may be missing from good text by chance: each starts with WORD_PRIOR
     sightings in the usual proportion. The result has one number for each bucket,
     whatever the corpus.
+
+    The corpus side counts every document. The trusted side is fitted on at most
+    ``most_trusted`` documents, picked by a hash of their id: so few ids travel to
+    the texts, and no text has to move.
     """
-    marked = docs.select("doc_id", "text").join(trusted.select("doc_id").distinct().withColumn("good", F.lit(1)), "doc_id", "left")
+    known = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted)
+    marked = docs.select("doc_id", "text").join(F.broadcast(known.withColumn("good", F.lit(1))), "doc_id", "left")
     counts = (
         marked.select("good", F.explode(F.concat(_shape_ngrams(F.col("text")), _word_ngrams(F.col("text")))).alias("bucket"))
         .groupBy("bucket")

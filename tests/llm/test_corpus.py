@@ -169,6 +169,13 @@ def test_every_good_label_counts(spark):
     assert quality.trusted_documents(labels).count() == 25_000
 
 
+def test_trusted_sample_is_bounded_and_repeatable(spark):
+    docs = spark.createDataFrame([(i, f"some words {i}") for i in range(50)], "doc_id long, text string")
+    few = quality.likelihood_weights(docs, docs.where("doc_id < 30"), most_trusted=10)
+    assert few != quality.likelihood_weights(docs, docs.where("doc_id < 30"))
+    assert few == quality.likelihood_weights(docs, docs.where("doc_id < 30"), most_trusted=10)
+
+
 def test_targets_fill_up_and_reshare(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 0)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
