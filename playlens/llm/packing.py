@@ -9,6 +9,7 @@ cheapest one within reach, which a monotone queue yields in constant time.
 from __future__ import annotations
 
 import json
+import re
 from collections import deque
 from functools import lru_cache
 
@@ -18,6 +19,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from playlens.llm.tokens import byte_alphabet, default_tokenizer
 
@@ -31,6 +33,10 @@ SLICE_TOKENS = 1 << 20
 #: How byte-level BPE vocabularies of this family split text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The fast encoder gives up on white space of about a million characters.
+LONG_SPACE_CHARS = 100_000
+LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE_CHARS}}}")
+
 
 @lru_cache(maxsize=2)
 def load_encoding(definition: str) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -43,6 +49,15 @@ def load_encoding(definition: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special), ends
 
 
+@lru_cache(maxsize=2)
+def load_patient_encoder(definition: str) -> Tokenizer:
+    """A slower encoder with the same result, which copes with any text."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def best_cuts(ends: np.ndarray, penalties: np.ndarray, size: int = SEQUENCE_TOKENS) -> np.ndarray:
     """The cheapest ends of sequences of up to ``size`` tokens, the last of ``ends`` among them.
 
@@ -95,6 +110,14 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = SE
     def pack(batches):
         encoding, sentence_ends = load_encoding(definition)
         specials = list(encoding.special_tokens_set)
+
+        def encode(text: str) -> list[int]:
+            if len(text) > LONG_SPACE_CHARS and LONG_SPACE.search(text):
+                return load_patient_encoder(definition).encode(text, add_special_tokens=False).ids
+            if any(s in text for s in specials):
+                return encoding.encode(text, allowed_special="all")
+            return encoding.encode_ordinary(text)
+
         sequence = TaskContext.get().partitionId() << 33
         waiting: list[list] = []  # documents not yet packed: id, tokens, tokens already placed
 
@@ -133,9 +156,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = SE
         held = 0
         for rows in batches:
             for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
-                text = text or ""
-                special = any(s in text for s in specials)
-                ids = encoding.encode(text, allowed_special="all") if special else encoding.encode_ordinary(text)
+                ids = encode(text or "")
                 waiting.append([doc_id, np.array([*ids, END_OF_DOCUMENT], np.uint32), 0])
                 held += len(ids) + 1
                 if held >= SLICE_TOKENS:

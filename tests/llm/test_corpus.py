@@ -234,6 +234,14 @@ def test_packing_keeps_every_token_once(spellings, docs, library):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_packing_copes_with_long_white_space(spark, library):
+    texts = ["a" + " " * 2_000_000 + "b c", "\n" * 1_200_000, "a b" + " " * 99_999 + "<|endoftext|>"]
+    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
+    for d, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(pieces[pieces.doc_id == d].sort_values("start").ids), "<u4")
+        assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_cuts_are_the_cheapest():
     rng = np.random.default_rng(8)
     for _ in range(50):
