@@ -26,6 +26,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 CHUNK_BYTES = 4
 HASHED_BYTES = 4
 MOST_CHUNKS = 1_000_000
+SLICE_TOKENS = 1 << 18
 
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,48 +105,49 @@ def _definition(tokenizer: str | None) -> str:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def _decoded(library: Tokenizer, ids: np.ndarray, begins: np.ndarray) -> pa.Array:
+    """The text of each document, a few at a time, as the library takes lists of Python numbers."""
+    texts, low = [], 0
+    while low < len(begins) - 1:
+        high = max(low + 1, int(np.searchsorted(begins, begins[low] + SLICE_TOKENS, side="right")) - 1)
+        part = [ids[a:b].tolist() for a, b in zip(begins[low:high], begins[low + 1 : high + 1])]
+        texts.append(pa.array(library.decode_batch(part, skip_special_tokens=False), pa.string()))
+        low = high
+    return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
+
+
+def encode_documents(docs: DataFrame, tokenizer: str | None = None, decode: bool = False) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id and ids, little-endian 32-bit numbers; other columns are ignored.
 
     ``tokenizer`` is the path of a BPE definition (.json) that the driver can read,
     of the kind that drops white space. Special tokens written in a text count as
     such, none is added. A null text counts as empty and has no ids. Rows are
     encoded one by one, so repeated rows get equal results. Chunks are
-    recognised by 64-bit fingerprints; every task remembers its own.
+    recognised by 64-bit fingerprints; every task remembers its own. With
+    ``decode``, a column ``decoded`` holds the text that the ids stand for, special tokens included.
     """
     definition = _definition(tokenizer)
 
     def encode(batches):
         encoder = chunk_encoder(definition)
         for rows in batches:
-            done, parts = 0, []
-            for _, words in split_column(rows.column("text")):
+            for at, words in split_column(rows.column("text")):
                 ids, begins = encoder.encode(words)
-                offsets = pa.py_buffer((4 * begins).astype(np.int32))
-                parts.append(pa.BinaryArray.from_buffers(pa.binary(), len(begins) - 1, [None, offsets, pa.py_buffer(ids.astype("<u4"))]))
-                done += len(begins) - 1
-            yield pa.record_batch({"doc_id": rows.column("doc_id"), "ids": pa.concat_arrays(parts) if parts else pa.array([], pa.binary())})
-
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
-
-
-def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``encoded`` (doc_id, ids) with a column ``decoded``: the text that the ids stand for, special tokens included."""
-    definition = _definition(tokenizer)
-
-    def decode(batches):
-        library = chunk_encoder(definition).tokenizer
-        for rows in batches:
-            ids = [np.frombuffer(x or b"", "<u4").tolist() for x in rows.column("ids").to_pylist()]
-            texts = library.decode_batch(ids, skip_special_tokens=False)
-            yield pa.record_batch({"doc_id": rows.column("doc_id"), "ids": rows.column("ids"), "decoded": pa.array(texts, pa.string())})
+                offsets, data = pa.py_buffer((4 * begins).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))
+                found = {
+                    "doc_id": rows.column("doc_id").slice(at, len(begins) - 1),
+                    "ids": pa.BinaryArray.from_buffers(pa.binary(), len(begins) - 1, [None, offsets, data]),
+                }
+                if decode:
+                    found["decoded"] = _decoded(encoder.tokenizer, ids, begins)
+                yield pa.record_batch(found)
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded string")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary" + (", decoded string" if decode else ""))
 
 
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document, and digests of its ids and of the text decoded from them."""
-    found = decode_documents(encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet")))
+    found = encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), decode=True)
     return found.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

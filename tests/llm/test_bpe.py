@@ -28,14 +28,15 @@ def _texts() -> list[str | None]:
 def test_ids_and_text_match_the_library(spark, library):
     rows = [(i, t, b"clash") for i, t in enumerate(_texts())]
     docs = spark.createDataFrame([*rows, rows[3], (None, "no id", None)], "doc_id long, text string, ids binary").repartition(3)
-    got = bpe.decode_documents(bpe.encode_documents(docs)).collect()
+    got = bpe.encode_documents(docs, decode=True).collect()
     texts = {i: t for i, t, _ in rows} | {None: "no id"}
     assert len(got) == len(rows) + 2
     for row in got:
         ids = library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["ids"], "<u4").tolist() == ids
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
-    assert bpe.decode_documents(bpe.encode_documents(docs.limit(0))).count() == 0
+    assert bpe.encode_documents(docs.limit(0), decode=True).count() == 0
+    assert bpe.encode_documents(docs).columns == ["doc_id", "ids"]
 
 
 def test_known_chunks_are_not_encoded_again(library, monkeypatch):
