@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators import insights, models, reports
+from playlens.operators import insights, models, recommend, reports
 from playlens.plans.defaults import most_frequent
 from playlens.plans.engagement import (
     annotated_events,
@@ -67,3 +67,8 @@ def predict_churn(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
 def engagement_by_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     beacons = read_table(spark, data_dir, "playback_events")
     return insights.engagement_by_speed(session_metrics(spark, data_dir), beacons)
+
+
+def recommend_videos(spark: SparkSession, data_dir: str, k: int = 5, store: str | None = None) -> DataFrame:
+    """The ``k`` unseen videos most co-viewed with each viewer's whole history, for all viewers."""
+    return recommend.recommend_videos(read_fact(spark, data_dir, store), k)
