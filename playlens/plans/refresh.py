@@ -3,7 +3,9 @@
 The fact lives in a *store*: a folder of immutable snapshots
 (``<root>/snapshots/<n>``, each partitioned by the UTC day of
 ``firstWatchDate``) and a commit log (``<root>/commits``) with one small
-record per finished snapshot. A snapshot becomes visible only when its
+record per finished snapshot. The record says for each day which folder holds
+it, so a refresh writes only the days in which something changed and goes on using
+the files of all others. A snapshot becomes visible only when its
 commit record is written, after the snapshot's files are complete, so a
 stopped job never leaves a partial snapshot visible and a refresh never
 overwrites the snapshot it reads. Each record holds the quality gate's verdict:
@@ -41,6 +43,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("processedAt", T.TimestampType()),
         T.StructField("note", T.StringType()),
         T.StructField("passed", T.BooleanType()),
+        T.StructField("days", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -89,12 +92,26 @@ class FactStore:
         """The latest snapshot that passed the quality gate."""
         return next((c for c in reversed(self.commits()) if c.passed), None)
 
+    def day_folders(self, commit: Commit) -> dict[str, str]:
+        """Which folder below the store's root holds each day of ``commit``'s fact."""
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+        days = log.where(F.col("seq") == commit.seq).select("days").first()["days"]
+        return self._written_days(commit.snapshot) if days is None else days
+
+    def _written_days(self, snapshot: str) -> dict[str, str]:
+        name = snapshot.rsplit("/", 1)[-1]
+        written = self.spark.read.schema("userId string, firstWatchDay date").parquet(snapshot)
+        days = written.select(F.col("firstWatchDay").cast("string").alias("day")).distinct().collect()
+        return {r["day"]: f"snapshots/{name}/firstWatchDay={r['day']}" for r in days}
+
+    def _read_folders(self, folders) -> DataFrame | None:
+        paths = sorted(f"{self.root}/{folder}" for folder in folders)
+        return self.spark.read.parquet(*paths).select(*ENGAGEMENT_FACT_COLUMNS) if paths else None
+
     def read(self, commit: Commit | None = None) -> DataFrame | None:
         """The fact of ``commit`` (default: the latest), or None for an empty store."""
         commit = commit or self.latest()
-        if commit is None:
-            return None
-        return self.spark.read.parquet(commit.snapshot).select(*ENGAGEMENT_FACT_COLUMNS)
+        return None if commit is None else self._read_folders(self.day_folders(commit).values())
 
     def write_snapshot(self, fact: DataFrame) -> str:
         """Write ``fact`` as the next snapshot folder (not yet visible) and return its path."""
@@ -111,17 +128,67 @@ class FactStore:
         )
         return path
 
-    def commit(self, snapshot: str, received_up_to=None, processed_at=None, note: str = "", rules: Rules = DEFAULT_RULES) -> Commit:
-        """Make ``snapshot`` the current fact by appending its commit record, with the quality gate's verdict on it."""
-        passed = quality.quality_gate(self.spark.read.parquet(snapshot), rules).first()["passed"]
+    def commit(
+        self,
+        snapshot: str,
+        received_up_to=None,
+        processed_at=None,
+        note: str = "",
+        rules: Rules = DEFAULT_RULES,
+        replaced_days: set[str] | None = None,
+    ) -> Commit:
+        """Make ``snapshot`` the current fact by appending its commit record, with the quality gate's verdict on it.
+
+        With ``replaced_days``, the snapshot holds only what is left of those days, and all
+        other days stay as the latest commit has them.
+        """
         latest = self.latest()
+        days = self._written_days(snapshot)
+        if replaced_days is not None and latest is not None:
+            days = {d: f for d, f in self.day_folders(latest).items() if d not in replaced_days} | days
+        fact = self._read_folders(days.values())
+        passed = fact is not None and quality.quality_gate(fact, rules).first()["passed"]
         seq = 0 if latest is None else latest.seq + 1
         record = self.spark.createDataFrame(
-            [(seq, snapshot, _ts(received_up_to), _ts(processed_at), note, passed)], COMMIT_SCHEMA
+            [(seq, snapshot, _ts(received_up_to), _ts(processed_at), note, passed, days)], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
         return Commit(seq, snapshot, _ts(received_up_to), note, passed)
 
+    def replace_pairs(self, touched: DataFrame, recomputed: DataFrame, **record) -> Commit:
+        """Commit a fact in which the pairs in ``touched`` (userId, videoId) have their rows in ``recomputed`` instead.
+
+        Only the days that hold or held one of these pairs are written anew. To find
+        them, the stored fact's keys and first days are read, not its other
+        columns. ``record`` goes to ``commit``.
+        """
+        day = utc_date("firstWatchDate").cast("string").alias("day")
+        touched, recomputed = touched.persist(), recomputed.select(*ENGAGEMENT_FACT_COLUMNS).persist()
+        try:
+            latest = self.latest()
+            stored = self.read(latest)
+            changed, rows = {r["day"] for r in recomputed.select(day).distinct().collect()}, recomputed
+            if stored is not None:
+                changed |= {r["day"] for r in stored.join(touched, PAIR_KEYS, "left_semi").select(day).distinct().collect()}
+                kept = self._read_folders(f for d, f in self.day_folders(latest).items() if d in changed)
+                if kept is not None:
+                    rows = kept.join(touched, PAIR_KEYS, "left_anti").unionByName(recomputed)
+            return self.commit(self.write_snapshot(rows), replaced_days=changed, **record)
+        finally:
+            touched.unpersist()
+            recomputed.unpersist()
+
+    def superseded_folders(self, keep: int = 2) -> list[str]:
+        """Day folders that neither the newest ``keep`` commits nor the published one use.
+
+        They may be deleted by whoever looks after the storage; older commits can't be read
+        from then on. The store itself deletes nothing that an earlier run has written.
+        """
+        log = self.commits()
+        current = log[max(0, len(log) - keep) :] + [c for c in [self.published()] if c]
+        used = {f for c in current for f in self.day_folders(c).values()}
+        return sorted(f"{self.root}/{f}" for f in {f for c in log for f in self.day_folders(c).values()} - used)
+
 
 def read_fact(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The fact that reports read: the published one in the folder ``store``, or one built from the tables in ``data_dir``."""
@@ -205,44 +272,22 @@ def _beacons_until(spark: SparkSession, data_dir: str, received_before) -> DataF
     return beacons.filter(F.col("receivedAt") < F.lit(received_before).cast("timestamp"))
 
 
-def refreshed_fact(
+def incremental_refresh(
     spark: SparkSession,
     data_dir: str,
-    stored: DataFrame | None,
+    store_root: str,
     received_from,
     received_to,
     processed_at,
     rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """The fact after folding in events with ``received_from <= receivedAt < received_to``.
+) -> Commit:
+    """Fold the events with ``received_from <= receivedAt < received_to`` into the stored fact and commit it.
 
     Pairs with a valid event in the batch are recomputed from their whole
     history up to ``received_to`` (coverage and means cannot be added across
     batches); all other stored rows are kept unchanged. Late events and
     sessions crossing midnight are therefore counted exactly as in a full run.
-    """
-    history = _beacons_until(spark, data_dir, received_to)
-    batch = history.filter(F.col("receivedAt") >= F.lit(received_from).cast("timestamp"))
-    touched = batch.filter(valid_event_condition()).select(*PAIR_KEYS).distinct()
-    recomputed = eng.engagement_fact(
-        history.join(touched, PAIR_KEYS, "left_semi"), read_catalog(spark, data_dir), processed_at, rules
-    )
-    if stored is None:
-        return recomputed
-    kept = stored.join(touched, PAIR_KEYS, "left_anti")
-    return kept.select(*ENGAGEMENT_FACT_COLUMNS).unionByName(recomputed.select(*ENGAGEMENT_FACT_COLUMNS))
-
-
-def incremental_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    store_root: str,
-    received_from,
-    received_to,
-    processed_at,
-    rules: Rules = DEFAULT_RULES,
-) -> Commit:
-    """Fold one arrival batch into the stored fact and commit the new snapshot.
+    Days without such a pair keep their files.
 
     A batch that ends at or before the store's committed arrival bound is
     already applied and is skipped, so replaying a batch changes nothing. One
@@ -255,9 +300,15 @@ def incremental_refresh(
         return latest
     applied = EPOCH if latest is None or latest.received_up_to is None else latest.received_up_to
     received_from = min(_ts(received_from), applied)
-    fact = refreshed_fact(spark, data_dir, store.read(latest), received_from, received_to, processed_at, rules)
-    snapshot = store.write_snapshot(fact)
-    return store.commit(snapshot, received_up_to=received_to, processed_at=processed_at, note=f"refresh from {received_from}", rules=rules)
+    history = _beacons_until(spark, data_dir, received_to)
+    batch = history.filter(F.col("receivedAt") >= F.lit(received_from).cast("timestamp"))
+    touched = batch.filter(valid_event_condition()).select(*PAIR_KEYS).distinct()
+    recomputed = eng.engagement_fact(
+        history.join(touched, PAIR_KEYS, "left_semi"), read_catalog(spark, data_dir), processed_at, rules
+    )
+    return store.replace_pairs(
+        touched, recomputed, received_up_to=received_to, processed_at=processed_at, note=f"refresh from {received_from}", rules=rules
+    )
 
 
 def month_ranges(begin, end) -> list[tuple[datetime, datetime]]:

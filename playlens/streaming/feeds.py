@@ -212,9 +212,7 @@ def start_engagement(
         touched = new_rows.select(*PAIR_KEYS).distinct()
         history = read_clean_playback(spark, events_output).join(touched, PAIR_KEYS, "left_semi")
         recomputed = eng.engagement_fact(history, catalog, stamp, rules)
-        stored = store.read(latest)
-        fact = recomputed if stored is None else stored.join(touched, PAIR_KEYS, "left_anti").unionByName(recomputed)
-        store.commit(store.write_snapshot(fact), received_up_to=stamp, processed_at=stamp, note=note, rules=rules)
+        store.replace_pairs(touched, recomputed, received_up_to=stamp, processed_at=stamp, note=note, rules=rules)
 
     return _start(stream, handle, checkpoint, trigger)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playlens.operators.engagement import engagement_fact
 from playlens.plans.engagement import read_beacons, read_catalog
 from playlens.plans.refresh import FactStore, backfill, incremental_refresh, month_ranges, run_engagement_job
-from playlens.schemas import ENGAGEMENT_FACT_COLUMNS
+from playlens.schemas import ENGAGEMENT_FACT_COLUMNS, PLAYBACK_BEACON
 
 STAMP = dt.datetime(2026, 5, 6, tzinfo=dt.timezone.utc)
 VALUE_COLUMNS = [c for c in ENGAGEMENT_FACT_COLUMNS if c != "processedAt"]
@@ -79,3 +79,39 @@ def test_gate_withholds_or_publishes(spark, data_root, scratch_dir):
         assert snapshot is None and latest is None
     written = spark.read.parquet(os.path.join(store, "snapshots", "00000000"))
     assert "firstWatchDay" in written.columns
+
+
+def _beacons(spark, rows):
+    """Made-up beacons of one-minute views: (day of March, viewer, video, day of arrival)."""
+    out = []
+    for day, viewer, video, arrived in rows:
+        begin = dt.datetime(2026, 3, day, 8, tzinfo=dt.timezone.utc)
+        received = dt.datetime(2026, 3, arrived, 9, tzinfo=dt.timezone.utc)
+        for name, second in (("video_play", 0), ("video_pause", 60)):
+            out.append((begin + dt.timedelta(seconds=second), viewer, f"{viewer}-{day}", video, name, float(second), None, received))
+    return spark.createDataFrame(out, PLAYBACK_BEACON)
+
+
+def test_refresh_writes_touched_days_only(spark, small_dir, scratch_dir):
+    """Ann's late event moves her from day 5 to day 2, Bob watches on; Cid's and Dee's days keep their files."""
+    day = [dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc) for d in range(1, 20)]
+    views = [(5, "ann", "v", 5), (3, "bob", "v", 3), (4, "cid", "v", 4), (6, "dee", "v", 6), (2, "ann", "v", 10), (10, "bob", "v", 10)]
+    data, root = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "store")
+    _beacons(spark, views).write.parquet(f"{data}/playback_events.parquet")
+    spark.read.parquet(os.path.join(small_dir, "video_catalog.parquet")).write.parquet(f"{data}/video_catalog.parquet")
+    store = FactStore(spark, root)
+    first = incremental_refresh(spark, data, root, day[0], day[8], STAMP)
+    second = incremental_refresh(spark, data, root, day[8], day[12], STAMP)
+    before, after = store.day_folders(first), store.day_folders(second)
+    assert sorted(before) == ["2026-03-03", "2026-03-04", "2026-03-05", "2026-03-06"]
+    assert sorted(after) == ["2026-03-02", "2026-03-03", "2026-03-04", "2026-03-06"]
+    assert {d for d in after if after[d] == before.get(d)} == {"2026-03-04", "2026-03-06"}
+    assert sorted(os.listdir(second.snapshot))[-2:] == ["firstWatchDay=2026-03-02", "firstWatchDay=2026-03-03"]
+    assert _rows(store.read()) == _rows(_full_until(spark, data, day[12]))
+
+    third = incremental_refresh(spark, data, root, day[12], day[15], STAMP)  # nothing arrived
+    assert store.day_folders(third) == after and _rows(store.read(third)) == _rows(store.read(second))
+    gone = {f.rsplit("snapshots/")[-1] for f in store.superseded_folders(keep=2)}
+    published = {} if store.published() is None else store.day_folders(store.published())
+    assert gone == {before[d].removeprefix("snapshots/") for d in ("2026-03-03", "2026-03-05") if before[d] not in published.values()}
+    assert _rows(store.read(first)) == _rows(_full_until(spark, data, day[8]))
