@@ -37,7 +37,7 @@ def stream_session_metrics(
     root = _work(spark, work_root, "stream-sessions")
     stream = feeds.stream_table(spark, data_dir, "playback_events", PLAYBACK_BEACON, max_files_per_trigger)
     feeds.start_session_metrics(stream, f"{root}/sessions", f"{root}/checkpoint", gap_seconds, delay_seconds).awaitTermination()
-    found = feeds.read_session_metrics(spark, f"{root}/sessions")
+    found = feeds.read_session_metrics(spark, f"{root}/sessions", gap_seconds)
     return feeds.burst_metrics(spark.createDataFrame([], PLAYBACK_EVENT), gap_seconds) if found is None else found
 
 

@@ -8,9 +8,12 @@ micro-batch therefore compares its rows with those days only, and older
 output never has to be read again. The per-batch output folders double as
 the deduplication state.
 
-Sessions and dashboard windows are recomputed from the stored clean events
-whenever a micro-batch adds to them. No watermark follows the clients' clocks,
-so a clock that runs ahead cannot make the stream drop what others send.
+Sessions and dashboard windows carry their open part from one micro-batch to the
+next as a small table, and are stored once when they close. They close by arrival
+time: once rows arrive that are newer than a burst or window by more than the
+bounds allow, whatever could still have changed it would be late. No watermark
+follows the clients' clocks, so a clock that runs ahead cannot close what others
+still send. Feeds come in order of arrival.
 """
 
 from __future__ import annotations
@@ -62,6 +65,21 @@ def _read_batches(spark: SparkSession, folder: str, before: int, schema=None) ->
     return df.filter(F.col("batch") < before)
 
 
+def _last_finished(spark: SparkSession, output: str, before: int = 1 << 62) -> int | None:
+    """The last micro-batch that has stored all it had to."""
+    finished = _read_batches(spark, f"{output}/finished", before)
+    return None if finished is None else finished.agg(F.max("batch")).first()[0]
+
+
+def _carried(spark: SparkSession, output: str, batch: int | None, schema) -> DataFrame:
+    """What ``batch`` left open."""
+    return spark.createDataFrame([], schema) if batch is None else spark.read.schema(schema).parquet(f"{output}/open/batch={batch}")
+
+
+def _store(rows: DataFrame, output: str, part: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{output}/{part}/batch={batch_id}")
+
+
 def _start(stream: DataFrame, handler: Callable, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -149,35 +167,43 @@ def start_session_metrics(
     rules: Rules = DEFAULT_RULES,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep every viewing burst's metrics current, an open burst's included.
+    """Store each viewing burst's metrics once, when no further event can join it.
 
-    Each micro-batch stores its clean events, then measures the sessions that it
-    touched anew from their whole history. ``read_session_metrics`` takes each
-    session from the last micro-batch that measured it.
+    That is the case when rows arrive more than ``gap_seconds`` plus
+    ``delay_seconds`` after its last event. Until then its events are carried from
+    micro-batch to micro-batch; a session's closed bursts are never read again. A
+    micro-batch that is run again starts from what the one before it left, and
+    writes the same.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = clean_playback_batch(batch, batch_id, f"{output}/events", delay_seconds).select(*SESSION_KEYS).distinct()
-        if touched.isEmpty():
+        spark = batch.sparkSession
+        new = clean_playback_batch(batch, batch_id, f"{output}/events", delay_seconds)
+        arrived = batch.agg(F.unix_micros(F.max("receivedAt"))).first()[0]
+        if arrived is None:
             return
-        history = read_clean_playback(batch.sparkSession, f"{output}/events").join(touched, SESSION_KEYS, "left_semi")
-        burst_metrics(history, gap_seconds, rules).write.mode("overwrite").parquet(f"{output}/bursts/batch={batch_id}")
+        held = _carried(spark, output, _last_finished(spark, output, batch_id), PLAYBACK_EVENT).select(*EVENT_COLUMNS).unionByName(new.select(*EVENT_COLUMNS))
+        bursts = burst_metrics(held, gap_seconds, rules)
+        _store(bursts.where(F.unix_micros("sessionEnd") < arrived - (gap_seconds + delay_seconds) * 1_000_000), output, "bursts", batch_id)
+        closed = spark.read.schema(bursts.schema).parquet(f"{output}/bursts/batch={batch_id}").select(*SESSION_KEYS, "burstStart", "sessionEnd")
+        inside = F.col("timestamp").between(F.col("burstStart"), F.col("sessionEnd"))
+        same = [held[key] == closed[key] for key in SESSION_KEYS]
+        _store(held.join(closed, [*same, inside], "left_anti"), output, "open", batch_id)
+        _store(spark.range(1).coalesce(1), output, "finished", batch_id)
 
     return _start(stream, handle, checkpoint, trigger)
 
 
-def _newest(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame | None:
-    """Rows of the last micro-batch that wrote each key, or None before anything was written."""
-    rows = _read_batches(spark, folder, 1 << 62)
-    if rows is None:
-        return None
-    last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
-    return rows.join(last, [*keys, "batch"], "left_semi").drop("batch")
+def read_session_metrics(spark: SparkSession, output: str, gap_seconds: int = 6 * 3600, rules: Rules = DEFAULT_RULES, closed_only: bool = False) -> DataFrame | None:
+    """The bursts stored so far and, unless ``closed_only``, what the open ones come to if the feed ends here.
 
-
-def read_session_metrics(spark: SparkSession, output: str) -> DataFrame | None:
-    """What the session stream knows so far; None before the first event."""
-    return _newest(spark, f"{output}/bursts", SESSION_KEYS)
+    None before the first event. ``gap_seconds`` and ``rules`` are those of the stream.
+    """
+    last = _last_finished(spark, output)
+    if last is None:
+        return None
+    closed = _read_batches(spark, f"{output}/bursts", last + 1).drop("batch")
+    return closed if closed_only else closed.unionByName(burst_metrics(_carried(spark, output, last, PLAYBACK_EVENT).select(*EVENT_COLUMNS), gap_seconds, rules))
 
 
 def start_engagement(
@@ -267,6 +293,9 @@ def read_clean_portal(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.option("basePath", output).parquet(output).select(*portal.PORTAL_COLUMNS)
 
 
+OPEN_WINDOWS = "windowStart timestamp, windowEnd timestamp, resource_id string, visitor_id string, n long"
+
+
 def start_live_activity(
     stream: DataFrame,
     output: str,
@@ -278,43 +307,51 @@ def start_live_activity(
 ) -> StreamingQuery:
     """Events, active users and the busiest resource per time window of the live portal feed.
 
-    Each micro-batch stores its clean events and counts the windows that it
-    touched anew, so a window shows as soon as its first event has arrived.
-    ``read_live_activity`` takes each window from the last micro-batch that
-    counted it. Use a processing-time trigger of 5 to 30 seconds for a live
-    dashboard.
+    Open windows are carried from micro-batch to micro-batch as counts for each
+    resource and visitor, to which new events are added. Once rows arrive more
+    than ``delay_seconds`` after a window's end, its row is stored and its counts go. A
+    window shows in ``read_live_activity`` as soon as its first event has arrived.
+    Use a processing-time trigger of 5 to 30 seconds for a live dashboard.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_rows = clean_portal_batch(batch, batch_id, f"{output}/events", delay_seconds)
-        touched = in_windows(new_rows, size_seconds, slide_seconds).select("windowStart").distinct()
-        first, last = touched.agg(F.min("windowStart"), F.max("windowStart")).first()
-        if first is None:
+        spark = batch.sparkSession
+        new = in_windows(clean_portal_batch(batch, batch_id, f"{output}/events", delay_seconds), size_seconds, slide_seconds)
+        arrived = batch.agg(F.unix_micros(F.max("received_at"))).first()[0]
+        if arrived is None:
             return
-        near = (F.col("timestamp") >= F.lit(first)) & (F.col("timestamp") < F.lit(last) + F.expr(f"INTERVAL {int(size_seconds)} SECONDS"))
-        history = in_windows(read_clean_portal(batch.sparkSession, f"{output}/events").where(near), size_seconds, slide_seconds)
-        live_windows(history.join(touched, "windowStart", "left_semi")).write.mode("overwrite").parquet(f"{output}/windows/batch={batch_id}")
+        held = _carried(spark, output, _last_finished(spark, output, batch_id), OPEN_WINDOWS).unionByName(new)
+        counts = held.groupBy("windowStart", "windowEnd", "resource_id", "visitor_id").agg(F.sum("n").alias("n")).persist()
+        closed = F.unix_micros("windowEnd") <= arrived - delay_seconds * 1_000_000
+        _store(live_windows(counts.where(closed)), output, "windows", batch_id)
+        _store(counts.where(~closed), output, "open", batch_id)
+        _store(spark.range(1).coalesce(1), output, "finished", batch_id)
+        counts.unpersist()
 
     return _start(stream, handle, checkpoint, trigger)
 
 
 def read_live_activity(spark: SparkSession, output: str) -> DataFrame | None:
-    """The dashboard's rows so far; None before the first event."""
-    return _newest(spark, f"{output}/windows", ["windowStart"])
+    """The dashboard's rows so far, those of open windows included; None before the first event."""
+    last = _last_finished(spark, output)
+    if last is None:
+        return None
+    closed = _read_batches(spark, f"{output}/windows", last + 1).drop("batch")
+    return closed.unionByName(live_windows(_carried(spark, output, last, OPEN_WINDOWS)))
 
 
 def in_windows(events: DataFrame, size_seconds: int, slide_seconds: int | None = None) -> DataFrame:
     """Each event in every window that it belongs to; windows are aligned to 00:00 UTC."""
     window = F.window("timestamp", f"{int(size_seconds)} seconds", f"{int(slide_seconds or size_seconds)} seconds")
     return events.select(window.alias("w"), "resource_id", "visitor_id").select(
-        F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"), "resource_id", "visitor_id"
+        F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"), "resource_id", "visitor_id", F.lit(1).cast("long").alias("n")
     )
 
 
 def live_windows(placed: DataFrame) -> DataFrame:
-    """One dashboard row per window; visitors are counted from distinct rows, never gathered."""
+    """One dashboard row per window, from events counted as ``n``; visitors are counted from distinct rows, never gathered."""
     window = ["windowStart", "windowEnd"]
-    resources = placed.groupBy(*window, "resource_id").agg(F.count("*").alias("n"))
+    resources = placed.groupBy(*window, "resource_id").agg(F.sum("n").alias("n"))
     visitors = placed.where("visitor_id is not null").select(*window, "visitor_id").distinct()
     busiest = resources.groupBy(*window).agg(
         F.sum("n").alias("events"),

@@ -139,3 +139,36 @@ def test_engagement_keeps_viewers_of_equal_arrival(spark, scratch_dir):
     _run_each(spark, _odd_batches(spark), scratch_dir, lambda feed, ck: feeds.start_engagement(feed, events, store, None, ck))
     got = {r["userId"]: r["totalWatchTime"] for r in FactStore(spark, store).read().collect()}
     assert got == {"ana": 80, "bo": 40, "cy": 25, "dee": 50, "fast": 0}
+
+
+def test_each_burst_is_stored_once(spark, scratch_dir):
+    """Made-up views with a gap of 100 s and a delay of 600 s: Eve pauses for long, and Fay's clock runs a day ahead."""
+    eve = [(0, "eve", "video_play", 0, 5), (50, "eve", "video_pause", 50, 55)]
+    more = [(120, "eve", "video_resume", 50, 125), (130, "eve", "video_pause", 60, 135), (86_400, "fay", "video_play", 0, 140)]
+    again = [(1000, "eve", "video_play", 0, 1005), (1030, "eve", "video_pause", 30, 1035)]
+    late = [(1080, "eve", "video_resume", 30, 1100), (1090, "eve", "video_pause", 40, 1100), (2000, "gil", "video_play", 0, 2000)]
+    out = os.path.join(scratch_dir, "out")
+    batches = [_beacons(spark, rows) for rows in (eve, more, again, again, late)]
+    closed = []
+
+    def start(feed, ck):
+        query = feeds.start_session_metrics(feed, out, ck, gap_seconds=100)
+        query.awaitTermination()
+        closed.append(sorted((r["userId"], r["watchTime"]) for r in feeds.read_session_metrics(spark, out, 100, closed_only=True).collect()))
+        return query
+
+    _run_each(spark, batches, scratch_dir, start)
+    assert closed == [[], [], [("eve", 60)], [("eve", 60)], [("eve", 40), ("eve", 60)]]
+    assert {r["userId"] for r in spark.read.parquet(f"{out}/open/batch=4").collect()} == {"fay", "gil"}
+    everything = [(r["userId"], r["watchTime"]) for r in feeds.read_session_metrics(spark, out, 100).collect()]
+    assert sorted(everything) == [("eve", 40), ("eve", 60), ("fay", 0), ("gil", 0)]
+
+
+def test_closed_windows_drop_their_state(spark, small_dir, scratch_dir):
+    parts = _split_by_arrival(spark, small_dir, "portal_events", "received_at", os.path.join(scratch_dir, "parts"), parts=4)
+    out = os.path.join(scratch_dir, "out")
+    batches = [spark.read.schema(PORTAL_EVENT).parquet(p) for p in parts]
+    _run_each(spark, batches, scratch_dir, lambda feed, ck: feeds.start_live_activity(feed, out, ck))
+    events = feeds.in_windows(feeds.read_clean_portal(spark, f"{out}/events"), 30)
+    assert sorted(map(tuple, feeds.read_live_activity(spark, out).collect())) == sorted(map(tuple, feeds.live_windows(events).collect()))
+    assert spark.read.parquet(f"{out}/open/batch=3").count() < 0.05 * events.count()
