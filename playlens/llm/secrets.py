@@ -87,21 +87,27 @@ def _linked(parts: Column, scope: int) -> Column:
     return F.filter(parts, lambda part, i: (part["kind"] < 3) | complete(part, i))
 
 
-def find_secrets(docs: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
-    """``docs`` with a column ``secrets``: array of (start, kind, end, chars), by position, then kind.
+def find_secrets(docs: DataFrame, scope: int = SCOPE_CHARS, column: str = "secrets") -> DataFrame:
+    """``docs`` with a column ``secrets``, or named otherwise by ``column``: array of (start, kind, end, chars), by position, then kind.
 
     ``kind`` indexes ``KINDS``; positions count code points, the end exclusive.
-    ``docs`` has ``text``; its other columns are kept, but for one already named
-    ``secrets``, which is replaced. A null or empty text has no secrets. Rows are
+    ``docs`` has ``text``; its other columns are kept, but for one that already has
+    that name, which is replaced. A null or empty text has no secrets. Rows are
     judged one by one, so repeated rows get equal results.
     """
     found = bind(_parts(F.coalesce("text", F.lit(""))), lambda parts: F.when(F.size(parts) == 0, parts).otherwise(_linked(parts, scope)))
-    return docs.withColumn("secrets", found)
+    return docs.withColumn(column, found)
 
 
 def redact_secrets(docs: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``[secret]``; overlapping ones become one."""
-    text = F.col("text")
+    """``docs`` with every secret in ``text`` replaced by ``[secret]``; overlapping ones become one.
+
+    All columns and rows are kept, repeated ones too. A null text stays null, an
+    empty table stays empty.
+    """
+    text, found = F.col("text"), "secrets"
+    while found in map(str.lower, docs.columns):
+        found += "_found"
 
     def cut(state: Column, span: Column) -> Column:
         ahead = span["start"] >= state["at"]
@@ -111,9 +117,9 @@ def redact_secrets(docs: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
         )
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("secrets", begin, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    columns = [F.when(F.size("secrets") > 0, clean).otherwise(text).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return find_secrets(docs, scope).select(*columns)
+    clean = F.aggregate(found, begin, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    columns = [F.when(F.size(found) > 0, clean).otherwise(text).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    return find_secrets(docs, scope, found).select(*columns)
 
 
 def _joined(spans: Column) -> Column:

@@ -122,6 +122,8 @@ def test_secrets_by_position(spark):
     df = spark.createDataFrame([(t, "old") for t in cases], "text string, secrets string")
     found = secrets.find_secrets(df).select("text", secrets._joined(F.col("secrets")).alias("spans"))
     assert {r["text"]: r["spans"] for r in found.collect()} == cases
+    assert {r["secrets"] for r in secrets.redact_secrets(df).collect()} == {"old"}
+    assert secrets.redact_secrets(df.union(df)).count() == 2 * len(cases) and secrets.redact_secrets(df.limit(0)).count() == 0
     clean = {r["text"] for r in secrets.redact_secrets(df.drop("secrets")).collect()}
     assert "é [secret]' x" in clean and "[secret] and [secret]" in clean and None in clean
 
