@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlens.llm.columns import word_count
+from playlens.llm.store import saved
 
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
@@ -78,7 +79,8 @@ def planned_copies(docs: DataFrame, **targets) -> DataFrame:
         .groupBy("of")
         .agg(F.least(*[F.struct(F.abs(t - wanted).alias("off"), F.lit(k).alias("seed")) for k, t in enumerate(taken)])["seed"].alias("seed"))
     )
-    chosen = rates.join(seeds.withColumnRenamed("of", "seeded"), F.col("of").eqNullSafe(F.col("seeded")))
+    # Stored, the table has a known size: Spark sends it to the texts if it is small, and moves them only if not.
+    chosen = saved(rates.join(seeds.withColumnRenamed("of", "seeded"), F.col("of").eqNullSafe(F.col("seeded"))), "source-rates")
     extra = F.pmod(F.xxhash64("key", "seed"), F.lit(1 << 52)) / F.lit(float(1 << 52)) < part
     return sized.join(chosen, same).select(
         "doc", "size", "source_size", "target", (whole + extra.cast("int")).cast("int").alias("copies")

@@ -195,6 +195,7 @@ def test_mix_comes_near_targets(docs, nothing):
     largest = max(r["size"] for r in plan)
     assert all(abs(taken[s] - target[s]) <= largest for s in target)
     mixed = mixing.mix_sources(docs)
+    assert "SortMergeJoin" not in mixed._jdf.queryExecution().executedPlan().toString()  # few sources: no text moves
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in plan)
     assert mixing.mix_sources(nothing).count() == 0
 
