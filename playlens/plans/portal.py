@@ -6,8 +6,11 @@ built from ``portal_events`` in ``data_dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from playlens.functions.timeutil import utc_date
 from playlens.operators import portal, privacy, searches
@@ -273,12 +276,47 @@ def bulk_export(spark: SparkSession, data_dir: str, start=None, end=None, fmt: s
     return read_export(spark, target, fmt).select(*EXPORT_COLUMNS)
 
 
+#: Characters that XML cannot hold or that readers take for line ends; tab and line feed are safe.
+UNSAFE_CHARACTER = r"[\x00-\x08\x0B-\x1F\x7F-\x9F\uFFFE\uFFFF]"
+
+
+def _escaped(text: Column) -> Column:
+    """Text in which a backslash is doubled and an unsafe character written as ``\\uXXXX``."""
+
+    def spell(c: Column) -> Column:
+        return F.when(c.rlike(UNSAFE_CHARACTER), F.concat(F.lit("\\u"), F.lpad(F.hex(F.ascii(c)), 4, "0"))).otherwise(c)
+
+    doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    spelled = F.array_join(F.transform(F.regexp_extract_all(doubled, F.lit("(?s)."), F.lit(0)), spell), "")
+    return F.when(text.rlike(UNSAFE_CHARACTER), spelled).otherwise(doubled)
+
+
+def _unescaped(text: Column) -> Column:
+    """Undoes ``_escaped``."""
+
+    def read(c: Column) -> Column:
+        character = F.decode(F.unhex(F.substring(c, 3, 4)), "UTF-16BE")
+        return F.when(F.length(c) == 6, character).when(F.length(c) == 2, F.lit("\\")).otherwise(c)
+
+    parts = F.regexp_extract_all(text, F.lit(r"(?s)\\u[0-9A-F]{4}|\\\\|."), F.lit(0))
+    return F.when(F.contains(text, F.lit("\\")), F.array_join(F.transform(parts, read), "")).otherwise(text)
+
+
+def _with_texts(events: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    texts = {f.name for f in events.schema.fields if isinstance(f.dataType, StringType)}
+    return events.select(*[change(F.col(c)).alias(c) if c in texts else F.col(c) for c in events.columns])
+
+
 def write_export(events: DataFrame, target: str, fmt: str = "json") -> None:
     """Write events as JSON lines, CSV (header, quoted, multi-line safe) or XML with every column.
 
     Timestamps are written in UTC with microseconds; nulls stay distinguishable
     from empty text, so reading back with :func:`read_export` returns the same rows.
+    In CSV and XML, ``\\N`` stands for null, a backslash in a text is doubled, and a
+    control character is written as a backslash, ``u`` and four hexadecimal digits.
     """
+    if fmt != "json":
+        events = _with_texts(events, _escaped)
     ts_format = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     writer = events.write.mode("overwrite").option("timestampFormat", ts_format).option("timeZone", "UTC")
     if fmt == "json":
@@ -307,7 +345,7 @@ def read_export(spark: SparkSession, source: str, fmt: str = "json", schema=PORT
     if fmt == "json":
         return reader.json(source)
     if fmt == "csv":
-        return (
+        rows = (
             reader.option("header", "true")
             .option("escape", '"')
             .option("multiLine", "true")
@@ -317,9 +355,11 @@ def read_export(spark: SparkSession, source: str, fmt: str = "json", schema=PORT
             .option("ignoreTrailingWhiteSpace", "false")
             .csv(source)
         )
-    if fmt == "xml":
-        return reader.option("rowTag", "event").option("nullValue", "\\N").option("ignoreSurroundingSpaces", "false").xml(source)
-    raise ValueError(f"unknown format: {fmt}")
+    elif fmt == "xml":
+        rows = reader.option("rowTag", "event").option("nullValue", "\\N").option("ignoreSurroundingSpaces", "false").xml(source)
+    else:
+        raise ValueError(f"unknown format: {fmt}")
+    return _with_texts(rows, _unescaped)
 
 
 def portal_search_terms(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -110,6 +110,7 @@ def test_export_round_trip(spark, scratch_dir, fmt):
         _event("x2", search_query=None, resource_name="", timestamp=T0 + dt.timedelta(microseconds=123456)),
         _event("x3", file_size=12345678901, event_type="download"),
         _event("x4", search_query="  outer blanks\t", resource_name=" ", error_message="a\r\nb <c> & \\d"),
+        _event("x5", search_query="\\N", resource_name="\x01\x00 \U0001f600 \x85\ufffe", error_message="\\u0041 \\\\u000D \\"),
     ]
     df = spark.createDataFrame(rows, PORTAL_EVENT)
     target = os.path.join(scratch_dir, f"export_{fmt}")
