@@ -237,6 +237,44 @@ def completions_over_videos(fact: DataFrame, videos: DataFrame) -> DataFrame:
     ).orderBy(F.desc("videosCompleted"))
 
 
+def course_progress(fact: DataFrame, course_videos: DataFrame) -> DataFrame:
+    """Where each learner stands in each course that they have begun, and which lesson comes next.
+
+    A lesson counts as completed when its row is and has an ok flag. The next one is
+    the first that is not, by lesson number (none last), then videoId. A course's
+    ordered lessons travel as one short array, so no row arises for lessons that a learner has not
+    touched. Repeated course rows change nothing; a lesson listed under several numbers takes the smallest.
+    """
+    lessons = course_videos.groupBy("courseId", "videoId").agg(F.min("lessonNo").alias("lessonNo"))
+    place = F.struct(F.isnull("lessonNo").alias("unnumbered"), "lessonNo", "videoId")
+    courses = lessons.groupBy("courseId").agg(F.sort_array(F.collect_list(place)).alias("plan"))
+    done = F.col("isCompletedAtLeastOnce") & (F.col("dataQualityFlag") == FLAG_OK)
+    standing = (
+        fact.select("userId", "videoId", "lastWatchDate", done.alias("done"))
+        .join(lessons.select("courseId", "videoId"), "videoId")
+        .groupBy("userId", "courseId")
+        .agg(
+            F.count("*").alias("started"),
+            F.collect_set(F.when(F.col("done"), F.col("videoId"))).alias("finishedLessons"),
+            F.max("lastWatchDate").alias("lastWatched"),
+        )
+        .join(courses, "courseId")
+    )
+    left = F.filter("plan", lambda lesson: ~F.array_contains("finishedLessons", lesson["videoId"]))
+    total, completed = F.size("plan").cast("long"), F.size("finishedLessons").cast("long")
+    return standing.select(
+        "userId",
+        "courseId",
+        total.alias("lessons"),
+        "started",
+        completed.alias("completed"),
+        (completed * 100.0 / total).alias("progress"),
+        F.get(left, F.lit(0))["videoId"].alias("nextVideoId"),
+        (completed == total).alias("finished"),
+        "lastWatched",
+    )
+
+
 def weekly_trend(fact: DataFrame, since) -> DataFrame:
     """Mean watch share, mean score and distinct viewers per UTC week (Monday start) of first watch."""
     return (

@@ -26,6 +26,12 @@ def engagement_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.engagement_by_context(session_metrics(spark, data_dir), read_table(spark, data_dir, "viewer_sessions"))
 
 
+def playback_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where playback stalls or fails, by player version, browser and operating system."""
+    beacons, context = read_table(spark, data_dir, "playback_events"), read_table(spark, data_dir, "viewer_sessions")
+    return insights.playback_quality(session_metrics(spark, data_dir), beacons, context)
+
+
 def rewatch_heatmap(spark: SparkSession, data_dir: str, width: float = 10.0) -> DataFrame:
     return insights.rewatch_heatmap(watch_segments(spark, data_dir), width)
 

@@ -76,6 +76,11 @@ def power_users(spark: SparkSession, data_dir: str, store: str | None = None) ->
     return reports.power_users(read_fact(spark, data_dir, store))
 
 
+def course_progress(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Where each learner stands in each course, and what comes next."""
+    return reports.course_progress(read_fact(spark, data_dir, store), read_table(spark, data_dir, "course_videos"))
+
+
 def course_completion(spark: SparkSession, data_dir: str, course_id: str | None = None, store: str | None = None) -> DataFrame:
     """Viewers by number of a course's videos completed cleanly.
 
