@@ -22,6 +22,9 @@ from playlens.operators.playback import (
 from playlens.rules import DEFAULT_RULES, PAUSE, Rules
 from playlens.schemas import ENGAGEMENT_FACT_COLUMNS
 
+# Tasks that the sessions of one user and video may be spread over.
+SESSION_SLOTS = 256
+
 SESSION_METRIC_COLUMNS = [
     "userId",
     "videoId",
@@ -129,9 +132,10 @@ def user_video_metrics(annotated: DataFrame, coverage: str = "exact") -> DataFra
     events are read once: each row stands for itself and for the chunk
     pieces of its segment, and one grouping-sets aggregate yields both the
     session rows and the distinct pieces, partially aggregated before their
-    exchange. Those few rows are then clustered by pair, the pieces measured
-    per chunk with a running maximum, and one aggregate produces the pair
-    row, so raw events are never gathered by pair.
+    exchange. Pieces are then measured per pair and chunk with a running
+    maximum, while session rows are spread by a hash of their session. Both are
+    partly aggregated there, so only a few rows of a pair meet in one
+    task, even if it has a million sessions.
     """
     if coverage not in ("exact", "discrete", "none"):
         raise ValueError(f"unknown coverage mode: {coverage}")
@@ -172,8 +176,9 @@ def user_video_metrics(annotated: DataFrame, coverage: str = "exact") -> DataFra
     # grouping_id over (userId, videoId, sessionId, _chunk, _ps, _pe): 7 marks session rows, 8 piece rows
     is_session = F.col("_gid") == 7
     is_piece = (F.col("_gid") == 8) & F.col("_chunk").isNotNull() & (F.col("_pe") > F.col("_ps"))
-    rows = grouped.filter(is_session | is_piece).repartition(*PAIR_KEYS)
-    order = Window.partitionBy(*PAIR_KEYS, "_chunk").orderBy("_ps", "_pe").rowsBetween(Window.unboundedPreceding, -1)
+    slot = F.coalesce("_chunk", -1 - F.pmod(F.xxhash64("sessionId"), F.lit(SESSION_SLOTS)))
+    rows = grouped.filter(is_session | is_piece).withColumn("_slot", slot)
+    order = Window.partitionBy(*PAIR_KEYS, "_slot").orderBy("_ps", "_pe").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.greatest(F.lit(0.0), F.col("_pe") - F.greatest(F.col("_ps"), F.coalesce(F.max("_pe").over(order), F.col("_ps"))))
     measured = rows.withColumn("_fresh", F.when(F.col("_gid") == 8, fresh))
     pairs = measured.groupBy(*PAIR_KEYS).agg(
