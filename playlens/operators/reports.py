@@ -404,8 +404,9 @@ def engagement_summary_stats(fact: DataFrame, top: int = 10) -> DataFrame:
         F.grouping_id().alias("gid"),
     ).filter((F.col("gid") == 7) | (F.col("rows") > 0))
     # grouping_id over (engagementTier, dataQualityFlag, videoId): 7 whole fact, 3 tier, 5 flag, 6 video
-    rank = F.row_number().over(Window.partitionBy("gid").orderBy(F.desc("watch"), F.asc("videoId")))
-    ranked = g.withColumn("_rank", rank)
+    # tiers, flags and the whole fact are alone in their partition; of the videos, each task sends only its best on
+    alone = Window.partitionBy("gid", "engagementTier", "dataQualityFlag")
+    ranked = g.withColumn("_rank", F.row_number().over(alone.orderBy(F.desc("watch"), F.asc("videoId")))).filter(F.col("_rank") <= max(top, 1))
 
     def row(section, label, value):
         return F.struct(F.lit(section).alias("section"), F.lit(label).alias("label") if isinstance(label, str) else label.alias("label"), value.cast("double").alias("value"))
