@@ -43,10 +43,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` names it. Where that is unset, a folder inside the
     SQL warehouse serves and is set as the context's checkpoint folder: the
-    driver and all executors share the warehouse, unlike a temporary folder.
+    driver and all executors share the warehouse, unlike a temporary folder. A
+    warehouse on a machine's own disk is not shared, and is refused on a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
