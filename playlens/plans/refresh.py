@@ -33,6 +33,13 @@ from playlens.rules import DEFAULT_RULES, Rules
 from playlens.schemas import ENGAGEMENT_FACT_COLUMNS
 from playlens.session import checkpoint_root
 
+# Parquet settings of stored facts: Bloom filters for viewers, and pages small enough to be worth skipping.
+LOOKUP_OPTIONS = {
+    "parquet.bloom.filter.enabled#userId": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.page.row.count.limit": "5000",
+}
+
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 COMMIT_SCHEMA = T.StructType(
@@ -114,7 +121,11 @@ class FactStore:
         return None if commit is None else self._read_folders(self.day_folders(commit).values())
 
     def write_snapshot(self, fact: DataFrame) -> str:
-        """Write ``fact`` as the next snapshot folder (not yet visible) and return its path."""
+        """Write ``fact`` as the next snapshot folder (not yet visible) and return its path.
+
+        Files are sorted by viewer and carry a Bloom filter of their ids, so that looking up a viewer reads
+        a few pages instead of whole days.
+        """
         latest = self.latest()
         seq = 0 if latest is None else latest.seq + 1
         path = f"{self.root}/snapshots/{seq:08d}"
@@ -122,8 +133,10 @@ class FactStore:
             fact.select(*ENGAGEMENT_FACT_COLUMNS)
             .withColumn("firstWatchDay", utc_date("firstWatchDate"))
             .hint("rebalance", F.col("firstWatchDay"))
+            .sortWithinPartitions("firstWatchDay", *PAIR_KEYS)
             .write.mode("overwrite")
             .partitionBy("firstWatchDay")
+            .options(**LOOKUP_OPTIONS)
             .parquet(path)
         )
         return path
