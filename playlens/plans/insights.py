@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators import insights, models, recommend, reports
+from playlens.operators import insights, models, portal, recommend, reports, service
 from playlens.plans.defaults import most_frequent
 from playlens.plans.engagement import (
     annotated_events,
@@ -78,3 +78,22 @@ def engagement_by_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_videos(spark: SparkSession, data_dir: str, k: int = 5, store: str | None = None) -> DataFrame:
     """The ``k`` unseen videos most co-viewed with each viewer's whole history, for all viewers."""
     return recommend.recommend_videos(read_fact(spark, data_dir, store), k)
+
+
+def peak_concurrent_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's largest audience per video and for the whole service, to plan capacity."""
+    return service.peak_concurrent_viewers(watch_segments(spark, data_dir))
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long events take to arrive, for playback, portal events and portal searches; helps to choose a lateness bound."""
+    asked = read_table(spark, data_dir, "portal_searches").groupBy("search_id").agg(F.min("timestamp").alias("timestamp"), F.min("received_at").alias("received"))
+    feeds = {
+        "playback_events": service.first_arrivals(read_table(spark, data_dir, "playback_events")).withColumnRenamed("receivedAt", "received"),
+        "portal_events": portal.clean_portal_events(read_table(spark, data_dir, "portal_events")).withColumnRenamed("received_at", "received"),
+        "portal_searches": asked,
+    }
+    first, *others = [df.select(F.lit(name).alias("feed"), "timestamp", "received") for name, df in feeds.items()]
+    for other in others:
+        first = first.unionByName(other)
+    return service.feed_latency(first)

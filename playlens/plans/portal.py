@@ -370,3 +370,8 @@ def portal_search_terms(spark: SparkSession, data_dir: str, n: int = 20) -> Data
 def portal_privacy_audit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Privacy rules over the stored events and searches, with the rows that break them."""
     return searches.privacy_audit(portal_event_ingest(spark, data_dir), read_table(spark, data_dir, "portal_searches"), as_of)
+
+
+def search_outcomes(spark: SparkSession, data_dir: str, within_seconds: int = 1800) -> DataFrame:
+    """Whether each search led to a resource, to another search or to nothing."""
+    return searches.search_outcomes(read_table(spark, data_dir, "portal_searches"), portal_event_ingest(spark, data_dir), within_seconds)
