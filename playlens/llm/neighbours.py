@@ -1,9 +1,10 @@
 """Exact top-k search by a Voronoi join.
 
-Pivots divide the vectors into cells. A cell's summary (its pivot and radius)
-bounds the score that any member can reach with a query. A query also knows a
-score that its answer cannot fall below, from a small sample of the data. Only
-cells that can beat it are sent to the query's group, and solved there.
+Pivots divide the vectors into cells, and queries into groups of near ones. A
+cell's summary (its pivot, radius and size) bounds the scores that its members can
+reach with a query, from above and from below. The lower bounds, and a small sample of
+the data, give a score that a query's answer cannot fall below. Only cells that can
+beat it for some query of a group are sent to that group, and solved there.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PIVOTS = 64
-SAMPLE = 2048
+SAMPLE = 4096
+FEWEST_PIVOTS = 64
+ROWS_PER_PIVOT = 16
 SCALE = 1024
 QUERIES_PER_GROUP = 1024
 ROWS_PER_SLICE = 20_000
+ROWS_AT_ONCE = 1024
 
 _EXACT = 2.0**53
 _LONG = 2**63 - 1
@@ -44,10 +47,27 @@ def _scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Each row's pivot; any choice is right, as radii are measured afterwards."""
-    return ((centres**2).sum(1) - 2 * x @ centres.T).argmin(1)
+    cell, lengths = np.zeros(len(x), np.int64), (centres**2).sum(1)
+    for low in range(0, len(x), ROWS_AT_ONCE):
+        cell[low : low + ROWS_AT_ONCE] = (lengths - 2 * x[low : low + ROWS_AT_ONCE] @ centres.T).argmin(1)
+    return cell
 
 
-def top_k(data: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIVOTS) -> DataFrame:
+def _in_tour(centres: np.ndarray) -> np.ndarray:
+    """The pivots, reordered so that near ones tend to follow each other."""
+    coarse = centres[:: max(1, int(len(centres) ** 0.5))]
+    return centres[np.argsort(_nearest(centres, coarse), kind="stable")]
+
+
+def _reached(lowest: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
+    """For each row, the score that ``count`` vectors are sure to reach, from the lowest score in each cell."""
+    order = np.argsort(-lowest, axis=1)
+    enough = np.cumsum(sizes[order], axis=1) >= count
+    at = np.take_along_axis(order, enough.argmax(1)[:, None], 1)
+    return np.where(enough[:, -1], np.take_along_axis(lowest, at, 1)[:, 0], -np.inf)
+
+
+def top_k(data: DataFrame, queries: DataFrame, k: int = 10, pivots: int | None = None) -> DataFrame:
     """The ``k`` rows of ``data`` with the highest integer inner product, for each of ``queries``.
 
     Both have ``vec_id`` and ``embedding``; other columns are ignored. Components
@@ -56,17 +76,24 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIVOTS
     Vectors that are null or hold a null or non-finite component take no part,
     nor do rows without vec_id; shorter vectors count as filled up with zeros.
     Repeated rows count once. Fewer candidates than ``k`` are all returned.
+
+    ``pivots`` grows with the data by default, one for 16 rows and from 64 to 4,096. It
+    changes how much is compared, never the result.
     """
 
     def usable(df: DataFrame) -> DataFrame:
         finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return df.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).distinct()
 
-    data, queries = usable(data), usable(queries)
-    width = data.union(queries).agg(F.max(F.size("embedding"))).first()[0] or 0
+    spark, data, queries = data.sparkSession, usable(data), usable(queries)
+    per_id = data.groupBy("vec_id").agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("width"))
+    total, same_id, width = per_id.agg(F.sum("n"), F.max("n"), F.max("width")).first()
+    if not total:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    width = max(width, queries.agg(F.max(F.size("embedding"))).first()[0] or 0)
     sample = data.orderBy(F.xxhash64("embedding"), "vec_id").limit(SAMPLE).collect()
     known, known_ids = _matrix([r["embedding"] for r in sample], width), np.array([r["vec_id"] for r in sample], np.int64)
-    centres = np.unique(known[:pivots], axis=0)
+    centres = _in_tour(np.unique(known[: pivots or max(FEWEST_PIVOTS, total // ROWS_PER_PIVOT)], axis=0))
 
     def assign(batches):
         for rows in batches:
@@ -76,41 +103,54 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIVOTS
 
     cells = data.mapInPandas(assign, "vec_id long, embedding array<double>, cell int, far double")
     summary = cells.groupBy("cell").agg(F.max("far").alias("radius"), F.count("*").alias("n")).orderBy("cell").collect()
-    if not summary:
-        return data.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    order = np.array([r["cell"] for r in summary])
+    filled, sizes = np.array([r["cell"] for r in summary]), np.array([r["n"] for r in summary])
     radius = np.array([r["radius"] for r in summary]) * (1 + 1e-9) + 1e-6
     asking = np.zeros(len(centres), np.int64)
     for r in queries.mapInPandas(assign, cells.schema).groupBy("cell").count().collect():
         asking[r["cell"]] = r["count"]
     before = np.cumsum(asking) - asking
 
-    def visits(batches):
-        """Each query with the cells that may hold one of its k best.
+    def gather(batches):
+        """Each query with its group.
 
         Queries line up by pivot, in hashed order within one, and every
         QUERIES_PER_GROUP places make a group. So near ones stay together, and a
         pivot with many is split.
         """
         for rows in batches:
-            q = _matrix(rows["embedding"], width)
-            scores = _scores(q, known).astype(np.float64)
-            scores[rows["vec_id"].to_numpy()[:, None] == known_ids[None]] = -np.inf
-            floor = np.sort(scores, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(q), -np.inf)
-            best = q @ centres[order].T + np.linalg.norm(q, axis=1)[:, None] * radius
-            near = _nearest(q, centres)
-            row, at = np.nonzero(best * (1 + 1e-12 * np.sign(best)) + 1 >= floor[:, None])
+            near = _nearest(_matrix(rows["embedding"], width), centres)
             group = (before[near] + rows["hash"].to_numpy() % np.maximum(asking[near], 1)) // QUERIES_PER_GROUP
-            yield pd.DataFrame({"query_id": rows["vec_id"].to_numpy()[row], "query": rows["embedding"].to_numpy()[row], "group": group[row], "cell": order[at]})
+            yield pd.DataFrame({"query_id": rows["vec_id"], "query": rows["embedding"], "group": group})
 
-    asked = queries.withColumn("hash", F.xxhash64("vec_id")).mapInPandas(visits, "query_id long, query array<double>, group int, cell int")
-    slices = {int(r["cell"]): -(-r["n"] // ROWS_PER_SLICE) for r in summary}
-    parts = F.create_map(*[F.lit(x) for pair in slices.items() for x in pair])
-    asked = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), parts[F.col("cell")] - 1)))
-    wanted = asked.select(F.col("group").alias("to"), F.col("cell").alias("of")).distinct()
-    sent = cells.join(wanted, F.col("cell") == F.col("of")).select(
-        "to", "of", F.pmod(F.xxhash64("vec_id"), parts[F.col("of")]).cast("int").alias("part"), "vec_id", "embedding"
-    )
+    def visits(batches):
+        """The cells that may hold one of the k best of some query in a group."""
+        for rows in batches:
+            for low in range(0, len(rows), ROWS_AT_ONCE):
+                part = rows.iloc[low : low + ROWS_AT_ONCE]
+                q = _matrix(part["query"], width)
+                scores = _scores(q, known).astype(np.float64)
+                scores[part["query_id"].to_numpy()[:, None] == known_ids[None]] = -np.inf
+                floor = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(q), -np.inf)
+                middle, spread = q @ centres[filled].T, np.linalg.norm(q, axis=1)[:, None] * radius
+                slack = 1 + 1e-12 * (np.abs(middle) + spread)
+                floor = np.maximum(floor, np.minimum(_reached(middle - spread - slack, sizes, k + same_id), _LONG))
+                row, at = np.nonzero(np.maximum(middle + spread + slack, -_LONG) >= floor[:, None])
+                yield pd.DataFrame({"group": part["group"].to_numpy()[row], "cell": filled[at]}).drop_duplicates()
+
+    asked = queries.withColumn("hash", F.xxhash64("vec_id")).mapInPandas(gather, "query_id long, query array<double>, group int")
+    # Cells line up too, and every ROWS_PER_SLICE places make a slice: small cells share one, a large cell has several.
+    starts = np.cumsum(sizes) - sizes
+    places = F.broadcast(spark.createDataFrame([*zip(filled.tolist(), starts.tolist(), sizes.tolist())], "cell int, start long, n long"))
+
+    def slice_of(place):
+        return F.floor(place / ROWS_PER_SLICE).cast("int")
+
+    last = F.col("start") + F.col("n") - 1
+    wanted = asked.mapInPandas(visits, "group int, cell int").distinct().join(places, "cell")
+    wanted = wanted.select("group", "cell", F.explode(F.sequence(slice_of(F.col("start")), slice_of(last))).alias("slice"))
+    placed = cells.join(places, "cell").withColumn("slice", slice_of(F.col("start") + F.pmod(F.xxhash64("vec_id"), "n")))
+    sent = placed.join(wanted, ["cell", "slice"]).select("group", "slice", "vec_id", "embedding")
+    asked = asked.join(wanted.select("group", "slice").distinct(), "group")
 
     def solve(left: pa.Table, right: pa.Table) -> pa.Table:
         ids, owners = right["vec_id"].to_numpy(), left["query_id"].to_numpy()
@@ -124,8 +164,7 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIVOTS
         of = np.repeat(np.arange(len(found)), size)
         return pa.table({"query_id": owners[of], "vec_id": ids[at], "score": scores[of, at]})
 
-    pairs = asked.groupBy("group", "cell", "slice").cogroup(sent.groupBy("to", "of", "part"))
-    near = pairs.applyInArrow(solve, "query_id long, vec_id long, score long")
+    near = asked.groupBy("group", "slice").cogroup(sent.groupBy("group", "slice")).applyInArrow(solve, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
