@@ -22,6 +22,11 @@ def classify_interruptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.classify_interruptions(annotated_events(spark, data_dir))
 
 
+def cross_device_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers who started a video on one device and went on with it on another."""
+    return insights.cross_device_journeys(annotated_events(spark, data_dir), read_table(spark, data_dir, "viewer_sessions"))
+
+
 def engagement_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.engagement_by_context(session_metrics(spark, data_dir), read_table(spark, data_dir, "viewer_sessions"))
 

@@ -1,4 +1,4 @@
-"""Audience peaks, feed latency, search outcomes and viewer lookups, worked out by hand on rows made up for the tests."""
+"""Audience peaks, journeys across devices, feed latency, search outcomes and viewer lookups, worked out by hand on rows made up for the tests."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from playlens.operators.engagement import user_video_metrics
+from playlens.operators.insights import cross_device_journeys
 from playlens.operators.playback import ANNOTATED_COLUMNS, annotate_events, clustered_events
 from playlens.operators.searches import search_outcomes
 from playlens.operators.service import feed_latency, peak_concurrent_viewers
@@ -104,3 +105,23 @@ def test_lookup_reads_few_rows(spark, small_dir, scratch_dir):
     while plan.children().size():
         plan = plan.children().head()
     assert plan.metrics().get("numOutputRows").get().value() <= 20_000
+
+
+def test_journeys_across_days_and_devices(spark):
+    """Made-up sessions: start, session, first event, position at start and at end."""
+    rows = [
+        (_at(9), "s1", "video_play", 0.0, 100.0),
+        (_at(9, day=4), "s2", "video_resume", 103.0, 200.0),  # two days later, where s1 stopped
+        (_at(10, day=4), "s3", "video_play", 0.0, 50.0),
+        (_at(11, day=4), "s4", "video_play", 50.0, 60.0),  # device not known
+        (_at(12, day=4), "s5", "video_play", 50.0, 300.0),
+    ]
+    events = []
+    for start, session, name, begin, end in rows:
+        last = "video_ended" if session in ("s3", "s5") else "video_pause"
+        events += [("u", "v", session, name, begin, start), ("u", "v", session, last, end, start + dt.timedelta(minutes=5))]
+        events += [("one", "v", session, name, begin, start)] if session == "s1" else []
+    annotated = spark.createDataFrame(events, "userId string, videoId string, sessionId string, eventName string, currentTime double, timestamp timestamp")
+    devices = [("s1", "Mobile"), ("s2", " DESKTOP "), ("s2", " DESKTOP "), ("s3", "desktop"), ("s4", None), ("s5", "tablet")]
+    got = cross_device_journeys(annotated, spark.createDataFrame(devices, "sessionId string, deviceType string")).collect()
+    assert [tuple(r) for r in got] == [("u", "v", "mobile", "tablet", 2, 2, "desktop")]
