@@ -117,29 +117,20 @@ def event_search(
 
 
 def related_events(events: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Events sharing a session or a resource with the chosen event (a one-row DataFrame of V's columns).
-
-    The chosen event's session and resource become two small key lists that
-    filter the events by semi-joins, so the event table is never joined to
-    itself.
-    """
-    anchor = chosen.select(
-        F.col("event_id").alias("_eid"), F.col("session_id").alias("_sid"), F.col("resource_id").alias("_rid")
-    )
-    same_session = events.join(anchor.select(F.col("_sid").alias("session_id")), "session_id", "left_semi")
-    same_resource = events.join(anchor.select(F.col("_rid").alias("resource_id")), "resource_id", "left_semi")
-    both = same_session.unionByName(same_resource).dropDuplicates(["event_id"])
-    sid = anchor.select("_sid").scalar()
-    rid = anchor.select("_rid").scalar()
-    eid = anchor.select("_eid").scalar()
+    """Events sharing a session or a resource with the chosen event (a one-row DataFrame of V's columns), in one pass."""
+    anchor = chosen.select(F.struct("event_id", "session_id", "resource_id")).scalar()
+    same_session = F.col("session_id") == anchor["session_id"]
+    same_resource = F.col("resource_id") == anchor["resource_id"]
     relation = (
-        F.when(F.col("event_id") == eid, "self")
-        .when((F.col("session_id") == sid) & (F.col("resource_id") == rid), "both")
-        .when(F.col("session_id") == sid, "session")
+        F.when(F.col("event_id") == anchor["event_id"], "self")
+        .when(same_session & same_resource, "both")
+        .when(same_session, "session")
         .otherwise("resource")
     )
-    return both.select("event_id", "timestamp", "event_type", "session_id", "resource_id", relation.alias("relation")).orderBy(
-        "timestamp", "event_id"
+    return (
+        events.filter(same_session | same_resource)
+        .select("event_id", "timestamp", "event_type", "session_id", "resource_id", relation.alias("relation"))
+        .orderBy("timestamp", "event_id")
     )
 
 
@@ -470,19 +461,27 @@ def period_metrics(events: DataFrame, time_period: str = "day") -> DataFrame:
 
 
 def summary_cards(events: DataFrame, day) -> DataFrame:
-    """Total events, active users, top resource and top category of one UTC day; one row even when empty."""
+    """Total events, active users, top resource and top category of one UTC day; one row even when empty.
+
+    One pass counts the day's events by resource, by category and by visitor; the cards follow from these counts.
+    """
     d = F.lit(day).cast("date")
-    todays = events.filter(utc_date("timestamp") == d)
-    top_res = (
-        todays.groupBy("resource_id").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "resource_id").limit(1).select("resource_id").scalar()
-    )
-    top_cat = (
-        todays.groupBy("resource_category").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "resource_category").limit(1).select("resource_category").scalar()
-    )
-    return todays.agg(
-        F.count(F.lit(1)).alias("totalEvents"),
-        F.countDistinct("visitor_id").alias("activeUsers"),
-    ).select(d.alias("day"), "totalEvents", "activeUsers", top_res.alias("topResource"), top_cat.alias("topCategory"))
+    keys = ["resource_id", "resource_category", "visitor_id"]
+    counts = events.filter(utc_date("timestamp") == d).groupingSets([[k] for k in keys], *keys).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")
+    )
+    # grouping_id over the keys: 3 counts a resource, 5 a category, 6 a visitor
+    by_visitor = F.col("gid") == 6
+
+    def top(key: str, gid: int) -> Column:
+        return F.min_by(key, F.when(F.col("gid") == gid, F.struct(-F.col("n"), key)))
+
+    return counts.agg(
+        F.coalesce(F.sum(F.when(by_visitor, F.col("n"))), F.lit(0)).alias("totalEvents"),
+        F.count_if(by_visitor & F.col("visitor_id").isNotNull()).alias("activeUsers"),
+        top("resource_id", 3).alias("topResource"),
+        top("resource_category", 5).alias("topCategory"),
+    ).select(d.alias("day"), "totalEvents", "activeUsers", "topResource", "topCategory")
 
 
 def error_rates(events: DataFrame, interval_seconds: int = 300, threshold: float = 10.0) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playlens.operators.engagement import user_video_metrics
 from playlens.operators.insights import cross_device_journeys
 from playlens.operators.playback import ANNOTATED_COLUMNS, annotate_events, clustered_events
+from playlens.operators.portal import summary_cards
 from playlens.operators.searches import search_outcomes
 from playlens.operators.service import feed_latency, peak_concurrent_viewers
 from playlens.plans.engagement import user_video_engagement
@@ -125,3 +126,10 @@ def test_journeys_across_days_and_devices(spark):
     devices = [("s1", "Mobile"), ("s2", " DESKTOP "), ("s2", " DESKTOP "), ("s3", "desktop"), ("s4", None), ("s5", "tablet")]
     got = cross_device_journeys(annotated, spark.createDataFrame(devices, "sessionId string, deviceType string")).collect()
     assert [tuple(r) for r in got] == [("u", "v", "mobile", "tablet", 2, 2, "desktop")]
+
+
+def test_summary_cards_break_ties_and_stand_on_an_empty_day(spark):
+    rows = [(_at(9), "ann", "/b", "pay"), (_at(10), "ann", "/b", None), (_at(11), "bob", "/a", None), (_at(12), None, "/a", "pay"), (_at(9, day=3), "cy", "/c", "pay")]
+    events = spark.createDataFrame(rows, "timestamp timestamp, visitor_id string, resource_id string, resource_category string")
+    cards = [tuple(summary_cards(events, dt.date(2026, 3, d)).first())[1:] for d in (2, 9)]
+    assert cards == [(4, 2, "/a", None), (0, 0, None, None)]
