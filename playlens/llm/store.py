@@ -2,19 +2,6 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
+from playlens.session import saved
 
-from pyspark.sql import DataFrame
-
-from playlens.session import checkpoint_root
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
-
-    The result no longer depends on the steps before it, so they run once and
-    a lost executor costs no recomputation.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["saved"]

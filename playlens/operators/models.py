@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.timeutil import days_before, utc_date, utc_hour
+from playlens.operators.playback import SESSION_KEYS
+from playlens.session import saved
 
 
 def _fit_predict(train: DataFrame, score: DataFrame, features: list[str], label: str, out: str) -> DataFrame:
@@ -185,13 +187,15 @@ def predict_churn(events: DataFrame, cutoff=None, horizon_days: int = 30, traini
     on the same features ``training_days`` before ``cutoff``, where the label (no
     event in those days) is already known, so it sees only events before
     ``cutoff``. It learns the order of viewers by risk; with a shorter training
-    horizon than the predicted one, probabilities come out somewhat high.
+    horizon than the predicted one, probabilities come out somewhat high. Events and
+    training rows are stored once, since they are read several times.
     """
+    events = saved(events.select(*SESSION_KEYS, "timestamp", "eventName"), "viewing")
     if cutoff is None:
         cut = events.agg(days_before(F.max("timestamp"), horizon_days)).scalar()
     else:
         cut = F.lit(cutoff).cast("timestamp")
-    train = churn_features(events, days_before(cut, training_days), training_days)
+    train = saved(churn_features(events, days_before(cut, training_days), training_days).sortWithinPartitions("userId"), "churn-features")
     score = churn_features(events, cut, horizon_days)
     return _fit_predict(train, score, CHURN_FEATURES, "label", "probability_").select(
         "userId", F.col("probability_").alias("churnProbability")

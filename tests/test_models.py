@@ -103,3 +103,21 @@ def test_video_history_leaves_out_sessions_not_yet_over(spark):
     sessions = spark.createDataFrame(rows, names).withColumns({c: F.col(c).cast("timestamp") for c in ("sessionStart", "sessionEnd")})
     seen = {r.sessionId: (r.videoPriorSessions, r.videoPriorCompletions) for r in session_history_features(sessions).collect()}
     assert seen == {"s1": (0, 0), "s2": (0, 0), "s3": (2, 1)}
+
+
+def _counted(df, reads):
+    """``df`` with a filter that counts the rows passing it, each time they are computed."""
+
+    def count(x):
+        reads.add(1)
+        return True
+
+    return df.filter(F.udf(count, "boolean").asNondeterministic()("userId"))
+
+
+def test_churn_model_computes_its_events_once(spark, mid_dir):
+    from playlens.operators.models import predict_churn
+
+    events, reads = engagement.valid_playback_events(spark, mid_dir), spark.sparkContext.accumulator(0)
+    assert predict_churn(_counted(events, reads)).count() > 0
+    assert reads.value == events.count()
