@@ -123,11 +123,14 @@ def predict_completion(sessions: DataFrame, catalog_current: DataFrame | None =
     """Probability that each session starting at or after ``cutoff`` completes its video.
 
     Trained on sessions starting before ``cutoff`` (default: 14 days before
-    the last session start) with features known before each session.
+    the last session start) with features known before each session. Sessions and
+    features are stored once, since fitting reads them several times.
     """
+    sessions = saved(sessions.select(*SESSION_KEYS, "sessionStart", "sessionEnd", "completed", "watchTime"), "sessions")
     feats = session_history_features(sessions, catalog_current)
     features = COMPLETION_FEATURES + (["videoDurationFeature", "isLivestreamFeature"] if catalog_current is not None else [])
-    feats = feats.fillna(0, subset=[c for c in features])
+    feats = feats.fillna(0, subset=[c for c in features]).select(*SESSION_KEYS, "sessionStart", "completed", *features)
+    feats = saved(feats.sortWithinPartitions(*SESSION_KEYS), "session-features")
     cut = F.lit(cutoff).cast("timestamp") if cutoff is not None else sessions.agg(days_before(F.max("sessionStart"), 14)).scalar()
     train = feats.filter(F.col("sessionStart") < cut)
     score = feats.filter(F.col("sessionStart") >= cut)

@@ -121,3 +121,11 @@ def test_churn_model_computes_its_events_once(spark, mid_dir):
     events, reads = engagement.valid_playback_events(spark, mid_dir), spark.sparkContext.accumulator(0)
     assert predict_churn(_counted(events, reads)).count() > 0
     assert reads.value == events.count()
+
+
+def test_completion_model_computes_its_sessions_once(spark, mid_dir):
+    from playlens.operators.models import predict_completion
+
+    sessions, reads = engagement.session_metrics(spark, mid_dir), spark.sparkContext.accumulator(0)
+    assert predict_completion(_counted(sessions, reads)).count() > 0
+    assert reads.value == sessions.count()
