@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import re
 
 from playlens.plans import engagement
@@ -17,18 +19,14 @@ def test_events_are_shuffled_once(spark, small_dir):
         plan = _plan(engagement.user_video_engagement(spark, small_dir))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # raw events: scanned once, repeats collapsed before they move, then repartitioned once
-    # on the session and its time bucket
+    # raw events: scanned once, then moved once, as sets for each session and time bucket in which repeats are collapsed
     assert len(re.findall(r"FileScan parquet \[timestamp", plan)) == 1, plan
-    raw = [
-        line
-        for line in plan.splitlines()
-        if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line and "sessionId" in line and "_bucket" in line
-    ]
-    assert len(raw) == 1, plan
-    assert all(k in raw[0] for k in ("userId", "videoId", "sessionId", "_bucket"))
-    # every other exchange of the playback side moves partially aggregated rows
     lines = plan.splitlines()
+    raw = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "ReusedExchange" not in line and "_bucket" in line]
+    assert len(raw) == 1 and "REPARTITION_BY_COL" not in plan, plan
+    assert all(k in lines[raw[0]] for k in ("userId", "videoId", "sessionId", "_bucket"))
+    assert "partial_collect_set" in lines[raw[0] + 1], plan
+    # every other exchange of the playback side moves partially aggregated rows
     for i, line in enumerate(lines):
         if "Exchange hashpartitioning" in line and "REPARTITION_BY_COL" not in line and "ReusedExchange" not in line:
             below = "\n".join(lines[i + 1 : i + 4])
@@ -50,3 +48,43 @@ def test_range_filter_reaches_the_scan(spark, small_dir):
     df = engagement.engagement_for_range(spark, small_dir, "2026-04-01 00:00:00", "2026-04-08 00:00:00")
     plan = _plan(df)
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(timestamp", plan), plan
+
+
+def _rows_moved(node):
+    """Rows that the exchanges of an executed plan wrote."""
+    written = node.metrics().get("shuffleRecordsWritten")
+    return (written.get().value() if written.isDefined() else 0) + sum(_rows_moved(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def _exchanges(df):
+    return _plan(df).count("Exchange hashpartitioning")
+
+
+def test_events_of_a_session_move_once(spark):
+    from playlens.operators.playback import clustered_events
+    from playlens.schemas import PLAYBACK_EVENT
+
+    rows = [(datetime(2026, 3, 1, 10, 0, i % 7), f"u{i % 300}", "s", "v", "video_play", -0.0 if i % 2 else 0.0) for i in range(6000)]
+    events = spark.createDataFrame(rows, "timestamp timestamp, userId string, sessionId string, videoId string, eventName string, currentTime double")
+    kept = clustered_events(events.repartition(3))
+    assert kept.count() == len({(t, u) for t, u, *_ in rows})
+    assert _exchanges(clustered_events(spark.createDataFrame([], PLAYBACK_EVENT))) == 1
+
+
+def test_long_views_do_not_move_a_row_for_each_section(spark):
+    from playlens.operators.insights import rewatch_heatmap
+
+    views = [("v", "a", 3.0, 6003.5), ("v", "a", 59.0, 61.0), ("v", "b", 60.0, 120.0), ("w", "b", 7000.0, 7001.0)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        heatmap = rewatch_heatmap(spark.createDataFrame(views, "videoId string, userId string, segmentStart double, segmentEnd double"), 1.0)
+        got = {(r.videoId, r.bucketStart): (r.segmentViews, r.uniqueViewers, r.rewatchViews) for r in heatmap.collect()}
+        moved = _rows_moved(heatmap._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    want = {}
+    for video, user, start, end in views:
+        for section in range(int(start), int(-(-end // 1))):
+            want.setdefault((video, float(section)), []).append(user)
+    assert got == {key: (len(users), len(set(users)), len(users) - len(set(users))) for key, users in want.items()}
+    assert 0 < moved < 2000
