@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playlens.functions.timeutil import utc_date
 from playlens.operators import engagement as eng
 from playlens.operators import portal
-from playlens.operators.playback import EVENT_COLUMNS, PAIR_KEYS, SESSION_KEYS, annotate_events, session_order, valid_event_condition
+from playlens.operators.playback import EVENT_COLUMNS, PAIR_KEYS, SESSION_KEYS, classify_events, session_order, valid_event_condition
 from playlens.rules import DEFAULT_RULES, Rules
 from playlens.schemas import PLAYBACK_EVENT
 from playlens.sources.tables import table_path
@@ -127,24 +127,30 @@ def read_clean_playback(spark: SparkSession, output: str) -> DataFrame:
 def burst_metrics(clean: DataFrame, gap_seconds: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Session metrics of each burst: a new one starts after more than ``gap_seconds`` without events.
 
-    Each burst is treated as a session of its own and measured with the same
-    annotation and aggregation as the batch job.
+    Each burst is treated as a session of its own: its first event has no
+    predecessor. Pairs are classified and aggregated as in the batch job, all where
+    the session's events were ordered.
     """
     order = session_order()
-    gap = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(order))
-    begins = F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), F.col("timestamp"))
+    before = F.lag(F.struct("eventName", "currentTime", "timestamp")).over(order)
+    gap = F.unix_micros("timestamp") - F.unix_micros("_before.timestamp")
     events = (
-        clean.withColumn("_begins", begins)
-        .withColumn("burstStart", F.last("_begins", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumnRenamed("sessionId", "_sid")
-        .withColumn("sessionId", F.concat_ws("|", F.col("_sid"), F.unix_micros("burstStart").cast("string")))
+        clean.select(*EVENT_COLUMNS, before.alias("_before"))
+        .withColumn("_goesOn", F.coalesce(gap <= gap_seconds * 1_000_000, F.lit(False)))
+        .select(
+            *EVENT_COLUMNS,
+            F.last(F.when(~F.col("_goesOn"), F.col("timestamp")), ignorenulls=True)
+            .over(order.rowsBetween(Window.unboundedPreceding, 0))
+            .alias("burstStart"),
+            F.when(F.col("_goesOn"), F.col("_before.eventName")).alias("prevEvent"),
+            F.when(F.col("_goesOn"), F.col("_before.currentTime")).alias("prevTime"),
+            F.when(F.col("_goesOn"), F.col("_before.timestamp")).alias("prevTimestamp"),
+        )
     )
-    keys = events.select("userId", "videoId", "sessionId", "_sid", "burstStart").distinct()
-    metrics = eng.session_metrics(annotate_events(events.select(*EVENT_COLUMNS), rules))
-    return metrics.join(keys, ["userId", "videoId", "sessionId"]).select(
+    return classify_events(events, rules).groupBy(*SESSION_KEYS, "burstStart").agg(*eng.session_aggregates()).select(
         "userId",
         "videoId",
-        F.col("_sid").alias("sessionId"),
+        "sessionId",
         "burstStart",
         "watchTime",
         "maxPosition",

@@ -71,6 +71,13 @@ def test_events_of_a_session_move_once(spark):
     assert _exchanges(clustered_events(spark.createDataFrame([], PLAYBACK_EVENT))) == 1
 
 
+def test_bursts_are_measured_where_their_session_is_ordered(spark):
+    from playlens.schemas import PLAYBACK_EVENT
+    from playlens.streaming.feeds import burst_metrics
+
+    assert _exchanges(burst_metrics(spark.createDataFrame([], PLAYBACK_EVENT), 3600)) == 1
+
+
 def test_long_views_do_not_move_a_row_for_each_section(spark):
     from playlens.operators.insights import rewatch_heatmap
 
