@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playlens.functions.timeutil import utc_date
 from playlens.operators import engagement as eng
 from playlens.operators import portal
-from playlens.operators.playback import EVENT_COLUMNS, PAIR_KEYS, SESSION_KEYS, classify_events, session_order, valid_event_condition
+from playlens.operators.playback import EVENT_COLUMNS, PAIR_KEYS, SESSION_KEYS, classify_events, session_order, valid_playback_events
 from playlens.rules import DEFAULT_RULES, Rules
 from playlens.schemas import PLAYBACK_EVENT
 from playlens.sources.tables import table_path
@@ -95,11 +95,7 @@ def clean_playback_batch(batch: DataFrame, batch_id: int, output: str, delay_sec
     Writes them to ``output/batch=<id>/day=<UTC day>`` and returns them.
     """
     spark = batch.sparkSession
-    rows = (
-        batch.filter(_not_late("timestamp", "receivedAt", delay_seconds) & valid_event_condition())
-        .select(*EVENT_COLUMNS)
-        .dropDuplicates(EVENT_COLUMNS)
-    )
+    rows = valid_playback_events(batch.filter(_not_late("timestamp", "receivedAt", delay_seconds)))
     earliest = batch.agg(F.unix_micros(F.min("receivedAt"))).first()[0]
     earlier = _read_batches(spark, output, batch_id)
     if earlier is not None and earliest is not None:
@@ -242,7 +238,9 @@ def start_engagement(
             return
         stamp = max(arrived, latest.received_up_to) if latest is not None and latest.received_up_to else arrived
         touched = new_rows.select(*PAIR_KEYS).distinct()
-        history = read_clean_playback(spark, events_output).join(touched, PAIR_KEYS, "left_semi")
+        history = read_clean_playback(spark, events_output)
+        if latest is not None:
+            history = history.join(touched, PAIR_KEYS, "left_semi")
         recomputed = eng.engagement_fact(history, catalog, stamp, rules)
         store.replace_pairs(touched, recomputed, received_up_to=stamp, processed_at=stamp, note=note, rules=rules)
 
