@@ -316,9 +316,9 @@ def incremental_refresh(
     history = _beacons_until(spark, data_dir, received_to)
     batch = history.filter(F.col("receivedAt") >= F.lit(received_from).cast("timestamp"))
     touched = batch.filter(valid_event_condition()).select(*PAIR_KEYS).distinct()
-    recomputed = eng.engagement_fact(
-        history.join(touched, PAIR_KEYS, "left_semi"), read_catalog(spark, data_dir), processed_at, rules
-    )
+    # the first batch holds every pair's whole history
+    events = history if latest is None else history.join(touched, PAIR_KEYS, "left_semi")
+    recomputed = eng.engagement_fact(events, read_catalog(spark, data_dir), processed_at, rules)
     return store.replace_pairs(
         touched, recomputed, received_up_to=received_to, processed_at=processed_at, note=f"refresh from {received_from}", rules=rules
     )
