@@ -10,28 +10,33 @@ embedding, so scoring is a matter of table lookups.
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlens.llm.words import LETTERS, mix, split_column
+from playlens.session import saved
 
 BUCKET_BITS = 22
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 EPOCHS = 6
-MOST_EXAMPLES = 3000
+ROUNDS = 2
+SHARE_EXAMPLES = 4000
 FEWEST_FOR_LANGUAGE = 60
 FEWEST_TEXTS = 5
 LEAST_PRECISION = 0.8
 LEAST_LOG_ODDS = 1.0
 LEAST_EVIDENCE = 10.83  # chance of one in a thousand
 NEAR_COPY = 0.8
+NO_TRIPLE = np.uint64(2**64 - 1)
+LEAST_ERROR = 0.01
+WEIGHT_UNITS = 1 << 32
+LOGIT_UNITS = 256
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
@@ -93,52 +98,54 @@ def _best_threshold(scores: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -
     return float((scores[order[i]] + (scores[order[i + 1]] if i + 1 < len(order) else 0.0)) / 2)
 
 
-def _one_of_each(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Flags the texts that have no near copy of the same label before them.
-
-    Hashed word triples fall into 64 parts by their first bits. Two texts are near
-    copies if the smallest hash is the same in 80% of the parts that either has:
-    an estimate of how many of their triples they share.
-    """
-    none = np.uint64(2**64 - 1)
-    smallest = np.full((len(texts), 64), none)
+def _smallest_triples(texts: list[np.ndarray]) -> np.ndarray:
+    """For each text, the smallest hash of its word triples in each of 64 parts, told by the first bits; the highest number for none."""
+    smallest = np.full((len(texts), 64), NO_TRIPLE)
     for own, text in zip(smallest, texts):
         words = np.concatenate([text, text[:1], text[:1], [0, 0, 0]]).astype(np.uint64)
         triples = mix((words[:-2] << np.uint64(40)) | (words[1:-1] << np.uint64(20)) | words[2:])[: max(1, len(text) - 2)]
         np.minimum.at(own, (triples >> np.uint64(58)).astype(np.int64), triples)
+    return smallest
+
+
+def _are_near(some: np.ndarray, others: np.ndarray, none) -> np.ndarray:
+    """Whether the smallest hash is the same in 80% of the parts that either text has: an estimate of how many triples they share."""
+    same, empty = some == others, others == none
+    return (same & ~empty).sum(1) >= NEAR_COPY * (64 - (same & empty).sum(1))
+
+
+def _one_of_each(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Flags the texts that have no near copy of the same label before them."""
+    smallest = _smallest_triples(texts)
     flags = np.zeros(len(texts), bool)
     for label in (False, True):
         at = np.flatnonzero(toxic == label)
         kept, n = np.empty((len(at), 64), np.uint64), 0
         for i in at:
-            same, empty = kept[:n] == smallest[i], smallest[i] == none
-            if not (same[:, ~empty].sum(1) >= NEAR_COPY * (64 - same[:, empty].sum(1))).any():
+            if not _are_near(kept[:n], smallest[i], NO_TRIPLE).any():
                 kept[n], flags[i], n = smallest[i], True, n + 1
     return flags
 
 
-def fit_network(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
-    """Train on bucket sequences.
+def telling_words(found: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words tell toxic from clean texts, and the log odds of these.
 
-    The first dimension starts as each word's log odds, which spares most of the
-    search. It stays at zero, with the rest, for words in fewer than 5 texts, about
-    as frequent in either kind, or with a difference that may be chance (by a
-    likelihood ratio test): they could only tell single training texts apart.
+    ``found`` holds how many clean and how many toxic texts have each word, ``numbers``
+    how many there are. Words in fewer than 5 texts, about as frequent in either
+    kind, or with a difference that may be chance (by a likelihood ratio test)
+    could only tell single training texts apart.
     """
-    rng = np.random.default_rng(seed)
-    seen = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-    for text, label in zip(texts, toxic):
-        seen[int(label), np.unique(text)] += 1
-    numbers = np.array([(~toxic).sum(), toxic.sum()])
-    buckets = np.flatnonzero((seen >= FEWEST_TEXTS).any(axis=0))
-    found = seen[:, buckets]
     shares = (found + 0.5) / (numbers[:, None] + 1)
     odds = np.log(shares[1]) - np.log(shares[0])
-    expected = found.sum(0) * numbers[:, None] / max(1, len(texts))
+    expected = found.sum(0) * numbers[:, None] / max(1, numbers.sum())
     evidence = 2 * (found * np.log(np.maximum(found, 1) / np.maximum(expected, 1e-9))).sum(0)
-    telling = (np.abs(odds) > LEAST_LOG_ODDS) & (evidence > LEAST_EVIDENCE)
-    buckets, odds = buckets[telling], odds[telling]
-    size = len(buckets) + 1
+    telling = (found >= FEWEST_TEXTS).any(axis=0) & (np.abs(odds) > LEAST_LOG_ODDS) & (evidence > LEAST_EVIDENCE)
+    return np.flatnonzero(telling), odds[telling]
+
+
+def new_network(buckets: np.ndarray, odds: np.ndarray, seed: int = 7) -> ToxicityModel:
+    """A network to be trained. The first dimension starts as each word's log odds, which spares most of the search."""
+    rng = np.random.default_rng(seed)
     embedding = np.vstack([np.zeros(DIMENSIONS), rng.normal(0, 0.05, (len(buckets), DIMENSIONS))])
     embedding[1:, 0] = odds
     model = ToxicityModel(
@@ -153,12 +160,16 @@ def fit_network(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> To
         model.filters[w][:, 0] = np.abs(model.filters[w][:, 0]) + 0.3 / w
         model.bias[w] -= 0.5
     model.output[:] = np.abs(model.output)
-    squares = {"embedding": np.full(size, 1e-2), "rest": {w: np.full((w, DIMENSIONS, FILTERS), 1e-2) for w in WIDTHS}}
+    return model
+
+
+def improve_network(model: ToxicityModel, texts: list[np.ndarray], toxic: np.ndarray, epochs: int = EPOCHS, seed: int = 7) -> None:
+    """Train ``model`` in place on texts given as rows of its embedding; the row of words that tell nothing stays zero."""
+    rng = np.random.default_rng(seed)
+    squares = {"embedding": np.full(len(model.embedding), 1e-2), "rest": {w: np.full((w, DIMENSIONS, FILTERS), 1e-2) for w in WIDTHS}}
     out_squares, bias_squares = np.full(len(model.output) + 1, 1e-2), {w: np.full(FILTERS, 1e-2) for w in WIDTHS}
-    rows = model.rows()
-    texts = [rows[text] for text in texts]
     rate, every = 0.05, np.arange(FILTERS)
-    for _ in range(EPOCHS):
+    for _ in range(epochs):
         for d in rng.permutation(len(texts)):
             text, pooled, where = texts[d], np.zeros(len(model.output)), {}
             for k, w in enumerate(WIDTHS):
@@ -170,6 +181,8 @@ def fit_network(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> To
                 where[w] = response.argmax(0)
                 pooled[k * FILTERS : (k + 1) * FILTERS] = np.maximum(response[where[w], every] + model.bias[w], 0)
             error = float(_sigmoid(pooled @ model.output + model.offset) - toxic[d])
+            if abs(error) < LEAST_ERROR:
+                continue
             back = error * model.output * (pooled > 0)
             step = error * np.append(pooled, 1.0)
             out_squares += step**2
@@ -190,75 +203,206 @@ def fit_network(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> To
                     model.filters[w][j] -= rate * change / np.sqrt(squares["rest"][w][j])
                     np.add.at(squares["embedding"], at, (pull**2).mean(1))
                     np.add.at(model.embedding, at, -rate * pull / np.sqrt(squares["embedding"][at])[:, None] * (at > 0)[:, None])
+
+
+def fit_network(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
+    """Train on the bucket sequences of a few texts, near copies of one label once."""
+    single = _one_of_each(texts, toxic)
+    texts, toxic = [t for t, keep in zip(texts, single) if keep], toxic[single]
+    found = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    for text, label in zip(texts, toxic):
+        found[int(label), np.unique(text)] += 1
+    model = new_network(*telling_words(found, np.array([(~toxic).sum(), toxic.sum()])), seed)
+    rows = model.rows()
+    improve_network(model, [rows[text] for text in texts], toxic, seed=seed)
     return model
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> ToxicityModel:
-    """Learn from labelled documents: at most ``most`` toxic and ``most`` clean ones.
+def _weights(model: ToxicityModel) -> np.ndarray:
+    """All weights in rows of eight: the embedding's first, then the others."""
+    rest = [x.ravel() for w in WIDTHS for x in (model.filters[w], model.bias[w])]
+    return np.concatenate([model.embedding.ravel(), *rest, model.output, [model.offset], np.zeros(DIMENSIONS - 1)]).reshape(-1, DIMENSIONS)
+
+
+def _with_weights(model: ToxicityModel, weights: np.ndarray) -> ToxicityModel:
+    """A copy of ``model`` with weights laid out as by ``_weights``."""
+    sizes = [model.embedding.size, *[n for w in WIDTHS for n in (w * DIMENSIONS * FILTERS, FILTERS)], len(model.output)]
+    embedding, *rest, output, last = np.split(weights.ravel().copy(), np.cumsum(sizes))
+    filters = {w: x.reshape(w, DIMENSIONS, FILTERS) for w, x in zip(WIDTHS, rest[::2])}
+    return replace(model, embedding=embedding.reshape(-1, DIMENSIONS), filters=filters, bias=dict(zip(WIDTHS, rest[1::2])), output=output, offset=float(last[0]))
+
+
+def _shorten(text: np.ndarray) -> np.ndarray:
+    """Cut runs of words that tell nothing to the widest filter's width, which leaves every filter's highest response as it is."""
+    widest = max(WIDTHS)
+    if len(text) <= widest:
+        return text
+    silent = np.convolve(text == 0, np.ones(widest + 1, int))[: len(text)] == widest + 1
+    return text[~silent]
+
+
+def _as_texts(column) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.int32) for x in column.to_pylist()]
+
 
-    They are chosen by a hash of their id, about as many from each language as far
-    as it has them, so that the words of small languages are learnt too. For the
-    thresholds, each example stands for its share of the language's documents.
+def _hash_texts(batches):
+    """Each text's buckets in their order."""
+    for rows in batches:
+        yield rows, [
+            _buckets(words.hashes[a:b])
+            for _, words in split_column(rows.column(rows.schema.get_field_index("text")), lower=True, inside=LETTERS)
+            for a, b in zip(words.first[:-1], words.first[1:])
+        ]
+
+
+def _pack(buckets: np.ndarray) -> bytes:
+    """Distinct sorted buckets in two bytes each, after how many there are for each value of the bits above."""
+    return np.bincount(buckets >> 16, minlength=1 << (BUCKET_BITS - 16)).astype(np.uint32).tobytes() + buckets.astype(np.uint16).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    above = np.frombuffer(packed, np.uint32, 1 << (BUCKET_BITS - 16))
+    return (np.repeat(np.arange(len(above)), above) << 16) | np.frombuffer(packed, np.uint16, offset=above.nbytes)
+
+
+def _describe(batches):
+    """Each text's distinct buckets, and a byte for each part of its triples: 0 for none."""
+    for rows, texts in _hash_texts(batches):
+        smallest = _smallest_triples(texts)
+        triples = np.where(smallest == NO_TRIPLE, 0, 1 + smallest % np.uint64(255)).astype(np.uint8)
+        described = rows.select(["doc_id", "part"]).append_column("words", pa.array([_pack(np.unique(t)) for t in texts], pa.binary()))
+        yield described.append_column("triples", pa.array([t.tobytes() for t in triples], pa.binary()))
+
+
+def _near_copies(batches):
+    for rows in batches:
+        some, others = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(-1, 64) for c in ("triples", "others"))
+        yield pa.record_batch({"part": rows.column("part").filter(pa.array(_are_near(some, others, 0)))})
+
+
+def one_of_each(texts: DataFrame) -> DataFrame:
+    """``texts`` (part, their key, toxic, triples and more) without near copies of a text with the same label.
+
+    Every text is compared with the first one that agrees with it in four
+    neighbouring parts, for each of 16 such groups of parts.
+    """
+    ones = texts.groupBy("toxic", "triples").agg(F.min("part").alias("part"))
+    grouped = ones.select("*", F.explode(F.sequence(F.lit(0), F.lit(15))).alias("at")).withColumn("four", F.expr("substring(triples, 4 * at + 1, 4)"))
+    first = F.min(F.struct("part", "triples")).over(Window.partitionBy("toxic", "at", "four"))
+    pairs = grouped.where("four <> X'00000000'").withColumn("first", first).where("first.part < part")
+    near = pairs.select("part", "triples", F.col("first.triples").alias("others")).mapInArrow(_near_copies, "part long")
+    return texts.join(ones.select("part").join(near, "part", "left_anti"), "part", "left_semi")
+
+
+def _count_words(batches):
+    """How many clean and toxic texts have each bucket."""
+    found = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+    for rows in batches:
+        for words, label in zip(rows.column("words").to_pylist(), rows.column("toxic").to_pylist()):
+            found[label, _unpack(words)] += 1
+    at = np.flatnonzero(found.any(axis=0))
+    yield pa.record_batch({"bucket": pa.array(at.astype(np.int32)), "clean": pa.array(found[0, at]), "toxic": pa.array(found[1, at])})
+
+
+def _train_everywhere(model: ToxicityModel, examples: DataFrame, epochs: int) -> ToxicityModel:
+    """Train a copy of ``model`` on each partition of the examples, and average what the copies have changed.
+
+    A word's weights are averaged over the partitions that changed them. Changes are
+    added as whole numbers, so that their order doesn't matter.
+    """
+    before = _weights(model)
+
+    def train(batches):
+        batches = list(batches)
+        if not batches:
+            return
+        rows = pa.Table.from_batches(batches).sort_by([("part", "ascending"), ("words", "ascending")])
+        own = _with_weights(model, before)
+        improve_network(own, _as_texts(rows["words"]), rows["toxic"].to_numpy() == 1, epochs)
+        change = np.rint((_weights(own) - before) * WEIGHT_UNITS).astype(np.int64)
+        at = np.flatnonzero(change.any(axis=1))
+        yield pa.record_batch({"at": pa.array(at), **{f"w{i}": pa.array(change[at, i]) for i in range(DIMENSIONS)}})
+
+    weights = [f"w{i}" for i in range(DIMENSIONS)]
+    changes = examples.mapInArrow(train, "at long, " + ", ".join(f"{w} long" for w in weights))
+    changes = changes.groupBy("at").agg(*[(F.sum(w) / F.count("*")).alias(w) for w in weights]).toArrow()
+    after = before.copy()
+    after[changes["at"].to_numpy()] += np.stack([changes[w].to_numpy() for w in weights], axis=1) / WEIGHT_UNITS
+    return _with_weights(model, after)
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from all labelled documents.
 
     ``docs`` has doc_id, text and lang, ``labels`` doc_id and toxic. Near copies of
-    one label in the sample count once. A fifth of it is set aside for the
+    one label count once. A fifth of the documents is set aside for the
     thresholds: one for all texts, which the output is shifted to put at 0.5, and
-    one for each language with 60 examples.
+    one for each language with 60 examples. The others train the network, in
+    shares of about 4,000, each in a task of its own. Texts are read twice and never moved: first
+    their distinct words go to their labels, then the few words that tell the labels apart. The driver sees only the
+    words' counts and the weights, whose number is bounded by the hash buckets, and counts of rounded scores.
     Without an example of both kinds, every text scores below 0.5.
     """
-    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("of")).join(known, "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("of").alias("of"))
-    known = known.join(F.broadcast(known.groupBy("toxic", "of").agg(F.count("*").alias("n"))), ["toxic", "of"])
-    order = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) * F.col("n").cast("double"), F.col("doc_id"))
-    sample = known.where("toxic = 1").orderBy(*order).limit(most).union(known.where("toxic = 0").orderBy(*order).limit(most))
-    chosen = sample.collect()
-    taken = Counter((r["toxic"], r["of"]) for r in chosen)
-    weighed = [(r["doc_id"], r["toxic"], r["n"] / taken[r["toxic"], r["of"]]) for r in chosen]
+    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"), F.xxhash64(F.lit("part"), "doc_id", "text").alias("part"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sample = docs.sparkSession.createDataFrame(weighed, f"doc_id {id_type}, toxic int, weight double")
+    described = docs.select("doc_id", "part", "text").mapInArrow(_describe, f"doc_id {id_type}, part long, words binary, triples binary")
+    described = saved(described.join(known, "doc_id").drop("doc_id").dropDuplicates(["part"]), "labelled")
+    once = saved(one_of_each(described).select("part", "toxic"), "labelled-once")
+    aside = F.pmod("part", F.lit(5)) == 0
 
-    def hashed(batches):
-        for rows in batches:
-            texts = [
-                _buckets(words.hashes[a:b]).tobytes()
-                for _, words in split_column(rows.column("text"), lower=True, inside=LETTERS)
-                for a, b in zip(words.first[:-1], words.first[1:])
-            ]
-            yield pa.record_batch({"words": pa.array(texts, pa.binary()), "lang": rows.column("lang"), "toxic": rows.column("toxic"), "weight": rows.column("weight"), "part": rows.column("part")})
-
-    rows = (
-        docs.select("doc_id", "text", "lang")
-        .join(F.broadcast(sample), "doc_id")
-        .select("text", "lang", "toxic", "weight", F.xxhash64(F.lit("part"), "doc_id", "text").alias("part"))
-        .mapInArrow(hashed, "words binary, lang string, toxic int, weight double, part long")
-        .toArrow()
-        .sort_by("part")
-    )
-    texts = [np.frombuffer(x, np.int32) for x in rows["words"].to_pylist()]
-    single = _one_of_each(texts, rows["toxic"].to_numpy() == 1)
-    rows, texts = rows.filter(pa.array(single)), [t for t, keep in zip(texts, single) if keep]
-    toxic, aside = rows["toxic"].to_numpy() == 1, rows["part"].to_numpy() % 5 == 0
-    if not toxic[~aside].any() or toxic[~aside].all():
+    numbers = {r["toxic"]: r["count"] for r in once.where(~aside).groupBy("toxic").count().collect()}
+    if len(numbers) < 2:
         empty = fit_network([], np.zeros(0, bool))
         empty.output[:], empty.offset = 0.0, -1.0
         return empty
-    model = fit_network([t for t, a in zip(texts, aside) if not a], toxic[~aside])
-    if toxic[aside].any() and not toxic[aside].all():
-        checked = [t for t, a in zip(texts, aside) if a]
-        first = np.append(0, np.cumsum([len(t) for t in checked]))
-        logits = model.logits(model.rows()[np.concatenate(checked)], first, model.tables())
-        weight = rows["weight"].to_numpy()[aside]
-        shift = _best_threshold(logits, toxic[aside], weight)
-        model.offset -= shift
-        scores, langs = _sigmoid(logits - shift), np.array([x or "" for x in rows["lang"].to_pylist()])[aside]
-        for lang in set(langs):
-            own = langs == lang
-            if own.sum() < FEWEST_FOR_LANGUAGE or not toxic[aside][own].any():
-                continue
-            threshold = _best_threshold(scores[own], toxic[aside][own], weight[own])
-            caught = scores[own] >= threshold
-            if weight[own][caught & toxic[aside][own]].sum() >= LEAST_PRECISION * weight[own][caught].sum():
-                model.thresholds[str(lang)] = threshold  # else the model can't tell in this language, and clean texts would go
+    found = described.select("part", "words").join(once.where(~aside), "part").select("words", "toxic").mapInArrow(_count_words, "bucket int, clean long, toxic long")
+    found = found.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    found = found.where(F.greatest("clean", "toxic") >= FEWEST_TEXTS).toArrow().sort_by("bucket")
+    telling, odds = telling_words(np.stack([found["clean"].to_numpy(), found["toxic"].to_numpy()]), np.array([numbers[0], numbers[1]]))
+    model = new_network(found["bucket"].to_numpy()[telling], odds)
+
+    def shorten(batches, model=model):
+        known = model.rows()
+        for rows, texts in _hash_texts(batches):
+            yield rows.select(["part", "lang"]).append_column("words", pa.array([_shorten(known[t]).tobytes() for t in texts], pa.binary()))
+
+    short = docs.select("part", "lang", "text").mapInArrow(shorten, "part long, lang string, words binary")
+    texts = saved(short.join(once, "part").groupBy("part", "toxic").agg(F.min("lang").alias("lang"), F.min("words").alias("words")), "labelled-short")
+    shares = -(-sum(numbers.values()) // SHARE_EXAMPLES)
+    examples = texts.where(~aside).select("part", "toxic", "words").repartition(shares, "part")
+    for _ in range(ROUNDS):
+        model = _train_everywhere(model, examples, EPOCHS // ROUNDS)
+    return _with_thresholds(model, texts.where(aside))
+
+
+def _with_thresholds(model: ToxicityModel, checked: DataFrame) -> ToxicityModel:
+    """``model``, shifted to put the best threshold for ``checked`` at 0.5, and with thresholds for languages."""
+    tables = model.tables()
+
+    def score(batches):
+        for rows in batches:
+            texts = _as_texts(rows.column("words"))
+            first = np.append(0, np.cumsum([len(t) for t in texts])).astype(np.int64)
+            logits = np.clip(model.logits(np.concatenate([np.zeros(0, np.int32), *texts]), first, tables), -30, 30)
+            yield pa.record_batch({"lang": rows.column("lang"), "toxic": rows.column("toxic"), "logit": pa.array(np.rint(logits * LOGIT_UNITS).astype(np.int32))})
+
+    scored = checked.select("lang", "toxic", "words").mapInArrow(score, "lang string, toxic int, logit int")
+    scored = scored.groupBy("lang", "toxic", "logit").count().toArrow().sort_by([("lang", "ascending"), ("logit", "ascending"), ("toxic", "ascending")])
+    toxic, number, logits = scored["toxic"].to_numpy() == 1, scored["count"].to_numpy(), scored["logit"].to_numpy() / LOGIT_UNITS
+    if not toxic.any() or toxic.all():
+        return model
+    shift = _best_threshold(logits, toxic, number)
+    model = replace(model, offset=model.offset - shift, thresholds=dict(model.thresholds))
+    scores, langs = _sigmoid(logits - shift), np.array(scored["lang"].to_pylist())
+    for lang in set(langs):
+        own = langs == lang
+        if number[own].sum() < FEWEST_FOR_LANGUAGE or not toxic[own].any():
+            continue
+        threshold = _best_threshold(scores[own], toxic[own], number[own])
+        caught = scores[own] >= threshold
+        if number[own][caught & toxic[own]].sum() >= LEAST_PRECISION * number[own][caught].sum():
+            model.thresholds[str(lang)] = threshold  # else the model can't tell in this language, and clean texts would go
     return model
 
 

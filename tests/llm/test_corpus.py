@@ -318,6 +318,42 @@ def test_toxicity_learns_from_labels(spark):
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
 
 
+def test_toxicity_learns_from_every_document(spark):
+    """12 of 7,000 toxic texts hold a slur of their own, made up for this test: too few to be learnt from half of them."""
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{chr(97 + n % 26)}{chr(97 + n // 26)}" for n in rng.integers(0, 600, 9)) for _ in range(14000)]
+    rows = [(i, t + (" snutt" if i < 12 else " blarg" if i < 7000 else ""), "en") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    model = toxicity.train_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 7000) as toxic"))
+    asked = spark.createDataFrame([(1, "wab wcd snutt wef"), (2, "wab wcd blarg wef"), (3, "wab wcd wef wgh")], "doc_id long, text string")
+    assert {r["doc_id"]: r["toxicity"] >= 0.5 for r in toxicity.score_toxicity(asked, model).collect()} == {1: True, 2: True, 3: False}
+
+
+def test_near_copies_anywhere_count_once(spark):
+    rng = np.random.default_rng(9)
+    apart = [rng.integers(0, 1 << 22, 200) for _ in range(20)]
+    edited = [np.append(apart[0], n) for n in range(10)]
+    smallest = toxicity._smallest_triples([*apart, *edited, apart[1]])
+    triples = np.where(smallest == toxicity.NO_TRIPLE, 0, 1 + smallest % np.uint64(255)).astype(np.uint8)
+    rows = [(i, int(i == 30), bytearray(t.tobytes())) for i, t in enumerate(triples)]
+    once = toxicity.one_of_each(spark.createDataFrame(rows, "part long, toxic int, triples binary").repartition(5))
+    assert sorted(r["part"] for r in once.collect()) == [*range(20), 30]
+
+
+def test_packed_buckets_come_back():
+    for buckets in (np.arange(0), np.array([0, 65535, 65536, (1 << 22) - 1]), np.arange(1 << 17)):
+        assert np.array_equal(toxicity._unpack(toxicity._pack(buckets)), buckets)
+
+
+def test_cutting_silent_words_keeps_scores():
+    rng = np.random.default_rng(10)
+    model = toxicity.new_network(np.arange(5), rng.normal(0, 3, 5))
+    texts = [np.where(rng.random(n) < 0.2, rng.integers(1, 6, n), 0) for n in range(60)]
+    short = [toxicity._shorten(t) for t in texts]
+    scores = [model.logits(np.concatenate(x), np.append(0, np.cumsum([len(t) for t in x])), model.tables()) for x in (texts, short)]
+    assert np.array_equal(*scores) and sum(map(len, short)) < sum(map(len, texts))
+
+
 def test_toxic_words_of_a_small_language_are_learnt():
     """12 of 1,500 toxic texts hold a word of their own, and no clean text does."""
     rng = np.random.default_rng(6)
