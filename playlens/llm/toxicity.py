@@ -266,12 +266,17 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _describe(batches):
-    """Each text's distinct buckets, and a byte for each part of its triples: 0 for none."""
+    """A byte for each part of each text's triples: 0 for none."""
     for rows, texts in _hash_texts(batches):
         smallest = _smallest_triples(texts)
         triples = np.where(smallest == NO_TRIPLE, 0, 1 + smallest % np.uint64(255)).astype(np.uint8)
-        described = rows.select(["doc_id", "part"]).append_column("words", pa.array([_pack(np.unique(t)) for t in texts], pa.binary()))
-        yield described.append_column("triples", pa.array([t.tobytes() for t in triples], pa.binary()))
+        yield rows.select(["doc_id", "part"]).append_column("triples", pa.array([t.tobytes() for t in triples], pa.binary()))
+
+
+def _list_words(batches):
+    """Each text's distinct buckets."""
+    for rows, texts in _hash_texts(batches):
+        yield rows.select(["part"]).append_column("words", pa.array([_pack(np.unique(t)) for t in texts], pa.binary()))
 
 
 def _near_copies(batches):
@@ -284,16 +289,30 @@ def one_of_each(texts: DataFrame) -> DataFrame:
     """``texts`` (part, their key, toxic, triples and more) without near copies of a text with the same label.
 
     Every text is compared with the first one that agrees with it in four
-    neighbouring parts, for each of 16 such groups of parts.
+    neighbouring parts, for each of 16 such groups of parts. Only pairs to be
+    compared fetch their triples; the groups hold two numbers for each text.
     """
     ones = texts.groupBy("toxic", "triples").agg(F.min("part").alias("part"))
-    grouped = ones.select("*", F.explode(F.sequence(F.lit(0), F.lit(15))).alias("at")).withColumn("four", F.expr("substring(triples, 4 * at + 1, 4)"))
-    first = F.min(F.struct("part", "triples")).over(Window.partitionBy("toxic", "at", "four"))
-    pairs = grouped.where("four <> X'00000000'").withColumn("first", first).where("first.part < part")
-    near = pairs.select("part", "triples", F.col("first.triples").alias("others")).mapInArrow(_near_copies, "part long")
+    grouped = ones.select("*", F.explode(F.sequence(F.lit(0), F.lit(15))).alias("at"))
+    grouped = grouped.withColumn("four", F.expr("bigint(conv(hex(substring(triples, 4 * at + 1, 4)), 16, 10))")).where("four > 0")
+    grouped = grouped.select("part", F.expr("32 * four + 2 * at + toxic").alias("group"))
+    pairs = grouped.withColumn("first", F.min("part").over(Window.partitionBy("group"))).where("first < part").select("part", "first").distinct()
+    others = texts.select(F.col("part").alias("first"), F.col("triples").alias("others"))
+    near = pairs.join(texts.select("part", "triples"), "part").join(others, "first").select("part", "triples", "others").mapInArrow(_near_copies, "part long")
     return texts.join(ones.select("part").join(near, "part", "left_anti"), "part", "left_semi")
 
 
+def words_with_labels(docs: DataFrame, once: DataFrame) -> DataFrame:
+    """The packed words of each text in ``docs`` (part, text) whose part is in ``once`` (part, toxic), repeated rows once.
+
+    Words are the bulk of what training moves. They are dealt by part once, which
+    serves the join and the search for repeats; labels grow with the corpus, so
+    they are dealt likewise and not sent to every machine.
+    """
+    words = docs.select("part", "text").mapInArrow(_list_words, "part long, words binary")
+    return words.join(once.hint("shuffle_hash"), "part").dropDuplicates(["part"]).select("words", "toxic")
+
+
 def _count_words(batches):
     """How many clean and toxic texts have each bucket."""
     found = np.zeros((2, 1 << BUCKET_BITS), np.int64)
@@ -338,16 +357,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     one label count once. A fifth of the documents is set aside for the
     thresholds: one for all texts, which the output is shifted to put at 0.5, and
     one for each language with 60 examples. The others train the network, in
-    shares of about 4,000, each in a task of its own. Texts are read twice and never moved: first
-    their distinct words go to their labels, then the few words that tell the labels apart. The driver sees only the
-    words' counts and the weights, whose number is bounded by the hash buckets, and counts of rounded scores.
+    shares of about 4,000, each in a task of its own. Texts are read three times and never moved: first
+    a few bytes that tell near copies go to their labels, then their distinct words, then the few words that tell
+    the labels apart. The driver sees only the words' counts and the weights, whose number is bounded by the hash
+    buckets, and counts of rounded scores.
     Without an example of both kinds, every text scores below 0.5.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"), F.xxhash64(F.lit("part"), "doc_id", "text").alias("part"))
+    docs = docs.where("doc_id is not null").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"), F.xxhash64(F.lit("part"), "doc_id", "text").alias("part"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    described = docs.select("doc_id", "part", "text").mapInArrow(_describe, f"doc_id {id_type}, part long, words binary, triples binary")
-    described = saved(described.join(known, "doc_id").drop("doc_id").dropDuplicates(["part"]), "labelled")
+    described = docs.select("doc_id", "part", "text").mapInArrow(_describe, f"doc_id {id_type}, part long, triples binary")
+    described = saved(described.join(known, "doc_id").dropDuplicates(["doc_id", "part"]).drop("doc_id"), "labelled")
     once = saved(one_of_each(described).select("part", "toxic"), "labelled-once")
     aside = F.pmod("part", F.lit(5)) == 0
 
@@ -356,7 +376,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         empty = fit_network([], np.zeros(0, bool))
         empty.output[:], empty.offset = 0.0, -1.0
         return empty
-    found = described.select("part", "words").join(once.where(~aside), "part").select("words", "toxic").mapInArrow(_count_words, "bucket int, clean long, toxic long")
+    found = words_with_labels(docs, once.where(~aside)).mapInArrow(_count_words, "bucket int, clean long, toxic long")
     found = found.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     found = found.where(F.greatest("clean", "toxic") >= FEWEST_TEXTS).toArrow().sort_by("bucket")
     telling, odds = telling_words(np.stack([found["clean"].to_numpy(), found["toxic"].to_numpy()]), np.array([numbers[0], numbers[1]]))

@@ -340,6 +340,20 @@ def test_near_copies_anywhere_count_once(spark):
     assert sorted(r["part"] for r in once.collect()) == [*range(20), 30]
 
 
+def test_words_move_to_their_labels_once(spark, monkeypatch):
+    rows = [(i, " ".join(_words(30, 5000 + i)), "en") for i in range(60)]
+    docs = spark.createDataFrame(rows + rows[:7], "doc_id long, text string, lang string").repartition(3)
+    kept, found, save = {}, [], toxicity.saved
+    join = toxicity.words_with_labels
+    monkeypatch.setattr(toxicity, "saved", lambda df, name: kept.setdefault(name, save(df, name)))
+    monkeypatch.setattr(toxicity, "words_with_labels", lambda *tables: found.append(join(*tables)) or found[0])
+    toxicity.train_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as toxic").where("doc_id < 50"))
+    assert "words" not in kept["labelled"].columns + kept["labelled-once"].columns
+    plan = found[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Broadcast" not in plan, plan
+    assert found[0].count() == kept["labelled-once"].where("pmod(part, 5) <> 0").count() > 0
+
+
 def test_packed_buckets_come_back():
     for buckets in (np.arange(0), np.array([0, 65535, 65536, (1 << 22) - 1]), np.arange(1 << 17)):
         assert np.array_equal(toxicity._unpack(toxicity._pack(buckets)), buckets)
