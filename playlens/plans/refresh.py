@@ -31,7 +31,7 @@ from playlens.plans.defaults import DEFAULT_PROCESSED_AT
 from playlens.plans.engagement import bi_view_clean_rows, read_beacons, read_catalog, user_video_engagement
 from playlens.rules import DEFAULT_RULES, Rules
 from playlens.schemas import ENGAGEMENT_FACT_COLUMNS
-from playlens.session import checkpoint_root
+from playlens.session import checkpoint_root, saved
 
 # Parquet settings of stored facts: Bloom filters for viewers, and pages small enough to be worth skipping.
 LOOKUP_OPTIONS = {
@@ -106,10 +106,11 @@ class FactStore:
         return self._written_days(commit.snapshot) if days is None else days
 
     def _written_days(self, snapshot: str) -> dict[str, str]:
+        """The day folders of a written snapshot, taken from its files' names without reading a row."""
         name = snapshot.rsplit("/", 1)[-1]
-        written = self.spark.read.schema("userId string, firstWatchDay date").parquet(snapshot)
-        days = written.select(F.col("firstWatchDay").cast("string").alias("day")).distinct().collect()
-        return {r["day"]: f"snapshots/{name}/firstWatchDay={r['day']}" for r in days}
+        files = self.spark.read.schema("userId string, firstWatchDay date").parquet(snapshot).inputFiles()
+        folders = {file.split("/")[-2] for file in files}
+        return {f.partition("=")[2]: f"snapshots/{name}/{f}" for f in folders if f.startswith("firstWatchDay=")}
 
     def _read_folders(self, folders) -> DataFrame | None:
         paths = sorted(f"{self.root}/{folder}" for folder in folders)
@@ -173,10 +174,10 @@ class FactStore:
 
         Only the days that hold or held one of these pairs are written anew. To find
         them, the stored fact's keys and first days are read, not its other
-        columns. ``record`` goes to ``commit``.
+        columns. ``touched`` is read several times, so hand over stored rows; ``record`` goes to ``commit``.
         """
         day = utc_date("firstWatchDate").cast("string").alias("day")
-        touched, recomputed = touched.persist(), recomputed.select(*ENGAGEMENT_FACT_COLUMNS).persist()
+        recomputed = recomputed.select(*ENGAGEMENT_FACT_COLUMNS).persist()
         try:
             latest = self.latest()
             stored = self.read(latest)
@@ -188,7 +189,6 @@ class FactStore:
                     rows = kept.join(touched, PAIR_KEYS, "left_anti").unionByName(recomputed)
             return self.commit(self.write_snapshot(rows), replaced_days=changed, **record)
         finally:
-            touched.unpersist()
             recomputed.unpersist()
 
     def superseded_folders(self, keep: int = 2) -> list[str]:
@@ -316,8 +316,11 @@ def incremental_refresh(
     history = _beacons_until(spark, data_dir, received_to)
     batch = history.filter(F.col("receivedAt") >= F.lit(received_from).cast("timestamp"))
     touched = batch.filter(valid_event_condition()).select(*PAIR_KEYS).distinct()
-    # the first batch holds every pair's whole history
-    events = history if latest is None else history.join(touched, PAIR_KEYS, "left_semi")
+    events = history  # the first batch holds every pair's whole history
+    if latest is not None:
+        # of stored pairs Spark knows the size, and sends few of them to the history instead of moving the history
+        touched = saved(touched, "refreshed-pairs")
+        events = history.join(touched, PAIR_KEYS, "left_semi")
     recomputed = eng.engagement_fact(events, read_catalog(spark, data_dir), processed_at, rules)
     return store.replace_pairs(
         touched, recomputed, received_up_to=received_to, processed_at=processed_at, note=f"refresh from {received_from}", rules=rules

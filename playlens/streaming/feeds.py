@@ -30,6 +30,7 @@ from playlens.operators import portal
 from playlens.operators.playback import EVENT_COLUMNS, PAIR_KEYS, SESSION_KEYS, classify_events, session_order, valid_playback_events
 from playlens.rules import DEFAULT_RULES, Rules
 from playlens.schemas import PLAYBACK_EVENT
+from playlens.session import saved
 from playlens.sources.tables import table_path
 
 
@@ -240,6 +241,7 @@ def start_engagement(
         touched = new_rows.select(*PAIR_KEYS).distinct()
         history = read_clean_playback(spark, events_output)
         if latest is not None:
+            touched = saved(touched, "refreshed-pairs")
             history = history.join(touched, PAIR_KEYS, "left_semi")
         recomputed = eng.engagement_fact(history, catalog, stamp, rules)
         store.replace_pairs(touched, recomputed, received_up_to=stamp, processed_at=stamp, note=note, rules=rules)

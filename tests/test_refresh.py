@@ -115,3 +115,37 @@ def test_refresh_writes_touched_days_only(spark, small_dir, scratch_dir):
     published = {} if store.published() is None else store.day_folders(store.published())
     assert gone == {before[d].removeprefix("snapshots/") for d in ("2026-03-03", "2026-03-05") if before[d] not in published.values()}
     assert _rows(store.read(first)) == _rows(_full_until(spark, data, day[8]))
+
+
+def test_small_refresh_filters_the_history_once(spark, small_dir, scratch_dir, monkeypatch):
+    """Few refreshed pairs are sent to the history, which is filtered where it is read, and only once."""
+    replace, plans = FactStore.replace_pairs, []
+
+    def noted(store, touched, recomputed, **record):
+        recomputed.collect()
+        plans.append(recomputed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return replace(store, touched, recomputed, **record)
+
+    monkeypatch.setattr(FactStore, "replace_pairs", noted)
+    cut, end = dt.datetime(2026, 4, 20, tzinfo=dt.timezone.utc), dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    incremental_refresh(spark, small_dir, scratch_dir, cut, cut, STAMP)
+    incremental_refresh(spark, small_dir, scratch_dir, cut, end, STAMP)
+    assert [plan.count("LeftSemi") for plan in plans] == [0, 1]
+
+
+def test_refresh_with_odd_rows(spark, small_dir, scratch_dir):
+    """Made-up odd arrivals: Ann's view comes twice, Bob's second one has no position, one row has no viewer and one no arrival."""
+    data, root = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "store")
+    day = [dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc) for d in range(1, 20)]
+    views = _beacons(spark, [(2, "ann", "v", 2), (2, "ann", "v", 10), (9, "ann", "v", 10), (3, "bob", "v", 3), (10, "eve", "v", 10)])
+    bad = _beacons(spark, [(10, "bob", "v", 10)]).withColumn("currentTime", F.lit(None).cast("double"))
+    nobody = _beacons(spark, [(10, "x", "v", 10)]).withColumn("userId", F.lit(None).cast("string"))
+    never = _beacons(spark, [(10, "ann", "v", 10)]).withColumn("receivedAt", F.lit(None).cast("timestamp"))
+    views.unionByName(bad).unionByName(nobody).unionByName(never).write.parquet(f"{data}/playback_events.parquet")
+    spark.read.parquet(os.path.join(small_dir, "video_catalog.parquet")).write.parquet(f"{data}/video_catalog.parquet")
+    incremental_refresh(spark, data, root, day[0], day[8], STAMP - dt.timedelta(days=1))
+    incremental_refresh(spark, data, root, day[8], day[12], STAMP)
+    fact = FactStore(spark, root).read()
+    assert _rows(fact) == _rows(_full_until(spark, data, day[12]))
+    renewed = fact.where(F.col("processedAt") == F.lit(STAMP))
+    assert sorted(r["userId"] for r in renewed.collect()) == ["ann", "eve"]
