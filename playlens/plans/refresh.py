incremental_engagement_refresh: write the first fact without caching it

Symptom: The first fact of an empty store was cached in full and scanned for its days before it was written.
Evidence: With no stored fact to compare with, neither the cached copy nor the list of days was used for anything.
Fix: The first fact goes straight to its files; later refreshes work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1529 -> 1132 s, shuffle 7.40 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 2.66 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 673 -> 673 MB; at 6 GB of input CPU 5343 -> 4866 s, shuffle 44.55 -> 44.75 GB, spill 0.00 -> 0.00 GB, read 28.90 -> 16.51 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1601 -> 1441 s, shuffle 8.55 -> 6.81 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 2.69 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 606 -> 606 MB.

@@ -176,10 +176,12 @@ class FactStore:
         them, the stored fact's keys and first days are read, not its other
         columns. ``touched`` is read several times, so hand over stored rows; ``record`` goes to ``commit``.
         """
+        latest = self.latest()
+        if latest is None:
+            return self.commit(self.write_snapshot(recomputed), **record)
         day = utc_date("firstWatchDate").cast("string").alias("day")
         recomputed = recomputed.select(*ENGAGEMENT_FACT_COLUMNS).persist()
         try:
-            latest = self.latest()
             stored = self.read(latest)
             changed, rows = {r["day"] for r in recomputed.select(day).distinct().collect()}, recomputed
             if stored is not None:

@@ -149,3 +149,20 @@ def test_refresh_with_odd_rows(spark, small_dir, scratch_dir):
     assert _rows(fact) == _rows(_full_until(spark, data, day[12]))
     renewed = fact.where(F.col("processedAt") == F.lit(STAMP))
     assert sorted(r["userId"] for r in renewed.collect()) == ["ann", "eve"]
+
+
+def test_first_fact_is_stored_without_a_copy(spark, small_dir, scratch_dir, monkeypatch):
+    """An empty store has nothing to compare with, so its first fact isn't kept in memory beside the files."""
+    write, cached = FactStore.write_snapshot, []
+
+    def noted(store, fact):
+        cached.append("InMemoryTableScan" in fact._jdf.queryExecution().executedPlan().toString())
+        return write(store, fact)
+
+    monkeypatch.setattr(FactStore, "write_snapshot", noted)
+    commit = incremental_refresh(spark, small_dir, scratch_dir, STAMP, STAMP, STAMP)
+    store = FactStore(spark, scratch_dir)
+    assert cached == [False]
+    assert _rows(store.read()) == _rows(_full_until(spark, small_dir, STAMP))
+    folders = sorted(f for f in os.listdir(commit.snapshot) if f.startswith("firstWatchDay="))
+    assert sorted(store.day_folders(commit).values()) == [f"snapshots/00000000/{f}" for f in folders]
