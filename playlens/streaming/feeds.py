stream_engagement: find first and last arrival in one read

Symptom: Each micro-batch was read three times: for its first arrival, to clean its rows, and for its last arrival.
Evidence: The two arrival times came from separate aggregates over the same rows.
Fix: One aggregate gives both times; the session stream uses it too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1568 -> 1198 s, shuffle 5.91 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.30 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 639 -> 639 MB; at 6 GB of input CPU 5192 -> 5102 s, shuffle 35.63 -> 35.62 GB, spill 0.00 -> 0.00 GB, read 30.56 -> 14.28 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1359 -> 1381 s, shuffle 6.93 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 2.42 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -90,14 +90,19 @@ def _start(stream: DataFrame, handler: Callable, checkpoint: str, trigger: dict
 # ---------------------------------------------------------------- playback
 
 
-def clean_playback_batch(batch: DataFrame, batch_id: int, output: str, delay_seconds: int) -> DataFrame:
+def _arrivals(batch: DataFrame) -> tuple[int | None, int | None]:
+    """First and last arrival in a micro-batch, in epoch microseconds; None if it is empty."""
+    return tuple(batch.agg(F.unix_micros(F.min("receivedAt")), F.unix_micros(F.max("receivedAt"))).first())
+
+
+def clean_playback_batch(batch: DataFrame, batch_id: int, output: str, delay_seconds: int, earliest: int | None) -> DataFrame:
     """New clean events of one micro-batch: non-late, valid, and not seen in earlier batches.
 
-    Writes them to ``output/batch=<id>/day=<UTC day>`` and returns them.
+    ``earliest`` is the batch's first arrival. Writes the events to
+    ``output/batch=<id>/day=<UTC day>`` and returns them.
     """
     spark = batch.sparkSession
     rows = valid_playback_events(batch.filter(_not_late("timestamp", "receivedAt", delay_seconds)))
-    earliest = batch.agg(F.unix_micros(F.min("receivedAt"))).first()[0]
     earlier = _read_batches(spark, output, batch_id)
     if earlier is not None and earliest is not None:
         horizon = F.date_from_unix_date(F.lit(int((earliest - delay_seconds * 1_000_000) // 86_400_000_000)))
@@ -111,7 +116,7 @@ def start_clean_playback(stream: DataFrame, output: str, checkpoint: str, delay_
     """Validate and deduplicate the live player feed with bounded lateness."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean_playback_batch(batch, batch_id, output, delay_seconds)
+        clean_playback_batch(batch, batch_id, output, delay_seconds, _arrivals(batch)[0])
 
     return _start(stream, handle, checkpoint, trigger)
 
@@ -181,8 +186,8 @@ def start_session_metrics(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = clean_playback_batch(batch, batch_id, f"{output}/events", delay_seconds)
-        arrived = batch.agg(F.unix_micros(F.max("receivedAt"))).first()[0]
+        earliest, arrived = _arrivals(batch)
+        new = clean_playback_batch(batch, batch_id, f"{output}/events", delay_seconds, earliest)
         if arrived is None:
             return
         held = _carried(spark, output, _last_finished(spark, output, batch_id), PLAYBACK_EVENT).select(*EVENT_COLUMNS).unionByName(new.select(*EVENT_COLUMNS))
@@ -231,10 +236,11 @@ def start_engagement(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new_rows = clean_playback_batch(batch, batch_id, events_output, delay_seconds)
+        earliest, last = _arrivals(batch)
+        new_rows = clean_playback_batch(batch, batch_id, events_output, delay_seconds, earliest)
         store = FactStore(spark, store_root)
         latest, note = store.latest(), f"stream batch {batch_id}"
-        arrived = _from_micros(batch.agg(F.unix_micros(F.max("receivedAt"))).first()[0])
+        arrived = _from_micros(last)
         if arrived is None or any(c.note == note for c in store.commits()):
             return
         stamp = max(arrived, latest.received_up_to) if latest is not None and latest.received_up_to else arrived

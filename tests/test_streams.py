@@ -172,3 +172,20 @@ def test_closed_windows_drop_their_state(spark, small_dir, scratch_dir):
     events = feeds.in_windows(feeds.read_clean_portal(spark, f"{out}/events"), 30)
     assert sorted(map(tuple, feeds.read_live_activity(spark, out).collect())) == sorted(map(tuple, feeds.live_windows(events).collect()))
     assert spark.read.parquet(f"{out}/open/batch=3").count() < 0.05 * events.count()
+
+
+def test_engagement_reads_each_arrival_twice(spark, scratch_dir, monkeypatch):
+    """A micro-batch is read for its first and last arrival together, and once more to clean its rows."""
+    handlers, reads = [], spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(feeds, "_start", lambda stream, handler, *rest: handlers.append(handler))
+
+    def counted(position):
+        reads.add(1)
+        return position
+
+    rows = _beacons(spark, [(0, "ana", "video_play", 0, 90), (80, "ana", "video_pause", 80, 90)])
+    seen = F.udf(counted, "timestamp").asNondeterministic()
+    batch = rows.withColumn("receivedAt", seen("receivedAt"))
+    feeds.start_engagement(batch, f"{scratch_dir}/events", f"{scratch_dir}/fact", None, f"{scratch_dir}/ck")
+    handlers[0](batch, 0)
+    assert reads.value == 2 * 2
